@@ -167,3 +167,34 @@ def history_compaction(spark: SparkSession, base_dir: str) -> DataFrame:
     """Compact the stored history into a new table version."""
     work = scratch_dir(spark, "history-compact")
     return compact_history(spark, f"{work}/history", history(spark, base_dir))
+
+
+# Reference SQL (DuckDB dialect, tables registered as views under their names)
+# stating what the history queries return.
+HISTORY_CURRENT_SQL = """
+SELECT user_id, tstamp,
+       coalesce(category, '') AS category, coalesce(action, '') AS action,
+       coalesce(label, '') AS label, coalesce(property, '') AS property,
+       coalesce(value, '') AS value, batch_id, seq
+FROM (SELECT *, row_number() OVER (PARTITION BY user_id, tstamp
+                                   ORDER BY batch_id DESC, seq DESC) AS rn
+      FROM action_history) AS w
+WHERE rn = 1
+"""
+
+HISTORY_KEY_OVERWRITES_SQL = """
+SELECT k.user_id, k.tstamp, k.writes, s.batch_id AS kept_batch_id, s.seq AS kept_seq
+FROM (SELECT user_id, tstamp, count(DISTINCT seq) AS writes
+      FROM action_history GROUP BY user_id, tstamp HAVING count(DISTINCT seq) >= 2) AS k
+JOIN (SELECT user_id, tstamp, batch_id, seq,
+             row_number() OVER (PARTITION BY user_id, tstamp ORDER BY batch_id DESC, seq DESC) AS rn
+      FROM action_history) AS s
+  ON s.user_id = k.user_id AND s.tstamp = k.tstamp AND s.rn = 1
+"""
+
+HISTORY_LIMIT_SQL = f"""
+SELECT user_id, tstamp, category, action, label, property, value, batch_id, seq
+FROM (SELECT *, row_number() OVER (PARTITION BY user_id ORDER BY tstamp) AS r
+      FROM ({HISTORY_CURRENT_SQL}) AS c) AS w
+WHERE r <= 10000
+"""

@@ -91,3 +91,28 @@ def rule_custom(spark: SparkSession, base_dir: str) -> DataFrame:
     return rules_per_user(_current(spark, base_dir), {
         "is_in": ALL("actions", AND(EQ("action", "purchase"), BIG_VALUE)),
     })
+
+
+# Reference SQL (DuckDB dialect) for the single-operator rule queries, each
+# over the current history (last write per key, NULL read as '').
+_CURRENT = """(SELECT user_id, tstamp, coalesce(action, '') AS action, coalesce(label, '') AS label,
+                      coalesce(value, '') AS value
+               FROM (SELECT *, row_number() OVER (PARTITION BY user_id, tstamp
+                                                  ORDER BY batch_id DESC, seq DESC) AS rn
+                     FROM action_history) AS w WHERE rn = 1) AS cur"""
+RULE_EQUALS_SQL = f"SELECT user_id, tstamp FROM {_CURRENT} WHERE label = '7'"
+RULE_LESS_THAN_SQL = f"SELECT user_id, tstamp FROM {_CURRENT} WHERE label < '5'"
+RULE_GREATER_THAN_SQL = f"SELECT user_id, tstamp FROM {_CURRENT} WHERE value > '500'"
+RULE_AND_SQL = f"SELECT user_id, tstamp FROM {_CURRENT} WHERE action = 'purchase' AND value > '500'"
+RULE_OR_SQL = f"SELECT user_id, tstamp FROM {_CURRENT} WHERE action = 'view' OR action = 'click'"
+RULE_NOT_SQL = f"SELECT user_id, tstamp FROM {_CURRENT} WHERE NOT (action = 'view' OR action = 'click')"
+RULE_CONTAINS_ALL_SQL = f"""
+SELECT user_id,
+       bool_or(action = 'purchase') AND bool_or(label = '7') AS is_in,
+       bool_or(action = 'purchase' AND label = '7') AS same_action
+FROM {_CURRENT} GROUP BY user_id
+"""
+RULE_CONTAINS_NONE_SQL = f"""
+SELECT user_id, NOT bool_or(action = 'error') AND NOT bool_or(action = 'refund') AS is_in
+FROM {_CURRENT} GROUP BY user_id
+"""

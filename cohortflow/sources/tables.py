@@ -71,6 +71,10 @@ def read_stream(spark: SparkSession, path: str, name: str,
                 max_files_per_trigger: int | None = None) -> DataFrame:
     """Open a Parquet folder (or file glob) as a stream with the table's schema."""
     reader = spark.readStream.schema(SCHEMAS[name])
+    if path.endswith(".parquet"):
+        # The stream source lists folders or globs, not single files: open
+        # one file through a glob that matches exactly it.
+        path = path[:-1] + "[t]"
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return reader.parquet(path)
