@@ -38,12 +38,23 @@ def payload_decode(lines: DataFrame) -> DataFrame:
     )
 
 
-def _split_fields(line: Column, fields: list[str]) -> tuple[list[Column], Column]:
-    pieces = F.split(line, "\t", -1)
-    ok = F.size(pieces) == F.lit(len(fields))
-    cols = [F.when(ok, F.nullif(F.get(pieces, i), F.lit(""))).alias(name)
-            for i, name in enumerate(fields)]
-    return cols, ok
+def tab_fields(line: Column, names: list[str]) -> Column:
+    """A generator splitting TAB-separated text into named fields, evaluated once per row.
+
+    ``inline(transform(array(split(line)), p -> named_struct(...)))`` binds
+    the split pieces to a lambda variable, so the line is split once, and
+    the generated columns are materialised before any later filter reads
+    them (Spark does not push filters below a generator). Emits ``_ok``
+    (exactly ``len(names)`` pieces) and one column per name, an empty piece
+    being NULL and all NULL when ``_ok`` is false.
+    """
+    n = len(names)
+
+    def build(p: Column) -> Column:
+        ok = F.size(p) == F.lit(n)
+        return F.struct(ok.alias("_ok"),
+                        *[F.when(ok, F.nullif(F.get(p, i), F.lit(""))).alias(name) for i, name in enumerate(names)])
+    return F.inline(F.transform(F.array(F.split(line, "\t", -1)), build))
 
 
 def enriched_parse(lines: DataFrame, keep: tuple[str, ...] = ("rec_seq", "arrived_at"),
@@ -55,10 +66,8 @@ def enriched_parse(lines: DataFrame, keep: tuple[str, ...] = ("rec_seq", "arrive
     ``no_tstamp`` when the collector time is empty. Empty pieces are NULL;
     nothing is trimmed or case-folded.
     """
-    line = decode_utf8(F.col("payload"))
-    staged = lines.select(*keep, line.alias("line"))
-    fields, ok = _split_fields(F.col("line"), LINE_FIELDS)
-    parsed = staged.select(*keep, "line", *fields, ok.alias("_ok"))
+    staged = lines.select(*keep, decode_utf8(F.col("payload")).alias("line"))
+    parsed = staged.select(*keep, "line", tab_fields(F.col("line"), LINE_FIELDS))
     error = (F.when(~F.col("_ok"), F.lit(FIELD_COUNT))
               .when(F.col("collector_tstamp").isNull(), F.lit(NO_TSTAMP)))
     out = [*keep, *LINE_FIELDS, error.alias("error")]
