@@ -153,16 +153,41 @@ def day_batch_states(persisted: DataFrame, new_actions: DataFrame, segs: Segment
 # ---------------------------------------------------------------------------
 # Replays.
 
+# A write's version (batch_id, seq) as one number that sorts the same way, so
+# "latest write" is a plain max that hash aggregation can keep per key.
+# Exact for every seq and for |batch_id| < 5e18; beyond that the cast fails
+# loudly under ANSI mode rather than misorder.
+VERSION_SQL = "CAST(batch_id AS DECIMAL(38,0)) * CAST(20000000000000000000 AS DECIMAL(38,0)) + seq"
+_BITS = 62
+
+
+def _words(n_flags: int) -> int:
+    return max(1, -(-n_flags // _BITS))
+
+
+def _bit(k: int) -> tuple[int, int]:
+    return k // _BITS, k % _BITS
+
+
 def _with_preds(df: DataFrame, segs: SegmentSet, t: Column) -> DataFrame:
-    """Key, version, batch and one 0/1 column per flag predicate."""
+    """Key, batch, version and the flag predicates packed into BIGINT bitmasks."""
     staged = df.select("user_id", "tstamp", *ACTION_FIELDS, "batch_id", "seq", t.alias("_t"))
     sql = segs.predicate_sql()
-    if sql is not None:
-        return staged.selectExpr("user_id", "tstamp", "batch_id", "seq", "_t",
-                                 *[f"CAST({e} AS INT) AS _p{k}" for k, e in enumerate(sql)])
-    preds = segs.predicate_columns()
-    return staged.select("user_id", "tstamp", "batch_id", "seq", "_t",
-                         *[p.cast("int").alias(f"_p{k}") for k, p in enumerate(preds)])
+    K = segs.n_flags
+    if sql is None:
+        cols = segs.predicate_columns()
+        staged = staged.select("*", *[c.alias(f"_q{k}") for k, c in enumerate(cols)])
+        sql = [f"`_q{k}`" for k in range(K)]
+    words = []
+    for j in range(_words(K)):
+        parts = [f"CASE WHEN {sql[k]} THEN {1 << _bit(k)[1]} ELSE 0 END" for k in range(K) if _bit(k)[0] == j]
+        words.append(f"CAST({' | '.join(parts) if parts else '0'} AS BIGINT) AS _m{j}")
+    return staged.selectExpr("user_id", "tstamp", "_t", f"{VERSION_SQL} AS _ver", *words)
+
+
+def _unpack(mask: str, k: int) -> str:
+    j, b = _bit(k)
+    return f"(shiftright({mask}{j}, {b}) & 1)"
 
 
 _KEY_ORDER = "PARTITION BY user_id, tstamp ORDER BY _t ASC NULLS FIRST"
@@ -176,50 +201,57 @@ def timeline(base: DataFrame, timed: DataFrame, segs: SegmentSet, batch: Column)
     ``base`` rows are persisted from the start; each ``timed`` row is new in
     batch ``batch`` and persisted for every later batch. Both carry
     ``user_id, tstamp``, the five attributes and their version
-    ``batch_id, seq``. Returns rows ``(user_id, _t, _kind, _c0.., _keys, _n0..)``:
+    ``batch_id, seq`` (raw writes: copies and overwritten writes are
+    resolved here). Returns rows ``(user_id, _t, _kind, _c0.., _keys, _n0..)``:
 
     * ``_kind = 0``: the user is active in batch ``_t``; ``_c{k}`` counts the
       user's persisted keys (before ``_t``) whose effective write meets
-      predicate ``k`` and ``_n{k}`` says whether a new action of ``_t`` does.
+      predicate ``k`` and ``_n{k}`` (0/1) says whether a new action of ``_t`` does.
     * ``_kind = 1``: state right after the writes of batch ``_t`` became
       persisted (``_t`` NULL for ``base``); ``_keys`` counts the user's keys.
 
-    Steps: (1) per (key, batch) keep the best write, a partial aggregate that
-    also collapses copies; (2) per key, keep the batches where a newer write
-    takes over and diff its flags against the write it replaces; (3) sum the
-    diffs per (user, batch); (4) a running sum over each user's short
-    timeline of change and activity rows.
+    Steps: (1) one hash aggregate per (key, batch) keeps the latest write's
+    flag bits and the OR of all its writes' bits (copies collapse map-side);
+    (2) per key, keep the batches where a newer write takes over and diff its
+    flags against the write it replaces; (3) sum the diffs per (user, batch);
+    (4) a running sum over each user's short timeline of change and activity
+    rows.
     """
     K = segs.n_flags
+    W = _words(K)
     ks = range(K)
     timed_p = _with_preds(timed, segs, batch)
     base_p = _with_preds(base, segs, F.lit(None).cast(timed_p.schema["_t"].dataType))
     cand = base_p.unionByName(timed_p)
 
-    flags = f"struct({', '.join(f'_p{k}' for k in ks)})" if K else "struct(0 AS _z)"
     best = (cand.groupBy("user_id", "tstamp", "_t")
-            .agg(F.expr(f"max_by({flags}, struct(batch_id, seq))").alias("_b"),
-                 F.expr("max(struct(batch_id, seq))").alias("_v")))
-    best = best.selectExpr(
-        "*", f"max(_v) OVER ({_KEY_ORDER} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS _pv")
-    changes = (best.where("_pv IS NULL OR _v > _pv")
-               .selectExpr("user_id", "_t", "_b", f"lag(_b) OVER ({_KEY_ORDER}) AS _prev"))
+            .agg(F.expr("max(_ver)").alias("_v"),
+                 *[F.expr(f"max_by(_m{j}, _ver)").alias(f"_b{j}") for j in range(W)],
+                 *[F.expr(f"bit_or(_m{j})").alias(f"_o{j}") for j in range(W)]))
+    ranked = best.selectExpr(
+        "user_id", "tstamp", "_t", "_v", *[f"_b{j}" for j in range(W)],
+        f"max(_v) OVER ({_KEY_ORDER} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS _pv")
+    changes = (ranked.where("_pv IS NULL OR _v > _pv")
+               .selectExpr("user_id", "_t", *[f"_b{j}" for j in range(W)],
+                           *[f"lag(_b{j}) OVER ({_KEY_ORDER}) AS _r{j}" for j in range(W)],
+                           f"lag(_v) OVER ({_KEY_ORDER}) AS _rv"))
     deltas = changes.selectExpr(
-        "user_id", "_t", *[f"_b._p{k} - coalesce(_prev._p{k}, 0) AS _d{k}" for k in ks],
-        "CASE WHEN _prev IS NULL THEN 1 ELSE 0 END AS _dkeys")
+        "user_id", "_t",
+        *[f"{_unpack('_b', k)} - coalesce({_unpack('_r', k)}, 0) AS _d{k}" for k in ks],
+        "CASE WHEN _rv IS NULL THEN 1 ELSE 0 END AS _dkeys")
     per_batch = (deltas.groupBy("user_id", "_t")
                  .agg(*[F.expr(f"sum(_d{k})").alias(f"_d{k}") for k in ks], F.expr("sum(_dkeys)").alias("_dkeys"))
                  .selectExpr("user_id", "_t", "1 AS _kind", *[f"_d{k}" for k in ks], "_dkeys",
-                             *[f"0 AS _n{k}" for k in ks]))
-    active = timed_p.groupBy("user_id", "_t").agg(*[F.expr(f"max(_p{k})").alias(f"_n{k}") for k in ks],
-                                                  F.expr("count(1)").alias("_rows"))
-    active = active.selectExpr("user_id", "_t", "0 AS _kind", *[f"CAST(0 AS BIGINT) AS _d{k}" for k in ks],
-                               "CAST(0 AS BIGINT) AS _dkeys", *[f"_n{k}" for k in ks])
+                             *[f"CAST(0 AS BIGINT) AS _a{j}" for j in range(W)]))
+    active = (best.where("_t IS NOT NULL").groupBy("user_id", "_t")
+              .agg(*[F.expr(f"bit_or(_o{j})").alias(f"_a{j}") for j in range(W)])
+              .selectExpr("user_id", "_t", "0 AS _kind", *[f"CAST(0 AS BIGINT) AS _d{k}" for k in ks],
+                          "CAST(0 AS BIGINT) AS _dkeys", *[f"_a{j}" for j in range(W)]))
     tl = per_batch.unionByName(active)
     return tl.selectExpr("user_id", "_t", "_kind",
                          *[f"sum(_d{k}) OVER ({_USER_RUN}) AS _c{k}" for k in ks],
                          f"sum(_dkeys) OVER ({_USER_RUN}) AS _keys",
-                         *[f"_n{k}" for k in ks])
+                         *[f"{_unpack('_a', k)} AS _n{k}" for k in ks])
 
 
 def replay_states(base: DataFrame, timed: DataFrame, segs: SegmentSet, batch: Column,

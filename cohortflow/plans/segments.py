@@ -106,7 +106,8 @@ def status_log(spark: SparkSession, base_dir: str, day: str = DEFAULT_DAY) -> Da
 # Replays.
 
 def _replay_inputs(spark: SparkSession, base_dir: str):
-    base = hist_op.history_current(history(spark, base_dir))
+    # Raw stored writes: the replay itself keeps the last write of each key.
+    base = hist_op.stored_actions(history(spark, base_dir))
     timed = versioned_line_actions(lines(spark, base_dir))
     return base, timed
 
