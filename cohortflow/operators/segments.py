@@ -328,6 +328,23 @@ def segment_names(spark: SparkSession, segs: SegmentSet) -> DataFrame:
     return spark.createDataFrame([(n,) for n in segs.names], "segment_name string")
 
 
+def current_membership(writes: DataFrame, segs: SegmentSet) -> DataFrame:
+    """``(user_id, segment_name, is_in)`` over the last write of each key.
+
+    ``writes`` are raw history writes (copies and overwritten writes
+    included). Each key keeps the flag bits of its latest write in a hash
+    aggregate, then each user ORs its keys' bits; no string values pass
+    through an aggregation buffer and copies collapse before the shuffle.
+    """
+    W = _words(segs.n_flags)
+    keyed = (_with_preds(writes, segs, F.lit(None).cast("int"))
+             .groupBy("user_id", "tstamp")
+             .agg(*[F.expr(f"max_by(_m{j}, _ver)").alias(f"_b{j}") for j in range(W)]))
+    users = keyed.groupBy("user_id").agg(*[F.expr(f"bit_or(_b{j})").alias(f"_f{j}") for j in range(W)])
+    cols = segs.membership_sql("`user_id`", [f"({_unpack('_f', k)} = 1)" for k in range(segs.n_flags)])
+    return _explode(users, segs, ["user_id"], {"is_in": cols})
+
+
 def rules_per_user(actions: DataFrame, named: dict[str, "Rule"]) -> DataFrame:
     """Evaluate several rules per user, one Boolean column each, in one aggregate."""
     segs = SegmentSet(list(named.items()))

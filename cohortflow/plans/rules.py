@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from cohortflow.functions.columns import decimal_at_least
 from cohortflow.operators import history as hist_op
 from cohortflow.operators.rules import ALL, AND, EQ, GT, LT, NONE, NOT, OR, Rule, action_predicate, custom
-from cohortflow.operators.segments import membership, rule_validation as validate, rules_per_user
+from cohortflow.operators.segments import current_membership, rule_validation as validate, rules_per_user
 from cohortflow.plans.common import history, segment_defs, segments
 
 
@@ -23,8 +23,8 @@ def rule_validation(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def rule_tree_eval(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every valid segment evaluated on every user's current stored actions."""
-    current = hist_op.history_current(history(spark, base_dir))
-    return membership(current, segments(spark, base_dir))
+    writes = hist_op.stored_actions(history(spark, base_dir))
+    return current_membership(writes, segments(spark, base_dir))
 
 
 def matching_actions(current: DataFrame, rule: Rule) -> DataFrame:

@@ -10,7 +10,7 @@ from cohortflow.operators import history as hist_op
 from cohortflow.operators.ingest import versioned_line_actions
 from cohortflow.operators.rules import SegmentSet
 from cohortflow.operators.segments import (
-    ENTERED, EXITED, day_batch_states, membership, membership_changes, replay_states,
+    ENTERED, EXITED, current_membership, membership_changes, replay_states,
     segment_names,
 )
 from cohortflow.plans.common import (
@@ -31,11 +31,19 @@ STATUS_WORDS = {"entered": " is now in segment ", "exited": " is no longer in ",
 # One day batch.
 
 def day_batch(spark: SparkSession, base_dir: str, day: str = DEFAULT_DAY) -> DataFrame:
-    """Was/is/transition of every user active on ``day`` in every valid segment."""
+    """Was/is/transition of every user active on ``day`` in every valid segment.
+
+    A one-batch replay: writes visible before the day (stored history and
+    earlier lines) are persisted, the day's lines are the batch. Only the
+    active users' writes enter it (a semi join on the day's users).
+    """
     hist, ln = history(spark, base_dir), lines(spark, base_dir)
-    persisted = hist_op.history_as_of(hist, ln, day)
-    new = hist_op.new_actions_on(ln, day)
-    return day_batch_states(persisted, new, segments(spark, base_dir))
+    new = hist_op.new_actions_on(ln, day).withColumnRenamed("rec_seq", "seq")
+    users = new.select("user_id").distinct()
+    before = hist_op.stored_actions(hist).unionByName(hist_op.line_candidates(ln, before=day))
+    before = hist_op.history_for_users(before, users)
+    states = replay_states(before, new, segments(spark, base_dir), F.lit(day).cast("date"), "_day")
+    return states.drop("_day")
 
 
 def segment_membership(spark: SparkSession, base_dir: str, day: str = DEFAULT_DAY) -> DataFrame:
@@ -250,8 +258,10 @@ def current_actions(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def snapshot_membership(spark: SparkSession, base_dir: str, segs: SegmentSet | None = None) -> DataFrame:
-    """``(user_id, segment_name, is_in)`` over the current history."""
-    return membership(current_actions(spark, base_dir), segs or segments(spark, base_dir))
+    """``(user_id, segment_name, is_in)`` over the current history (store plus all lines)."""
+    writes = hist_op.stored_actions(history(spark, base_dir)).unionByName(
+        hist_op.line_candidates(lines(spark, base_dir)))
+    return current_membership(writes, segs or segments(spark, base_dir))
 
 
 def segment_snapshot(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -263,8 +273,9 @@ def segment_snapshot(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def segment_snapshot_as_of(spark: SparkSession, base_dir: str, day: str = DEFAULT_SNAPSHOT_DAY) -> DataFrame:
     """Who was in each segment at the start of ``day`` (for backtests)."""
-    persisted = hist_op.history_as_of(history(spark, base_dir), lines(spark, base_dir), day)
-    return membership(persisted, segments(spark, base_dir))
+    writes = hist_op.stored_actions(history(spark, base_dir)).unionByName(
+        hist_op.line_candidates(lines(spark, base_dir), before=day))
+    return current_membership(writes, segments(spark, base_dir))
 
 
 def user_segments(spark: SparkSession, base_dir: str) -> DataFrame:

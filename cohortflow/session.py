@@ -37,10 +37,6 @@ def build_session(master: str | None = None, app_name: str = "cohortflow",
         "spark.sql.sources.partitionOverwriteMode": "dynamic",
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
-        # Segment plans generate wide projections (one column per rule
-        # predicate); let the JIT compile their large generated methods.
-        "spark.driver.extraJavaOptions": "-XX:-DontCompileHugeMethods",
-        "spark.executor.extraJavaOptions": "-XX:-DontCompileHugeMethods",
     }
     if shuffle_partitions:
         conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)

@@ -34,13 +34,14 @@ def overwrite_partitions(df: DataFrame, path: str, partition_cols: list[str],
                          cluster_by: list[str] | None = None) -> None:
     """Write ``df`` into ``path``, replacing only the partitions it contains.
 
-    Rows are hash-partitioned by the partition columns (plus ``cluster_by``)
-    so each task writes whole partitions and files stay few and large.
+    Rows are not re-shuffled: a hash repartition by the partition columns
+    would send a whole partition value (a micro-batch, a day) to one task.
+    Each task writes its rows of every partition value it holds, sorted by
+    the partition columns and then ``cluster_by`` so files are clustered.
     """
-    keys = list(partition_cols) + list(cluster_by or [])
-    out = df.repartition(*[F.col(c) for c in partition_cols]) if partition_cols else df
+    out = df
     if cluster_by:
-        out = out.sortWithinPartitions(*keys)
+        out = out.sortWithinPartitions(*partition_cols, *cluster_by)
     (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
         .partitionBy(*partition_cols).parquet(path))
 
