@@ -37,6 +37,10 @@ def build_session(master: str | None = None, app_name: str = "cohortflow",
         "spark.sql.sources.partitionOverwriteMode": "dynamic",
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
+        # Skip capturing the Python call site on every Column call: the rule
+        # compiler builds many expressions, and each capture costs several
+        # round trips to the JVM.
+        "spark.python.sql.dataFrameDebugging.enabled": "false",
     }
     if shuffle_partitions:
         conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
