@@ -120,33 +120,32 @@ def membership(actions: DataFrame, segs: SegmentSet) -> DataFrame:
     return _explode(flags, segs, ["user_id"], {"is_in": cols})
 
 
-def day_batch_states(persisted: DataFrame, new_actions: DataFrame, segs: SegmentSet) -> DataFrame:
+def day_batch_states(persisted_writes: DataFrame, new_actions: DataFrame, segs: SegmentSet) -> DataFrame:
     """Was/is membership of the users active in one batch.
 
-    ``was_in`` is the rule over the persisted actions, ``is_in`` over the
-    persisted plus all of the batch's actions (repeats included). A user with
-    no persisted action is judged on an empty list. Only active users'
-    history is read (a semi join), and one aggregate yields both answers.
+    ``persisted_writes`` are the raw writes visible before the batch (copies
+    and overwritten writes included); ``was_in`` is the rule over their last
+    write per key, ``is_in`` over those plus all of the batch's actions
+    (repeats included). A user with no persisted action is judged on an empty
+    list. Only active users' writes are read (a semi join), each key keeps
+    its latest write's flag bits in a hash aggregate, each user ORs them,
+    and the batch's own bits join on the user id.
     """
+    W = _words(segs.n_flags)
     users = new_actions.select("user_id").distinct()
-    old = history_for_users(persisted, users).select("user_id", *ACTION_FIELDS, "tstamp",
-                                                     F.lit(False).alias("_new"))
-    new = new_actions.select("user_id", *ACTION_FIELDS, "tstamp", F.lit(True).alias("_new"))
-    rows = old.unionByName(new)
-    was_n, new_n = _flag_names(segs, "_w"), _flag_names(segs, "_n")
-    sql = segs.predicate_sql()
-    if sql is not None:
-        aggs = ([F.expr(f"bool_or(({e}) AND NOT _new)").alias(n) for e, n in zip(sql, was_n)]
-                + [F.expr(f"bool_or(({e}) AND _new)").alias(n) for e, n in zip(sql, new_n)])
-    else:
-        preds = segs.predicate_columns()
-        aggs = ([F.bool_or(p & ~F.col("_new")).alias(n) for p, n in zip(preds, was_n)]
-                + [F.bool_or(p & F.col("_new")).alias(n) for p, n in zip(preds, new_n)])
-    aggs.append(F.count(F.lit(1)).alias("_rows"))
-    flags = rows.groupBy("user_id").agg(*aggs)
-    was = segs.membership_sql("`user_id`", _flag_sql(was_n))
-    is_ = segs.membership_sql("`user_id`", [f"({sql_name(w)} OR {sql_name(n)})" for w, n in zip(was_n, new_n)])
-    out = _explode(flags, segs, ["user_id"], {"was_in": was, "is_in": is_})
+    old = _with_preds(history_for_users(persisted_writes, users), segs, F.lit(None).cast("int"))
+    was = (old.groupBy("user_id", "tstamp")
+           .agg(*[F.expr(f"max_by(_m{j}, _ver)").alias(f"_b{j}") for j in range(W)])
+           .groupBy("user_id").agg(*[F.expr(f"bit_or(_b{j})").alias(f"_w{j}") for j in range(W)]))
+    new = (_with_preds(new_actions, segs, F.lit(None).cast("int"))
+           .groupBy("user_id").agg(*[F.expr(f"bit_or(_m{j})").alias(f"_n{j}") for j in range(W)]))
+    both = new.join(was, "user_id", "left").selectExpr(
+        "user_id", *[f"coalesce(_w{j}, 0) AS _w{j}" for j in range(W)], *[f"_n{j}" for j in range(W)])
+    K = segs.n_flags
+    was_f = [f"({_unpack('_w', k)} = 1)" for k in range(K)]
+    is_f = [f"(({_unpack('_w', k)} | {_unpack('_n', k)}) = 1)" for k in range(K)]
+    out = _explode(both, segs, ["user_id"], {"was_in": segs.membership_sql("`user_id`", was_f),
+                                             "is_in": segs.membership_sql("`user_id`", is_f)})
     return out.withColumn("transition", transition(F.col("was_in"), F.col("is_in")))
 
 

@@ -10,7 +10,7 @@ from cohortflow.operators import history as hist_op
 from cohortflow.operators.ingest import versioned_line_actions
 from cohortflow.operators.rules import SegmentSet
 from cohortflow.operators.segments import (
-    ENTERED, EXITED, current_membership, membership_changes, replay_states,
+    ENTERED, EXITED, current_membership, day_batch_states, membership_changes, replay_states,
     segment_names,
 )
 from cohortflow.plans.common import (
@@ -33,17 +33,13 @@ STATUS_WORDS = {"entered": " is now in segment ", "exited": " is no longer in ",
 def day_batch(spark: SparkSession, base_dir: str, day: str = DEFAULT_DAY) -> DataFrame:
     """Was/is/transition of every user active on ``day`` in every valid segment.
 
-    A one-batch replay: writes visible before the day (stored history and
-    earlier lines) are persisted, the day's lines are the batch. Only the
-    active users' writes enter it (a semi join on the day's users).
+    Writes visible before the day (stored history and earlier lines) are
+    persisted; the day's lines are the batch.
     """
     hist, ln = history(spark, base_dir), lines(spark, base_dir)
     new = hist_op.new_actions_on(ln, day).withColumnRenamed("rec_seq", "seq")
-    users = new.select("user_id").distinct()
     before = hist_op.stored_actions(hist).unionByName(hist_op.line_candidates(ln, before=day))
-    before = hist_op.history_for_users(before, users)
-    states = replay_states(before, new, segments(spark, base_dir), F.lit(day).cast("date"), "_day")
-    return states.drop("_day")
+    return day_batch_states(before, new, segments(spark, base_dir))
 
 
 def segment_membership(spark: SparkSession, base_dir: str, day: str = DEFAULT_DAY) -> DataFrame:
