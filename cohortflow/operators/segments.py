@@ -263,12 +263,12 @@ def replay_states(base: DataFrame, timed: DataFrame, segs: SegmentSet, batch: Co
     user's persisted keys, so only (user, batch) pairs above the limit are
     recomputed, from that user's writes available before the batch.
     """
-    tl = timeline(base, timed, segs, batch).where(F.col("_kind") == 0)
+    tl = active_timeline(base, timed, segs, batch)
     K = segs.n_flags
     if limit is not None:
         heavy = tl.where(F.col("_keys") > limit)
         tl = tl.where(F.col("_keys") <= limit)
-    states = _states(tl, segs, [f"(`_c{k}` > 0)" for k in range(K)], batch_name)
+    states = active_states(tl, segs, batch_name)
     if limit is None:
         return states
     capped = _capped_flags(base, timed, segs, batch, heavy.select("user_id", F.col("_t").alias("_at")), limit)
@@ -277,6 +277,16 @@ def replay_states(base: DataFrame, timed: DataFrame, segs: SegmentSet, batch: Co
     return states.unionByName(_states(heavy, segs, was_f, batch_name))
 
 
+def active_timeline(base: DataFrame, timed: DataFrame, segs: SegmentSet, batch: Column) -> DataFrame:
+    """The timeline rows of active (user, batch) pairs: one compact row each."""
+    return timeline(base, timed, segs, batch).where(F.col("_kind") == 0)
+
+
+def active_states(active: DataFrame, segs: SegmentSet, batch_name: str) -> DataFrame:
+    """Expand active timeline rows into (batch, user, segment) states."""
+    return _states(active, segs, [f"(`_c{k}` > 0)" for k in range(segs.n_flags)], batch_name)
+
+
 def _states(tl: DataFrame, segs: SegmentSet, was_f: list[str], batch_name: str) -> DataFrame:
     is_f = [f"({w} OR (`_n{k}` > 0))" for k, w in enumerate(was_f)]
     was = segs.membership_sql("`user_id`", was_f)

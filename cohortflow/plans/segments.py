@@ -83,10 +83,10 @@ def transition_json(spark: SparkSession, base_dir: str, day: str = DEFAULT_DAY)
                           change_json(F.col("transition"), F.col("user_id"), F.col("segment_name")).alias("json"))
 
 
-def status_lines(states: DataFrame) -> DataFrame:
+def status_lines(states: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """One readable line per evaluated (user, segment)."""
     words = F.create_map(*[x for k, v in STATUS_WORDS.items() for x in (F.lit(k), F.lit(v))])
-    return states.select("user_id", "segment_name",
+    return states.select(*keep, "user_id", "segment_name",
                          F.concat(F.col("user_id"), words[F.col("transition")], F.col("segment_name")).alias("line"))
 
 
