@@ -169,7 +169,7 @@ def history_compaction(spark: SparkSession, base_dir: str) -> DataFrame:
     return compact_history(spark, f"{work}/history", history(spark, base_dir))
 
 
-# Reference SQL (DuckDB dialect, tables registered as views under their names)
+# SQL (DuckDB dialect, tables registered as views under their names)
 # stating what the history queries return.
 HISTORY_CURRENT_SQL = """
 SELECT user_id, tstamp,

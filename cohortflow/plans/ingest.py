@@ -65,7 +65,7 @@ def approx_daily_active_users(spark: SparkSession, base_dir: str) -> DataFrame:
     return op.approx_daily_active_users(lines(spark, base_dir))
 
 
-# Reference SQL (DuckDB dialect) for the payload duplicate report.
+# SQL (DuckDB dialect) stating the result of the payload duplicate report.
 DUPLICATE_DELIVERIES_SQL = """
 SELECT min(rec_seq) AS first_rec_seq, count(*) AS deliveries, count(DISTINCT rec_seq) AS distinct_seq
 FROM tracker_lines GROUP BY payload HAVING count(*) >= 2

@@ -1,4 +1,4 @@
-"""Reference SQL of the queries whose answer plain SQL can state, by query name."""
+"""SQL stating the result of the queries whose answer plain SQL can state, by query name."""
 
 from cohortflow.plans import history, ingest, rules
 

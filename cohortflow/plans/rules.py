@@ -93,7 +93,7 @@ def rule_custom(spark: SparkSession, base_dir: str) -> DataFrame:
     })
 
 
-# Reference SQL (DuckDB dialect) for the single-operator rule queries, each
+# SQL (DuckDB dialect) stating the result of the single-operator rule queries, each
 # over the current history (last write per key, NULL read as '').
 _CURRENT = """(SELECT user_id, tstamp, coalesce(action, '') AS action, coalesce(label, '') AS label,
                       coalesce(value, '') AS value

@@ -1,4 +1,4 @@
-"""Plain-Python reference implementations used to check the Spark jobs.
+"""Plain-Python brute-force versions of the jobs, used to check the Spark plans.
 
 They follow the documented semantics directly, row by row, on small inputs.
 """
@@ -72,6 +72,7 @@ def line_actions(lines_pdf):
             continue
         micros = int(r.arrived_at.value // 1000)
         a = {"user_id": vals[0], "tstamp": vals[1], "batch_id": micros // 5_000_000, "seq": r.rec_seq,
+             "hour": dt.datetime.fromtimestamp(micros // 3_600_000_000 * 3600, dt.timezone.utc),
              "day": (r.arrived_at.tz_convert("UTC") if r.arrived_at.tzinfo else r.arrived_at).date()}
         for f, v in zip(FIELDS, vals[2:]):
             a[f] = v if v is not None else "N/A"
@@ -99,20 +100,24 @@ def last_write(rows):
     return best
 
 
-def daily_replay(hist_pdf, lines_pdf, rules: dict):
-    """{(day, user, segment): (was_in, is_in)} by brute force."""
+def daily_replay(hist_pdf, lines_pdf, rules: dict, key=lambda a: a["day"], acts=None):
+    """{(batch, user, segment): (was_in, is_in)} by brute force; batches by ``key``."""
     base = stored(hist_pdf)
-    acts = line_actions(lines_pdf)
-    days = sorted({a["day"] for a in acts})
+    acts = line_actions(lines_pdf) if acts is None else acts
+    for a in acts:
+        a["day_key"] = key(a)
+    days = sorted({a["day_key"] for a in acts if a["day_key"] is not None})
+    base = base + [a for a in acts if a["day_key"] is None]
+    acts = [a for a in acts if a["day_key"] is not None]
     out = {}
     for d in days:
-        persisted = last_write(base + [a for a in acts if a["day"] < d])
+        persisted = last_write(base + [a for a in acts if a["day_key"] < d])
         by_user = {}
         for a in persisted.values():
             by_user.setdefault(a["user_id"], []).append(a)
         new_by_user = {}
         for a in acts:
-            if a["day"] == d:
+            if a["day_key"] == d:
                 new_by_user.setdefault(a["user_id"], []).append(a)
         for u, new in new_by_user.items():
             old = by_user.get(u, [])

@@ -4,7 +4,7 @@ import pandas as pd
 import pytest
 
 from cohortflow.plans import ingest
-from tests import reference as ref
+from tests import brute_force as ref
 
 
 @pytest.fixture(scope="module", params=["sf0.01", "odd"])
@@ -36,7 +36,7 @@ def test_laws(spark, base):
     assert acc.actions.sum() == ingest.event_to_action(spark, base).count()
 
 
-def test_actions_match_reference(spark, base):
+def test_actions_match_brute_force(spark, base):
     lines = pd.read_parquet(f"{base}/tracker_lines.parquet")
     want = sorted((a["seq"], a["user_id"], a["tstamp"], *[a[f] for f in ref.FIELDS]) for a in ref.line_actions(lines))
     got = sorted((r["rec_seq"], r["user_id"], r["tstamp"], r["category"], r["action"], r["label"], r["property"],

@@ -6,7 +6,7 @@ import pandas as pd
 import pytest
 
 from cohortflow.plans import history, json_feed
-from tests import reference as ref
+from tests import brute_force as ref
 
 KEYS = ["domain_userid", "network_userid", "user_id", "collector_tstamp",
         "se_category", "se_action", "se_label", "se_property", "se_value"]

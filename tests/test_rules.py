@@ -12,7 +12,7 @@ from cohortflow.operators.rules import (
     rule_on_document,
 )
 from cohortflow.operators.segments import membership
-from tests.reference import eval_doc
+from tests.brute_force import eval_doc
 
 ACTIONS = [{"action": "view", "label": "a"}, {"action": "purchase", "label": "b"}]
 
@@ -95,7 +95,7 @@ def test_rule_validation_job(spark, sf001):
 
 
 # Random rule trees over a small vocabulary; array and flat forms must agree
-# with each other and with the plain-Python reference.
+# with each other and with the plain-Python brute force.
 FIELDS = ["action", "label"]
 VALUES = ["a", "b", "", "B", None]
 

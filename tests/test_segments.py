@@ -7,7 +7,7 @@ import pytest
 
 from cohortflow.operators.rules import check_rule
 from cohortflow.plans import segments as seg
-from tests import reference as ref
+from tests import brute_force as ref
 
 
 @pytest.fixture(scope="module")
@@ -99,3 +99,86 @@ def test_churn_law_and_intervals(spark, sf001, brute_daily):
     firsts = seg.first_entry_day(spark, sf001).collect()
     entered = {(u, s) for (d, u, s), (w, i) in brute_daily.items() if i and not w}
     assert {(r["user_id"], r["segment_name"]) for r in firsts} == entered
+
+
+def _event_day(a):
+    import re
+    t = a["tstamp"]
+    if not re.fullmatch(r"[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?Z", t):
+        return "drop"
+    try:
+        d = dt.datetime.strptime(t[:19], "%Y-%m-%dT%H:%M:%S").date()
+    except ValueError:
+        return "drop"
+    return d if d >= dt.date(2025, 9, 1) else None
+
+
+def test_event_time_replay_matches_brute_force(spark, sf001, tables):
+    hist, lines, rules = tables
+    acts = [a for a in ref.line_actions(lines) if _event_day(a) != "drop"]
+    want = ref.daily_replay(hist, lines, rules, key=_event_day, acts=acts)
+    got = _as_dict(seg.event_time_replay(spark, sf001), ["event_date", "user_id", "segment_name"])
+    assert got == want
+
+
+def test_hourly_replay_matches_brute_force(spark, sf001, tables):
+    hist, lines, rules = tables
+    want = ref.daily_replay(hist, lines, rules, key=lambda a: a["hour"])
+    got = {(r["batch_hour"].replace(tzinfo=dt.timezone.utc) if r["batch_hour"].tzinfo is None else r["batch_hour"],
+            r["user_id"], r["segment_name"]): (r["was_in"], r["is_in"])
+           for r in seg.hourly_replay_transitions(spark, sf001).collect()}
+    assert got == want
+
+
+def test_snapshot_reports(spark, sf001):
+    snap = seg.snapshot_membership(spark, sf001).toPandas()
+    members = snap[snap.is_in]
+    by_user = members.groupby("user_id").segment_name.apply(lambda s: sorted(s)).to_dict()
+    got = {r["user_id"]: (r["n_segments"], list(r["segments"])) for r in seg.user_segments(spark, sf001).collect()}
+    assert got == {u: (len(s), s) for u, s in by_user.items()}
+    sets = members.groupby("segment_name").user_id.apply(set).to_dict()
+    names = sorted(snap.segment_name.unique())
+    overlap = {(r["segment_a"], r["segment_b"]): r["both"] for r in seg.segment_overlap(spark, sf001).collect()}
+    assert len(overlap) == len(names) * (len(names) - 1) // 2
+    for (a, b), n in overlap.items():
+        assert a < b and n == len(sets.get(a, set()) & sets.get(b, set()))
+    for r in seg.approx_segment_reach(spark, sf001).collect():
+        exact = len(sets.get(r["segment_name"], set()))
+        assert abs(r["approx_members"] - exact) <= max(0.05 * exact, 2)
+    exported = {(r["segment_name"], r["user_id"]) for r in seg.audience_export(spark, sf001).collect()}
+    assert exported == {(s, u) for s, us in sets.items() for u in us}
+
+
+def test_membership_periods_follow_states(spark, sf001, brute_daily):
+    rows = {}
+    for (d, u, s), (w, i) in brute_daily.items():
+        rows.setdefault((u, s), []).append((d, w, i))
+    want = set()
+    for (u, s), rs in rows.items():
+        rs.sort()
+        state, start = rs[0][1], None
+        open_ = state
+        for d, w, i in rs:
+            if not state and i:
+                start, open_ = d, True
+            elif state and not i:
+                want.add((u, s, start, d))
+                start, open_ = None, False
+            state = i
+        if open_:
+            want.add((u, s, start, None))
+    got = {(r["user_id"], r["segment_name"], r["start_date"], r["end_date"])
+           for r in seg.membership_intervals(spark, sf001).collect()}
+    assert got == want
+
+
+def test_change_json_escaping(spark):
+    import json
+    # Made-up ids and names with characters JSON must escape.
+    rows = [("u\"1\\x", "Seg\né\u0001", "entered"), ("☃ id", "plain", "exited")]
+    df = spark.createDataFrame(rows, "user_id string, segment_name string, transition string")
+    out = df.select(seg.change_json(df.transition, df.user_id, df.segment_name).alias("j")).collect()
+    for (u, s, t), r in zip(rows, out):
+        tag = "EnterSegmentEvent" if t == "entered" else "ExitSegmentEvent"
+        want = json.dumps({"type": tag, "user_id": u, "segment_name": s}, ensure_ascii=False, separators=(",", ":"))
+        assert r["j"] == want
