@@ -97,6 +97,25 @@ def _explode(df: DataFrame, segs: SegmentSet, keep: list[str], states: dict[str,
     return df.select(*keep, F.expr(f"inline(array({', '.join(items)}))"))
 
 
+def _explode_flags(df: DataFrame, segs: SegmentSet, keep: list[str], flags: dict[str, list[str]]) -> DataFrame:
+    """Like :func:`_explode`, from one SQL Boolean per flag for each output column.
+
+    Each flag is projected once as a Boolean column below the generator, so
+    segments sharing a flag read a column instead of repeating its
+    expression.
+    """
+    cols = []
+    states = {}
+    for i, (name, exprs) in enumerate(flags.items()):
+        cols += [f"{e} AS _x{i}_{k}" for k, e in enumerate(exprs)]
+        states[name] = segs.membership_sql("`user_id`", [f"_x{i}_{k}" for k in range(len(exprs))])
+    keep_sql = [sql_name(c) for c in keep]
+    user = [] if "user_id" in keep else ["user_id"]
+    staged = df.selectExpr(*keep_sql, *user, *cols)
+    out = _explode(staged, segs, keep, states)
+    return out
+
+
 def _flag_sql(names: list[str]) -> list[str]:
     return [sql_name(n) for n in names]
 
@@ -144,8 +163,7 @@ def day_batch_states(persisted_writes: DataFrame, new_actions: DataFrame, segs:
     K = segs.n_flags
     was_f = [f"({_unpack('_w', k)} = 1)" for k in range(K)]
     is_f = [f"(({_unpack('_w', k)} | {_unpack('_n', k)}) = 1)" for k in range(K)]
-    out = _explode(both, segs, ["user_id"], {"was_in": segs.membership_sql("`user_id`", was_f),
-                                             "is_in": segs.membership_sql("`user_id`", is_f)})
+    out = _explode_flags(both, segs, ["user_id"], {"was_in": was_f, "is_in": is_f})
     return out.withColumn("transition", transition(F.col("was_in"), F.col("is_in")))
 
 
@@ -289,10 +307,8 @@ def active_states(active: DataFrame, segs: SegmentSet, batch_name: str) -> DataF
 
 def _states(tl: DataFrame, segs: SegmentSet, was_f: list[str], batch_name: str) -> DataFrame:
     is_f = [f"({w} OR (`_n{k}` > 0))" for k, w in enumerate(was_f)]
-    was = segs.membership_sql("`user_id`", was_f)
-    is_ = segs.membership_sql("`user_id`", is_f)
-    out = _explode(tl.withColumnRenamed("_t", batch_name), segs, [batch_name, "user_id"],
-                   {"was_in": was, "is_in": is_})
+    out = _explode_flags(tl.withColumnRenamed("_t", batch_name), segs, [batch_name, "user_id"],
+                         {"was_in": was_f, "is_in": is_f})
     return out.withColumn("transition", transition(F.col("was_in"), F.col("is_in")))
 
 
@@ -323,8 +339,7 @@ def membership_changes(base: DataFrame, timed: DataFrame, segs: SegmentSet, batc
     """
     tl = timeline(base, timed, segs, batch).where(F.col("_kind") == 1)
     K = segs.n_flags
-    is_ = segs.membership_sql("`user_id`", [f"(`_c{k}` > 0)" for k in range(K)])
-    rows = _explode(tl, segs, ["user_id", "_t"], {"is_in": is_})
+    rows = _explode_flags(tl, segs, ["user_id", "_t"], {"is_in": [f"(`_c{k}` > 0)" for k in range(K)]})
     w = Window.partitionBy("user_id", "segment_name").orderBy(F.col("_t").asc_nulls_first())
     prev = F.coalesce(F.lag("is_in").over(w), F.lit(False))
     d = F.col("is_in").cast("int") - prev.cast("int")
@@ -350,8 +365,7 @@ def current_membership(writes: DataFrame, segs: SegmentSet) -> DataFrame:
              .groupBy("user_id", "tstamp")
              .agg(*[F.expr(f"max_by(_m{j}, _ver)").alias(f"_b{j}") for j in range(W)]))
     users = keyed.groupBy("user_id").agg(*[F.expr(f"bit_or(_b{j})").alias(f"_f{j}") for j in range(W)])
-    cols = segs.membership_sql("`user_id`", [f"({_unpack('_f', k)} = 1)" for k in range(segs.n_flags)])
-    return _explode(users, segs, ["user_id"], {"is_in": cols})
+    return _explode_flags(users, segs, ["user_id"], {"is_in": [f"({_unpack('_f', k)} = 1)" for k in range(segs.n_flags)]})
 
 
 def rules_per_user(actions: DataFrame, named: dict[str, "Rule"]) -> DataFrame:
