@@ -7,7 +7,6 @@ every user) and exist to pin each operator's semantics on real data.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from cohortflow.functions.columns import decimal_at_least
 from cohortflow.operators import history as hist_op

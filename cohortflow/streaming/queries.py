@@ -8,7 +8,6 @@ back the job's table output.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from cohortflow.plans.common import history, segments
 from cohortflow.session import scratch_dir
