@@ -34,26 +34,29 @@ def _small_star(edges: DataFrame) -> DataFrame:
     return moved.unionByName(own).where(F.col("u") != F.col("v")).distinct()
 
 
-def connected_components(spark: SparkSession, nodes: DataFrame, edges: DataFrame,
-                         max_rounds: int = 100) -> DataFrame:
+def _fingerprint(edges: DataFrame):
+    """A value that changes whenever the set of distinct edges does."""
+    h = F.xxhash64("u", "v")
+    return edges.agg(F.count("*"), F.bit_xor(h), F.sum(h.cast("decimal(38,0)"))).first()
+
+
+def connected_components(spark: SparkSession, nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """``(node, component)`` where ``component`` is the smallest node of its component.
 
     ``nodes`` has a column ``node``; ``edges`` has ``u`` and ``v`` (any
-    direction, repeats allowed). Raises if it has not converged after
-    ``max_rounds`` rounds rather than returning a partial answer.
+    direction, repeats allowed). Rounds go on until one changes nothing.
     """
     checkpoint_root(spark)
     e = (edges.where(F.col("u") != F.col("v"))
          .select(F.least("u", "v").alias("u"), F.greatest("u", "v").alias("v")).distinct())
     e = e.checkpoint()
-    for _ in range(max_rounds):
-        nxt = _small_star(_large_star(e)).checkpoint()
-        changed = nxt.exceptAll(e).limit(1).count() + e.exceptAll(nxt).limit(1).count()
-        e = nxt
-        if changed == 0:
+    before = _fingerprint(e)
+    while True:
+        e = _small_star(_large_star(e)).checkpoint()
+        after = _fingerprint(e)
+        if after == before:
             break
-    else:
-        raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
+        before = after
     both = _both_ways(e)
     label = both.groupBy(F.col("u").alias("node")).agg(F.min("v").alias("_m"))
     return (nodes.select("node").distinct().join(label, "node", "left")

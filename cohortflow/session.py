@@ -8,7 +8,6 @@ NULLs that would silently change memberships). The rest are sizing knobs.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -69,10 +68,14 @@ def checkpoint_root(spark: SparkSession) -> str:
     raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
 
 
+def new_folder_name(name: str) -> str:
+    """A folder name that no other run uses."""
+    return f"{name}-{uuid.uuid4().hex[:12]}"
+
+
 def scratch_dir(spark: SparkSession, name: str) -> str:
-    """A new, unique folder under the checkpoint root for one run of a job."""
-    root = checkpoint_root(spark)
-    path = f"{root}/{name}-{uuid.uuid4().hex[:12]}"
-    if "://" not in path or path.startswith("file:"):
-        os.makedirs(path.replace("file:", "", 1), exist_ok=True)
-    return path
+    """Path of a new, unique folder under the checkpoint root for one run of a job.
+
+    The folder is made by whatever writes to it first.
+    """
+    return f"{checkpoint_root(spark)}/{new_folder_name(name)}"
