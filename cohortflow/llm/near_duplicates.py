@@ -10,8 +10,11 @@ with probability ``s``, so true partners share at least ``MATCHES`` of the
   the n - m + 1 rarest lists of each. So each document skips its m - 1 longest
   lists; lists of one document count as the rarest and need no join.
 * **Merge.** The remaining lists are joined, and a pair stays only if enough
-  coordinates collide. Eight bits of every coordinate travel with a posting,
+  coordinates collide. Four bits of every coordinate travel with a posting,
   so the count is a bit operation inside the join and never too low.
+* **Differ.** A posting also holds a parity bit for each of 512 parts of the
+  shingle space. Sets differ in at least as many shingles as parity bits, so
+  pairs that differ in too many are dropped, and no true pair is.
 * **Confirm.** Remaining pairs are compared on their full shingle sets.
 
 Large groups of copies stay linear: equal sets are one class with one
@@ -33,15 +36,28 @@ from cohortflow.operators.graph import connected_components
 SHINGLE_WORDS = 5
 COORDINATES = 48
 MATCHES = 26
+PARITY_BITS = 512
 
-_BYTES_A_LONG = 8
-_SKETCH = [f"s{i}" for i in range(COORDINATES // _BYTES_A_LONG)]
-_SEEDS = mix(np.arange(1, COORDINATES + 1, dtype=np.uint64))
-_FACTORS = mix(np.arange(1001, COORDINATES + 1001, dtype=np.uint64)) | np.uint64(1)
+_MATCHED = [f"c{i}" for i in range(COORDINATES // 16)]   # four bits of 16 coordinates in a number
+_PARITY = [f"p{i}" for i in range(PARITY_BITS // 64)]
+_SKETCH = [*_MATCHED, *_PARITY, "n_shingles"]
+_SEEDS = mix(np.arange(1, COORDINATES + 1, dtype=np.uint64))[:, None]
+_FACTORS = mix(np.arange(1001, COORDINATES + 1001, dtype=np.uint64))[:, None] | np.uint64(1)
+_BLOCK = 1024          # shingles hashed at once
 
 
 def _signature(shingles: np.ndarray) -> np.ndarray:
-    return np.array([((shingles ^ a) * b).min() for a, b in zip(_SEEDS, _FACTORS, strict=True)])
+    """The minimum of each hash function; zeros for an empty set."""
+    if not len(shingles):
+        return np.zeros(COORDINATES, np.uint64)
+    parts = (shingles[i:i + _BLOCK] for i in range(0, len(shingles), _BLOCK))
+    return np.min([((part ^ _SEEDS) * _FACTORS).min(axis=1) for part in parts], axis=0)
+
+
+def _parity(shingles: np.ndarray) -> np.ndarray:
+    """For each part of the hash range, whether it holds an odd number of shingles."""
+    part = (shingles >> np.uint64(64 - PARITY_BITS.bit_length() + 1)).astype(np.int64)
+    return np.packbits(np.bincount(part, minlength=PARITY_BITS) & 1)
 
 
 def _digest(shingles: np.ndarray) -> tuple[int, int]:
@@ -54,8 +70,10 @@ def _digest(shingles: np.ndarray) -> tuple[int, int]:
 def _sketches(batches):
     for batch in slices(batches):
         sets = shingle_sets(batch.column("text"), SHINGLE_WORDS)
-        signatures = np.array([_signature(s) if len(s) else np.zeros(COORDINATES, np.uint64) for s in sets])
-        packed = np.ascontiguousarray(mix(signatures).astype(np.uint8)).view(np.int64)
+        signatures = np.array([_signature(s) for s in sets])
+        few_bits = mix(signatures).astype(np.uint8) & 15
+        matched = np.ascontiguousarray(few_bits[:, ::2] | few_bits[:, 1::2] << 4).view(np.int64)
+        parity = np.array([_parity(s) for s in sets]).view(np.int64)
         digests = [_digest(s) for s in sets]
         yield pa.RecordBatch.from_pydict({
             "id": batch.column("id"),
@@ -65,7 +83,8 @@ def _sketches(batches):
             "signature": pa.ListArray.from_arrays(
                 pa.array(np.arange(len(sets) + 1) * COORDINATES, pa.int32()),
                 pa.array(signatures.reshape(-1).astype(np.int64))),
-            **{c: pa.array(packed[:, i]) for i, c in enumerate(_SKETCH)},
+            **{c: pa.array(matched[:, i]) for i, c in enumerate(_MATCHED)},
+            **{c: pa.array(parity[:, i]) for i, c in enumerate(_PARITY)},
         })
 
 
@@ -88,15 +107,18 @@ def _linked(percent: int):
     return compare
 
 
-def _collisions(a: str, b: str):
-    """In how many coordinates the bytes of two sketches agree."""
-    apart = F.lit(0)
-    for c in _SKETCH:
+def _may_link(a: str, b: str, percent: int):
+    """Whether enough coordinates of two sketches agree, and not too many parity bits differ."""
+    apart, odd = F.lit(0), F.lit(0)
+    for c in _MATCHED:
         x = F.col(f"{a}.{c}").bitwiseXOR(F.col(f"{b}.{c}"))
-        for shift, mask in ((4, 0x0F), (2, 0x03), (1, 0x01)):
+        for shift, mask in ((2, 0x33), (1, 0x11)):
             x = x.bitwiseOR(F.shiftrightunsigned(x, shift)).bitwiseAND(F.lit(int(f"{mask:02x}" * 8, 16)))
         apart = apart + F.bit_count(x)
-    return F.lit(COORDINATES) - apart
+    for c in _PARITY:
+        odd = odd + F.bit_count(F.col(f"{a}.{c}").bitwiseXOR(F.col(f"{b}.{c}")))
+    both = F.col(f"{a}.n_shingles") + F.col(f"{b}.n_shingles")
+    return (apart <= COORDINATES - MATCHES) & (odd * (100 + percent) <= both * (100 - percent))
 
 
 def _confirmed(docs: DataFrame, pairs: DataFrame, percent: int) -> DataFrame:
@@ -111,6 +133,21 @@ def _confirmed(docs: DataFrame, pairs: DataFrame, percent: int) -> DataFrame:
                   .mapInArrow(_linked(percent), f"u {id_type}, v {id_type}"), "near-links")
 
 
+def _rarest_lists(postings: DataFrame) -> DataFrame:
+    """The lists ``(id, value)`` in which each document must meet its partners.
+
+    ``postings`` has ``id``, ``value`` and ``needed``, how many values a partner
+    must share. All but ``needed - 1`` of a document's values are merged, the
+    rarest first; values of one document are the rarest and drop out.
+    """
+    lengths = postings.groupBy("value").agg(F.count("*").alias("length")).where("length > 1")
+    return (postings.join(lengths, "value").groupBy("id", "needed")
+            .agg(F.sort_array(F.collect_list(F.struct("length", "value"))).alias("lists"))
+            .where(F.size("lists") >= F.col("needed"))
+            .select("id", F.explode(F.slice("lists", F.lit(1), F.size("lists") - F.col("needed") + 1)).alias("list"))
+            .select("id", "list.value"))
+
+
 def near_duplicates(docs: DataFrame, percent: int = 85, id_column: str = "doc_id",
                     text_column: str = "text") -> DataFrame:
     """Groups of documents connected by links of at least ``percent`` similarity.
@@ -128,26 +165,19 @@ def near_duplicates(docs: DataFrame, percent: int = 85, id_column: str = "doc_id
     id_type = docs.schema["id"].dataType.simpleString()
     sketches = stored(docs.mapInArrow(
         _sketches, f"id {id_type}, n_shingles long, digest_a long, digest_b long, signature array<long>, "
-        + ", ".join(f"{c} long" for c in _SKETCH)), "signatures")
+        + ", ".join(f"{c} long" for c in _MATCHED + _PARITY)), "signatures")
 
     digest = ["digest_a", "digest_b", "n_shingles"]
     classes = (sketches.where("id IS NOT NULL AND n_shingles > 0").groupBy(*digest)
                .agg(F.min("id").alias("node")))
     nodes = sketches.join(classes.select("node"), F.col("id") == F.col("node"), "left_semi").dropDuplicates(["id"])
 
-    postings = nodes.select("id", F.explode("signature").alias("value"))
-    lengths = postings.groupBy("value").agg(F.count("*").alias("length")).where("length > 1")
-    rarest = COORDINATES - MATCHES + 1
-    merged = (postings.join(lengths, "value").groupBy("id")
-              .agg(F.sort_array(F.collect_list(F.struct("length", "value"))).alias("lists"))
-              .where(F.size("lists") >= MATCHES)
-              .select("id", F.explode(F.slice("lists", 1, rarest - COORDINATES + F.size("lists"))).alias("list"))
-              .select("id", "list.value"))
+    merged = _rarest_lists(nodes.select("id", F.lit(MATCHES).alias("needed"), F.explode("signature").alias("value")))
     lists = stored(merged.join(nodes.select("id", *_SKETCH), "id"), "posting-lists")
 
     member = F.struct("id", *_SKETCH)
     heads = lists.groupBy("value").agg(F.min(member).alias("h")).select("value", "h.*").alias("h")
-    enough = _collisions("h", "m") >= MATCHES
+    enough = _may_link("h", "m", percent)
     starred = (lists.alias("m").join(heads, (F.col("h.value") == F.col("m.value"))
                                      & (F.col("h.id") < F.col("m.id")) & enough)
                .select(F.col("h.id").alias("u"), F.col("m.id").alias("v")).distinct())
