@@ -12,8 +12,10 @@ first. Spark then numbers the documents of each length and looks up their places
 from __future__ import annotations
 
 import os
+import re
 import zlib
 from bisect import bisect_left, insort
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -21,51 +23,60 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cohortflow.llm.tables import corpus_table, stored
-from cohortflow.llm.words import find_words, slices
+from cohortflow.llm.words import KnownIds, find_words, part_closing, slices
 
 CAPACITY = 4096
 END_ID = 1              # follows each document
-KNOWN_WORDS = 300_000   # words whose ids a task remembers
+KNOWN_WORDS = 800_000   # words whose ids a worker remembers
 _SHARES = 64            # parts in which documents of one length are numbered
 
+# The characters that byte-level vocabularies write for bytes: printable ones
+# stand for themselves, the others follow from 256 on, in order.
+_OTHER_BYTES = [b for b in range(256) if not (33 <= b <= 126 or 161 <= b <= 172 or b >= 174)]
+_BYTE_LEVEL = {b: 256 + i for i, b in enumerate(_OTHER_BYTES)}
+
 
 class WordTokenizer:
-    """Ids of many texts with a tokenizer that never joins words across white space.
+    """Ids of many texts with a lower-casing tokenizer that treats words by themselves.
 
-    Each distinct word is encoded once and remembered.
+    A closing mark after a letter or digit is a word of its own to it.
     """
 
     def __init__(self, path: str):
         from tokenizers import Tokenizer
-        self._tokenizer, self._known = Tokenizer.from_file(path), {}
+        self._tokenizer, self._known = Tokenizer.from_file(path), KnownIds(KNOWN_WORDS)
+
+    def _encode_words(self, words: list[str]) -> list[list[int]]:
+        """Words of Latin letters go to the model at once: they are only lower-cased before."""
+        merge, plain = self._tokenizer.model.tokenize, re.compile("[A-Za-zÀ-ÖØ-öø-ÿ]+").fullmatch
+        out = [None if not plain(w) else [t.id for t in merge(
+            w.lower() if w.isascii() else w.lower().encode().decode("latin-1").translate(_BYTE_LEVEL))]
+            for w in words]
+        other = [i for i, ids in enumerate(out) if ids is None]
+        encoded = self._tokenizer.encode_batch_fast([words[i] for i in other], add_special_tokens=False)
+        for i, e in zip(other, encoded, strict=True):
+            out[i] = e.ids
+        return out
 
     def encode(self, column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all rows, and the first id of each row with the end last."""
         words = find_words(column)
-        distinct, at, which = np.unique(words.hashes(), return_index=True, return_inverse=True)
-        if len(self._known) > KNOWN_WORDS:
-            self._known.clear()
-        known, keys = self._known, distinct.tolist()
-        new = [i for i, k in enumerate(keys) if k not in known]
-        text = words.data.tobytes()
-        spans = [(words.start[at[i]], words.end[at[i]]) for i in new]
-        encoded = self._tokenizer.encode_batch_fast([text[a:b].decode() for a, b in spans],
-                                                    add_special_tokens=False)
-        known.update((keys[i], e.ids) for i, e in zip(new, encoded, strict=True))
-        ids = [known[k] for k in keys]
-        size = np.fromiter(map(len, ids), np.int64, len(ids))
-        flat = np.fromiter((x for word in ids for x in word), np.uint32, size.sum())
-        each = size[which]
-        ends = np.concatenate([[0], np.cumsum(each)])
-        first = (np.cumsum(size) - size)[which]
-        return flat[np.repeat(first - ends[:-1], each) + np.arange(ends[-1])], ends[words.bounds]
+        start, end = part_closing(words.data, words.start, words.end)
+        ids, ends = self._known.look_up(words.data, words.data, start, end, self._encode_words)
+        return ids, ends[np.searchsorted(start, words.offsets)]
+
+
+@lru_cache(maxsize=1)
+def _tokenizer(path: str) -> WordTokenizer:
+    """A worker keeps its tokenizer, and the words it knows, from task to task."""
+    return WordTokenizer(path)
 
 
 def token_pieces(docs: DataFrame, tokenizer_path: str, capacity: int = CAPACITY,
                  id_column: str = "doc_id", text_column: str = "text", with_ids: bool = False) -> DataFrame:
     """``(id, piece, start, length, ids_crc32[, ids])``: each document's ids, cut only if too long."""
     def cut(batches):
-        tokenizer = WordTokenizer(tokenizer_path)
+        tokenizer = _tokenizer(tokenizer_path)
         for batch in slices(batches):
             ids, bounds = tokenizer.encode(batch.column("text"))
             rows, out = [], []

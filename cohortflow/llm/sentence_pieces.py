@@ -1,8 +1,8 @@
 """SentencePiece encoding for merge-type vocabularies, and decoding.
 
 The encoder keeps an agenda of adjacent symbol pairs, best score first. No
-piece of such a vocabulary holds a space after another character, so a text
-falls into chunks that each start with spaces and never merge with each other.
+piece of the vocabulary holds a space after another character or joins a
+closing mark to a word, so a text falls into chunks that never merge.
 Each distinct chunk is encoded once and checked against the library.
 """
 
@@ -10,6 +10,8 @@ from __future__ import annotations
 
 import hashlib
 import os
+import re
+from functools import lru_cache
 from heapq import heapify, heappop, heappush
 
 import numpy as np
@@ -18,10 +20,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortflow.llm.tables import corpus_table
-from cohortflow.llm.words import slices, span_hashes, text_buffer
+from cohortflow.llm.words import KnownIds, part_closing, slices, text_buffer
 
-KNOWN_CHUNKS = 300_000   # whose ids a task remembers
+KNOWN_CHUNKS = 800_000   # whose ids a worker remembers
+SHORT_CHUNK = 48         # characters up to which a list is faster than a heap
 _SPACE = "▁"        # stands for a space in pieces
+_NEVER = float("inf")
+_NO_PIECE = (_NEVER, 0)
 
 
 class MergeEncoder:
@@ -35,14 +40,39 @@ class MergeEncoder:
         self._pieces = {p.id_to_piece(i): (-p.get_score(i), i) for i in normal}
         if any(_SPACE in piece.lstrip(_SPACE) for piece in self._pieces):
             raise ValueError("the vocabulary has pieces that go across spaces")
+        if any(re.search("[0-9A-Za-z][.,;:!?]", piece) for piece in self._pieces):
+            raise ValueError("the vocabulary has pieces that join closing marks to words")
         self._bytes = [p.piece_to_id(f"<0x{b:02X}>") for b in range(256)]
-        self._known: dict[int, list[int]] = {}
+        self._known = KnownIds(KNOWN_CHUNKS)
 
     def encode_chunk(self, text: str) -> list[int]:
         """Ids of a chunk, with spaces written as the vocabulary does."""
+        symbols = self._merged(text) if len(text) <= SHORT_CHUNK else self._merged_long(text)
+        out, pieces = [], self._pieces
+        for s in symbols:
+            if s in pieces:
+                out.append(pieces[s][1])
+            elif s:
+                out.extend(self._bytes[b] for b in s.encode())
+        return out
+
+    def _merged(self, text: str) -> list[str]:
+        """The symbols left after all merges; the agenda has an entry for each pair, in place."""
+        get, symbols = self._pieces.get, list(text)
+        agenda = [get(text[i:i + 2], _NO_PIECE)[0] for i in range(len(text) - 1)]
+        while agenda and (best := min(agenda)) != _NEVER:
+            i = agenda.index(best)
+            symbols[i] += symbols.pop(i + 1)
+            del agenda[i]
+            if i < len(agenda):
+                agenda[i] = get(symbols[i] + symbols[i + 1], _NO_PIECE)[0]
+            if i:
+                agenda[i - 1] = get(symbols[i - 1] + symbols[i], _NO_PIECE)[0]
+        return symbols
+
+    def _merged_long(self, text: str) -> list[str]:
+        """The same with the agenda in a heap, for time in proportion to the text."""
         pieces = self._pieces
-        if text in pieces and len(text) == 1:
-            return [pieces[text][1]]
         symbols, after = list(text), list(range(1, len(text) + 1))
         before = list(range(-1, len(text) - 1))
         agenda = [(pieces[pair][0], i, pair) for i in range(len(text) - 1)
@@ -61,21 +91,16 @@ class MergeEncoder:
                     heappush(agenda, (pieces[new][0], i, new))
             if (h := before[i]) >= 0 and (new := symbols[h] + pair) in pieces:
                 heappush(agenda, (pieces[new][0], h, new))
-        out = []
-        for s in symbols:
-            if s in pieces:
-                out.append(pieces[s][1])
-            elif s:
-                out.extend(self._bytes[b] for b in s.encode())
-        return out
+        return symbols
 
-    def _learn(self, keys: list[int], chunks: list[str]) -> None:
+    def _encode_chunks(self, chunks: list[str]) -> list[list[int]]:
+        """Ids of chunks, checked against the library, which puts the first space before a text itself."""
         own = [self.encode_chunk(c.replace(" ", _SPACE)) for c in chunks]
-        # The library puts a space before a text itself.
-        if own != self.library.encode([c[1:] for c in chunks], num_threads=1):
-            wrong = next(c for c, ids in zip(chunks, own, strict=True) if ids != self.library.encode(c[1:]))
-            raise ValueError(f"ids differ from the library's for {wrong[:100]!r}")
-        self._known.update(zip(keys, own, strict=True))
+        found = self.library.encode([c[1:] for c in chunks], num_threads=1)
+        for chunk, ids, right in zip(chunks, own, found, strict=True):
+            if ids != right and (chunk[0] == " " or ids != [self.library.piece_to_id(chunk)]):
+                raise ValueError(f"ids differ from the library's for {chunk[:100]!r}")
+        return own
 
     def encode(self, column: pa.Array) -> list[np.ndarray]:
         """Each row's ids between the begin and end ids; an empty row has only these."""
@@ -89,24 +114,20 @@ class MergeEncoder:
         begins[offsets[:-1][filled]] = True
         start = np.flatnonzero(begins)
         end = np.append(start[1:], len(data)) if len(start) else start
-        distinct, at, which = np.unique(span_hashes(data, start, end), return_index=True, return_inverse=True)
-        if len(self._known) > KNOWN_CHUNKS:
-            self._known.clear()
-        keys, text = distinct.tolist(), data.tobytes()
-        new = [i for i, k in enumerate(keys) if k not in self._known]
-        self._learn([keys[i] for i in new], [text[start[at[i]]:end[at[i]]].decode() for i in new])
-        ids = [self._known[k] for k in keys]
-        size = np.fromiter(map(len, ids), np.int64, len(ids))
-        flat = np.fromiter((x for chunk in ids for x in chunk), np.uint32, size.sum())
-        each = size[which]
-        ends = np.concatenate([[0], np.cumsum(each)])
-        all_ids = flat[np.repeat((np.cumsum(size) - size)[which] - ends[:-1], each) + np.arange(ends[-1])]
+        start, end = part_closing(data, start, end)
+        all_ids, ends = self._known.look_up(data, data, start, end, self._encode_chunks)
         bounds = ends[np.searchsorted(start, offsets)]
         first, last = np.uint32(self.library.bos_id()), np.uint32(self.library.eos_id())
         return [np.concatenate([[first], all_ids[a:b], [last]]).astype(np.uint32)
                 for a, b in zip(bounds[:-1], bounds[1:], strict=True)]
 
 
+@lru_cache(maxsize=1)
+def _encoder(path: str) -> MergeEncoder:
+    """A worker keeps its encoder, and the chunks it knows, from task to task."""
+    return MergeEncoder(path)
+
+
 def encode_pieces(docs: DataFrame, model_path: str | None = None, id_column: str = "doc_id",
                   text_column: str = "text", with_ids: bool = True) -> DataFrame:
     """``(doc_id, n_tokens, ids_sha256, decoded_sha256[, ids, decoded])`` for every row.
@@ -119,7 +140,7 @@ def encode_pieces(docs: DataFrame, model_path: str | None = None, id_column: str
     names = ["id", "n_tokens", "ids_sha256", "decoded_sha256"] + ["ids", "decoded"] * with_ids
 
     def encode(batches):
-        encoder = MergeEncoder(path)
+        encoder = _encoder(path)
         for batch in slices(batches):
             ids = encoder.encode(batch.column("text"))
             decoded = encoder.library.decode([x.tolist() for x in ids], num_threads=1)

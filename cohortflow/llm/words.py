@@ -8,9 +8,10 @@ run of characters other than space and the five ASCII control spaces.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -154,3 +155,49 @@ def shingle_sets(column: pa.Array, size: int) -> list[np.ndarray]:
     words = find_words(column)
     found, starts = windows(words.hashes(lower=True), words.bounds, size)
     return [np.unique(found[a:b]) for a, b in zip(starts[:-1], starts[1:], strict=True)]
+
+
+_CLOSING = np.isin(_BYTES, np.frombuffer(b".,;:!?", np.uint8))
+_ALPHANUMERIC = ((_BYTES >= 48) & (_BYTES <= 57)) | ((_BYTES | 32) >= 97) & ((_BYTES | 32) <= 122) & (_BYTES < 128)
+
+
+def part_closing(data: np.ndarray, start: np.ndarray, end: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Makes a span of its own of one closing mark after a letter or digit."""
+    last = end - 1
+    at = np.flatnonzero((last > start) & _CLOSING[data[last]] & _ALPHANUMERIC[data[last - 1]])
+    return np.insert(start, at + 1, last[at]), np.insert(end, at, last[at])
+
+
+class KnownIds:
+    """Token ids of spans by their hash: each distinct span is encoded once and remembered."""
+
+    def __init__(self, most: int):
+        self._most = most
+        self._clear()
+
+    def _clear(self) -> None:
+        self._index: dict[int, int] = {}
+        self._sizes, self._flat = np.zeros(0, np.int64), np.zeros(0, np.uint32)
+
+    def look_up(self, data: np.ndarray, hashed: np.ndarray, start: np.ndarray, end: np.ndarray,
+                encode: Callable[[list[str]], list[list[int]]]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all spans in a row, and the first id of each span with the end last."""
+        if len(self._index) > self._most:
+            self._clear()
+        distinct, at, which = np.unique(span_hashes(hashed, start, end), return_index=True, return_inverse=True)
+        keys, get = distinct.tolist(), self._index.get
+        places = np.array([get(k, -1) for k in keys], dtype=np.int64)
+        new = np.flatnonzero(places < 0)
+        if len(new):
+            text = data.tobytes()
+            ids = encode([text[a:b].decode() for a, b in zip(start[at[new]].tolist(), end[at[new]].tolist(),
+                                                             strict=True)])
+            places[new] = np.arange(len(self._sizes), len(self._sizes) + len(new))
+            self._index.update(zip(distinct[new].tolist(), places[new].tolist(), strict=True))
+            self._sizes = np.concatenate([self._sizes, np.fromiter(map(len, ids), np.int64, len(ids))])
+            self._flat = np.concatenate([self._flat, np.fromiter(chain.from_iterable(ids), np.uint32)])
+        place = places[which]
+        size = self._sizes[place]
+        ends = np.concatenate([[0], np.cumsum(size)])
+        first = (np.cumsum(self._sizes) - self._sizes)[place]
+        return self._flat[np.repeat(first - ends[:-1], size) + np.arange(ends[-1])], ends
