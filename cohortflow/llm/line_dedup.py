@@ -21,7 +21,7 @@ EDITS = 1
 MIN_COPIES = 6    # places that must share a line before its repeats go
 MIN_CHARS = 24    # shorter lines are only compared for equality
 
-PIECES = 16       # of a line, compared in place before the edit distance is computed
+PIECES = 8        # of a line, compared in place before lines that meet are paired
 
 _LINE = ["line_a", "line_b"]   # two independent hashes stand for a line's text
 _PLACE = ["id", "text_hash", "position"]
@@ -41,21 +41,58 @@ def _posting(line: Column, length: Column, i: int, start: Column, size: Column)
     return F.xxhash64(length, F.lit(i), F.substring(line, start, size))
 
 
-def _postings(line: Column, edits: int) -> Column:
-    length = F.char_length(line)
-    return F.array(*[_posting(line, length, i, *_segment(length, i, edits)) for i in range(edits + 1)])
+def _look(line: Column, length: Column, shift: int) -> Column:
+    """Eight bits of the hash of each of a line's pieces, cut for a line of ``length`` at ``shift``."""
+    out = F.lit(0).cast("long")
+    for j in range(PIECES):
+        start = F.floor(length * j / PIECES).cast("int")
+        size = F.floor(length * (j + 1) / PIECES).cast("int") - start
+        bits = F.xxhash64(F.substring(line, start + 1 + shift, size)).bitwiseAND(F.lit(255))
+        out = out.bitwiseOR(F.shiftleft(bits, 8 * j))
+    return out
 
 
-def _probes(line: Column, edits: int) -> Column:
-    """Substrings that can match a segment of a line shorter by 0 to ``edits`` characters."""
-    out = []
+def _with_keys(lines: DataFrame, edits: int) -> DataFrame:
+    """Adds ``keys`` to rows with a ``line`` and its ``size``.
+
+    ``postings`` has a key for each segment. ``probes`` has the keys of all
+    substrings that can match a segment of a line shorter by 0 to ``edits``
+    characters, each with looks at the places where that line's pieces could
+    stand. The steps are columns that later ones use more than once, so Spark
+    computes each only once a row.
+    """
+    line, size, own = F.col("line"), F.col("size"), lines.columns
+    looks, shifts = {"look": _look(line, size, 0)}, {}
     for less in range(edits + 1):
-        length = F.char_length(line) - less
+        back = (edits - less) // 2   # as many insertions can be made up for by deletions
+        shifts[less] = range(-back, less + back + 1)
+        looks.update({f"look_{less}_{s + back}": _look(line, size - less, s) for s in shifts[less] if less or s})
+    looks["look_0_" + str(edits // 2)] = looks["look"]
+
+    postings = [_posting(line, size, i, *_segment(size, i, edits)) for i in range(edits + 1)]
+    probes = []
+    for less in range(edits + 1):
+        length = size - less
+        names = [f"look_{less}_{n}" for n in range(len(shifts[less]))]
+        names += names[:1] * (edits + 1 - len(names))
         for i in range(edits + 1):
-            start, size = _segment(length, i, edits)
+            start, width = _segment(length, i, edits)
             for shift in range(max(-i, less - (edits - i)), min(i, less + edits - i) + 1):
-                out.append(_posting(line, length, i, start + shift, size))
-    return F.array(*out)
+                probes.append(F.struct(_posting(line, length, i, start + shift, width).alias("key"),
+                                       *[F.col(x).alias(f"look{n}") for n, x in enumerate(names)]))
+    keys = F.struct("look", F.array(*postings).alias("postings"), F.array(*probes).alias("probes"))
+    return lines.select("*", *[x.alias(n) for n, x in looks.items()]).select(*own, keys.alias("keys"))
+
+
+def _enough_in_place(look: Column, others: list[Column], edits: int) -> Column:
+    """Whether all but ``edits`` of a line's pieces stand in the other. True for every pair within ``edits``."""
+    missing = F.lit(-1).cast("long")
+    for other in others:
+        x = look.bitwiseXOR(other)
+        for shift, mask in ((4, 0x0F), (2, 0x03), (1, 0x01)):
+            x = x.bitwiseOR(F.shiftrightunsigned(x, shift)).bitwiseAND(F.lit(int(f"{mask:02x}" * 8, 16)))
+        missing = missing.bitwiseAND(x)
+    return F.bit_count(missing) <= edits
 
 
 def within_edits(a: Column, b: Column, edits: int) -> Column:
@@ -98,37 +135,21 @@ def within_edits(a: Column, b: Column, edits: int) -> Column:
     return F.when(~close, F.lit(False)).when(F.size(b) == 0, F.lit(True)).otherwise(run)
 
 
-def _enough_in_place(a: Column, b: Column, edits: int) -> Column:
-    """Whether all but ``edits`` of a line's pieces also stand in the other, give or take ``edits`` places.
-
-    True for every pair within ``edits``; cheap, and false for most others.
-    """
-    size, found = F.ceil(F.char_length(a) / PIECES).cast("int"), F.lit(0)
-    for i in range(PIECES):
-        start = F.lit(i) * size + 1
-        piece = F.substring(a, start, size)
-        length = F.char_length(piece)
-        same = F.lit(False)
-        for shift in range(-edits, edits + 1):
-            same = same | (F.substring(b, F.greatest(start + shift, F.lit(1)), length) == piece)
-        found = found + same.cast("int")
-    return found >= PIECES - edits
-
-
 def _lines(docs: DataFrame) -> DataFrame:
     """Every line that holds more than white space, with its place."""
     split = docs.select("id", "text_hash", F.posexplode(F.split("text", "\n")).alias("position", "line"))
-    return (split.where(F.col("line").rlike(r"[^\x20\x09-\x0D]"))
+    return (split.where(F.btrim("line", F.lit(" \t\v\f\r")) != "")
             .select(*_PLACE, "line", F.xxhash64("line").alias("line_a"),
                     F.xxhash64(F.lit(1), "line").alias("line_b")))
 
 
 def _close_pairs(docs: DataFrame, distinct: DataFrame, edits: int) -> DataFrame:
     """Pairs of different lines within ``edits``, as places ``u`` and ``v`` of their first copies."""
-    posted = distinct.select("place", F.explode("postings").alias("key"))
-    probing = distinct.select("place", F.explode("probes").alias("key"))
+    posted = distinct.select("place", "look", F.explode("postings").alias("key"))
+    probing = distinct.select("place", F.explode("probes").alias("probe")).select("place", "probe.*")
+    in_place = _enough_in_place(F.col("p.look"), [F.col(f"q.look{n}") for n in range(edits + 1)], edits)
     met = stored(posted.alias("p").join(probing.alias("q"), (F.col("p.key") == F.col("q.key"))
-                                        & (F.col("p.place") != F.col("q.place")))
+                                        & (F.col("p.place") != F.col("q.place")) & in_place)
                  .select(F.least("p.place", "q.place").alias("u"), F.greatest("p.place", "q.place").alias("v"))
                  .distinct(), "line-pairs")
     wanted = stored(met.select(F.explode(F.array("u", "v")).alias("place")).distinct()
@@ -140,11 +161,10 @@ def _close_pairs(docs: DataFrame, distinct: DataFrame, edits: int) -> DataFrame:
              .select("id", "text_hash", F.explode(F.transform("positions", lambda p: F.struct(
                  p.alias("position"), F.get("parts", p).alias("line")))).alias("at"))
              .select(F.struct("id", "text_hash", "at.position").alias("place"),
-                     "at.line", F.split("at.line", "").alias("characters")).dropDuplicates(["place"]))
-    both = (met.join(texts.select(F.col("place").alias("u"), F.struct("line", "characters").alias("a")), "u")
-            .join(texts.select(F.col("place").alias("v"), F.struct("line", "characters").alias("b")), "v"))
-    return (both.where(_enough_in_place(F.col("a.line"), F.col("b.line"), edits))
-            .where(within_edits(F.col("a.characters"), F.col("b.characters"), edits)).select("u", "v"))
+                     F.split("at.line", "").alias("characters")).dropDuplicates(["place"]))
+    both = (met.join(texts.select(F.col("place").alias("u"), F.col("characters").alias("a")), "u")
+            .join(texts.select(F.col("place").alias("v"), F.col("characters").alias("b")), "v"))
+    return both.where(within_edits(F.col("a"), F.col("b"), edits)).select("u", "v")
 
 
 def drop_repeated_lines(docs: DataFrame, edits: int = EDITS, min_copies: int = MIN_COPIES,
@@ -166,13 +186,13 @@ def drop_repeated_lines(docs: DataFrame, edits: int = EDITS, min_copies: int = M
     texts = rows.select("id", "text", "text_hash")
     lines = _lines(texts)
 
-    near = F.char_length("line") >= min_chars
-    none = F.array().cast("array<bigint>")
-    first = F.struct(*_PLACE, F.when(near, _postings(F.col("line"), edits)).otherwise(none).alias("postings"),
-                     F.when(near, _probes(F.col("line"), edits)).otherwise(none).alias("probes"))
-    distinct = stored(lines.groupBy(*_LINE).agg(F.min(first).alias("first"), F.count("*").alias("copies"))
-                      .select(*_LINE, "copies", F.struct(*[f"first.{c}" for c in _PLACE]).alias("place"),
-                              "first.postings", "first.probes"), "distinct-lines")
+    # Counting the keys, too, keeps Spark from computing them inside the aggregate, where it is slow.
+    keyed = _with_keys(lines.withColumn("size", F.char_length("line")), edits)
+    distinct = stored(keyed.groupBy(*_LINE).agg(F.min(F.struct(*_PLACE)).alias("place"), F.count("*").alias("copies"),
+                                                F.first("keys").alias("keys"), F.count("keys").alias("keyed"),
+                                                F.first("size").alias("size"))
+                      .select(*_LINE, "copies", "place", F.when(F.col("size") >= min_chars, F.col("keys")).alias("keys"))
+                      .select(*_LINE, "copies", "place", "keys.*"), "distinct-lines")
 
     pairs = stored(_close_pairs(texts, distinct, edits), "close-lines")
     known = distinct.select("place", "copies")
