@@ -206,15 +206,15 @@ def drop_repeated_lines(docs: DataFrame, edits: int = EDITS, min_copies: int = M
                .where(F.struct(*_PLACE) != F.col("stays")).groupBy("id", "text_hash")
                .agg(F.collect_set("position").alias("removed")))
 
-    parts = F.split("text", "\n")
-    kept = F.array_except(F.sequence(F.lit(0), F.size(parts) - 1), F.col("removed"))
+    kept = F.array_except(F.sequence(F.lit(0), F.size("parts") - 1), F.col("removed"))
     return (rows.alias("d").join(removed.alias("r"), F.col("d.id").eqNullSafe(F.col("r.id"))
                                  & (F.col("d.text_hash") == F.col("r.text_hash")), "left")
-            .select(F.col("d.id").alias(id_column),
+            .select("d.*", "removed", F.split("text", "\n").alias("parts"))
+            .select(F.col("id").alias(id_column),
                     F.when(F.col("removed").isNull(), F.col("text"))
-                    .otherwise(F.array_join(F.transform(kept, lambda i: F.get(parts, i)), "\n")).alias(text_column),
+                    .otherwise(F.array_join(F.transform(kept, lambda i: F.get("parts", i)), "\n")).alias(text_column),
                     *[F.col("rest").getField(c).alias(c) for c in rest],
-                    F.coalesce(F.size(parts), F.lit(0)).alias("n_lines"),
+                    F.coalesce(F.size("parts"), F.lit(0)).alias("n_lines"),
                     F.coalesce(F.size("removed"), F.lit(0)).alias("n_removed")))
 
 

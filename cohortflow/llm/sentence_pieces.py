@@ -45,6 +45,11 @@ class MergeEncoder:
         self._bytes = [p.piece_to_id(f"<0x{b:02X}>") for b in range(256)]
         self._known = KnownIds(KNOWN_CHUNKS)
 
+    def encode_symbol(self, symbol: str) -> list[int]:
+        """The library's id of a single character that has a piece, else of its bytes."""
+        known = self.library.piece_to_id(symbol)
+        return [known] if known != self.library.unk_id() else [self._bytes[b] for b in symbol.encode()]
+
     def encode_chunk(self, text: str) -> list[int]:
         """Ids of a chunk, with spaces written as the vocabulary does."""
         symbols = self._merged(text) if len(text) <= SHORT_CHUNK else self._merged_long(text)
@@ -98,7 +103,9 @@ class MergeEncoder:
         own = [self.encode_chunk(c.replace(" ", _SPACE)) for c in chunks]
         found = self.library.encode([c[1:] for c in chunks], num_threads=1)
         for chunk, ids, right in zip(chunks, own, found, strict=True):
-            if ids != right and (chunk[0] == " " or ids != [self.library.piece_to_id(chunk)]):
+            if len(chunk) == 1:   # a closing mark, or a space that ends the text
+                right = self.encode_symbol(chunk.replace(" ", _SPACE))
+            if ids != right:
                 raise ValueError(f"ids differ from the library's for {chunk[:100]!r}")
         return own
 
