@@ -23,11 +23,11 @@ HISTORY_COLUMNS = ["user_id", "tstamp", *ACTION_FIELDS, "batch_id", "seq"]
 
 # A collector time the replay by event time accepts: date, 'T', time, an
 # optional fraction of 1 to 6 digits and 'Z'.
-STRICT_TSTAMP = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?Z$"
+STRICT_TSTAMP = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?Z\z"
 
 # A value that reads as a decimal number: optional '-', digits, optional
 # fraction, optional exponent.
-DECIMAL_TEXT = r"^-?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?$"
+DECIMAL_TEXT = r"^-?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?\z"
 
 
 def decode_utf8(binary: Column) -> Column:

@@ -187,7 +187,10 @@ def parse_rule(text: str | None) -> Rule:
         raise RuleError(f"broken JSON: {exc}") from None
     if not isinstance(tree, dict):
         raise RuleError("rule is not a JSON object")
-    return _build(tree, False, "$")
+    try:
+        return _build(tree, False, "$")
+    except RecursionError:
+        raise RuleError("rule is nested too deeply") from None
 
 
 def check_rule(text: str | None) -> tuple[bool, str | None]:
@@ -268,8 +271,12 @@ def document_predicate(rule: Rule, id_col: Column, flag: Callable[[Rule], Column
 
 
 def sql_string(value: str) -> str:
-    """A Spark SQL string literal for ``value`` (backslash and quote escaped)."""
-    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+    """A Spark SQL string literal for ``value``.
+
+    Backslash and quote are escaped, and ``$``, too: Spark would put a
+    setting's value in place of ``${name}``.
+    """
+    return "'" + value.replace("\\", "\\\\").replace("'", "\\'").replace("$", "\\u0024") + "'"
 
 
 def sql_name(name: str) -> str:

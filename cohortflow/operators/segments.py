@@ -28,11 +28,6 @@ from cohortflow.operators.rules import Rule, SegmentSet, check_rule, parse_rule,
 
 ENTERED, EXITED, STILL_IN, NOT_IN = "entered", "exited", "still_in", "not_in"
 
-# Upper bound on segment definitions compiled into one job. Definitions are
-# the query itself, so they are read on the driver; a bigger catalogue should
-# be split into several jobs rather than silently truncated.
-MAX_SEGMENTS = 5_000
-
 _VALIDATION = T.StructType([T.StructField("valid", T.BooleanType()),
                             T.StructField("reason", T.StringType())])
 
@@ -52,15 +47,13 @@ def rule_validation(defs: DataFrame) -> DataFrame:
         "segment_name", F.col("_c.valid").alias("valid"), F.col("_c.reason").alias("reason"))
 
 
-def load_segments(defs: DataFrame, max_segments: int = MAX_SEGMENTS) -> SegmentSet:
+def load_segments(defs: DataFrame) -> SegmentSet:
     """Compile the valid definitions of a segment table into a :class:`SegmentSet`.
 
-    Invalid definitions are skipped (see :func:`rule_validation` for why);
-    more than ``max_segments`` definitions is an error, never a truncation.
+    Invalid definitions are skipped (see :func:`rule_validation` for why).
+    The definitions are the query itself, so they are read on the driver.
     """
-    rows = defs.select("segment_name", "rule_json").limit(max_segments + 1).collect()
-    if len(rows) > max_segments:
-        raise ValueError(f"more than {max_segments} segment definitions; split the catalogue")
+    rows = defs.select("segment_name", "rule_json").collect()
     segments = []
     for r in sorted(rows, key=lambda r: r["segment_name"]):
         ok, _ = check_rule(r["rule_json"])

@@ -105,16 +105,28 @@ def read_history(spark: SparkSession, table: str) -> DataFrame:
     return spark.read.parquet(table).select(*HISTORY_COLUMNS)
 
 
-def load_lines(lines_df: DataFrame, table: str, rejects: str, source: str = "lines") -> None:
+def _load_name(lines_df: DataFrame) -> str:
+    """A name that is equal only for loads of the same records."""
+    record = F.xxhash64("rec_seq", "arrived_at")
+    n, bits, total = lines_df.agg(F.count("*"), F.bit_xor(record), F.sum(record.cast("decimal(38,0)"))).first()
+    return f"lines-{n}-{(bits or 0) & (1 << 64) - 1:016x}-{int(total or 0) & (1 << 64) - 1:016x}"
+
+
+def load_lines(lines_df: DataFrame, table: str, rejects: str) -> None:
     """Store accepted, identified tracker lines as history writes.
 
     Each action is written with ``batch_id`` (arrival interval) and ``seq``
-    (record number); rejected lines go to ``rejects`` with their reason,
-    partitioned by arrival day. Both writes are idempotent.
+    (record number); rejected lines go to ``rejects`` with their reason. A
+    load of the same lines again replaces what it wrote before, and leaves the
+    rows of all other loads, of the same day too. So lines may come in parts,
+    in any order; a line that is in two different loads is stored twice and
+    counts once, as the last write of a key does.
     """
+    source = _load_name(lines_df)
     parsed = enriched_parse(lines_df, with_line=True)
-    rej = line_rejects(parsed).withColumn("arrival_date", utc_date(F.col("arrived_at")))
-    overwrite_partitions(rej, rejects, ["arrival_date"])
+    rej = line_rejects(parsed).withColumns(
+        {"arrival_date": utc_date(F.col("arrived_at")), "source": F.lit(source)})
+    overwrite_partitions(rej, rejects, ["arrival_date", "source"])
     write_history(versioned_line_actions(lines_df), table, source)
 
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cohortflow.functions.columns import utc_date
 from cohortflow.operators import ingest as op
 from cohortflow.plans.common import lines
 
@@ -65,6 +66,17 @@ def approx_daily_active_users(spark: SparkSession, base_dir: str) -> DataFrame:
     return op.approx_daily_active_users(lines(spark, base_dir))
 
 
+def hot_user_report(spark: SparkSession, base_dir: str, percent: int = 1) -> DataFrame:
+    """Users with more than ``percent`` of a day's actions, repeats included."""
+    actions = op.to_actions(op.drop_invalid(op.enriched_parse(lines(spark, base_dir))))
+    per_user = (actions.groupBy(utc_date(F.col("arrived_at")).alias("arrival_date"), "user_id")
+                .agg(F.count("*").alias("actions")))
+    per_day = per_user.groupBy("arrival_date").agg(F.sum("actions").alias("day_actions"))
+    return (per_user.join(per_day, "arrival_date").where(F.col("actions") * 100 > F.col("day_actions") * percent)
+            .select("arrival_date", "user_id", "actions", "day_actions",
+                    (F.col("actions") / F.col("day_actions")).alias("share")))
+
+
 # SQL (DuckDB dialect) stating the result of the payload duplicate report.
 DUPLICATE_DELIVERIES_SQL = """
 SELECT min(rec_seq) AS first_rec_seq, count(*) AS deliveries, count(DISTINCT rec_seq) AS distinct_seq

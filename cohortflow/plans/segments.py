@@ -18,7 +18,7 @@ from cohortflow.plans.common import (
     HISTORY_READ_LIMIT, history, lines, segments,
 )
 from cohortflow.session import scratch_dir
-from cohortflow.sources.sinks import overwrite_partitions, read_current, swap_table
+from cohortflow.sources.sinks import current_version, overwrite_partitions, read_current, swap_table
 
 # Type tags of the published change records.
 ENTER_TAG, EXIT_TAG = "EnterSegmentEvent", "ExitSegmentEvent"
@@ -314,17 +314,30 @@ def segment_overlap(spark: SparkSession, base_dir: str) -> DataFrame:
             .select("segment_a", "segment_b", F.coalesce(F.col("both"), F.lit(0)).cast("bigint").alias("both")))
 
 
-def export_audiences(members: DataFrame, path: str) -> None:
-    """Write one folder per segment; re-exporting a segment replaces its folder."""
-    overwrite_partitions(members, path, ["segment_name"], cluster_by=["user_id"])
+def export_audiences(members: DataFrame, names: DataFrame, path: str) -> None:
+    """Publish ``(segment_name, user_id)`` as a new version with one folder per segment.
+
+    ``names`` lists all segments. Each folder also has a row without a user,
+    so a segment that lost its members has a folder, too, and none of its old
+    members. Readers see the earlier export until this one is complete.
+    """
+    marks = names.select("segment_name", F.lit(None).cast("string").alias("user_id"))
+    swap_table(members.sparkSession, members.select("segment_name", "user_id").unionByName(marks), path,
+               partition_cols=["segment_name"])
+
+
+def read_audiences(spark: SparkSession, path: str) -> DataFrame:
+    """The members in the newest complete export."""
+    return (spark.read.schema("user_id string, segment_name string").parquet(current_version(spark, path))
+            .where(F.col("user_id").isNotNull()).select("segment_name", "user_id"))
 
 
 def audience_export(spark: SparkSession, base_dir: str) -> DataFrame:
     """Current members of every segment, exported per segment and read back."""
     members = snapshot_membership(spark, base_dir).where(F.col("is_in")).select("segment_name", "user_id")
     path = f"{scratch_dir(spark, 'audience-export')}/audiences"
-    export_audiences(members, path)
-    return spark.read.parquet(path).select("segment_name", "user_id")
+    export_audiences(members, segment_names(spark, segments(spark, base_dir)), path)
+    return read_audiences(spark, path)
 
 
 def approx_segment_reach(spark: SparkSession, base_dir: str, rsd: float = 0.01) -> DataFrame:
@@ -333,3 +346,16 @@ def approx_segment_reach(spark: SparkSession, base_dir: str, rsd: float = 0.01)
     return (snap.groupBy("segment_name")
             .agg(F.approx_count_distinct(F.when(F.col("is_in"), F.col("user_id")), rsd)
                  .cast("double").alias("approx_members")))
+
+
+def segment_reach_by_day(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Members of each segment seen per arrival day, and all members seen up to that day."""
+    states = daily_replay_transitions(spark, base_dir).select("batch_date", "segment_name", "user_id", "is_in")
+    members = F.sum(F.col("is_in").cast("long"))
+    per_day = states.groupBy("batch_date", "segment_name").agg(members.alias("members"))
+    new = (states.where("is_in").groupBy("segment_name", "user_id").agg(F.min("batch_date").alias("batch_date"))
+           .groupBy("batch_date", "segment_name").agg(F.count("*").alias("new")))
+    so_far = Window.partitionBy("segment_name").orderBy("batch_date")   # a row per day
+    return (per_day.join(new, ["batch_date", "segment_name"], "left")
+            .select("batch_date", "segment_name", "members",
+                    F.sum(F.coalesce("new", F.lit(0))).over(so_far).alias("reach")))

@@ -13,19 +13,20 @@ from cohortflow.plans.common import history, segments
 from cohortflow.session import scratch_dir
 from cohortflow.sources.tables import read_stream, table_path
 from cohortflow.streaming.segment_job import (
-    JobPaths, read_transitions, start_command_job, start_segment_job,
+    JobPaths, read_transitions, sink, start_command_job, start_segment_job,
 )
 
 
 def run_segment_stream(spark: SparkSession, base_dir: str, feed: str = "lines",
                        paths: JobPaths | None = None, trigger: dict | None = None,
-                       interval_mode: bool = False) -> JobPaths:
+                       interval_mode: bool = False, with_history: bool = True, publish=None) -> JobPaths:
     """Run the segment job over the feed's table until no input is left."""
     table = "tracker_lines" if feed == "lines" else "event_json"
     paths = paths or JobPaths(scratch_dir(spark, f"segment-job-{feed}"))
     stream = read_stream(spark, table_path(base_dir, table), table)
-    q = start_segment_job(spark, stream, segments(spark, base_dir), paths, history=history(spark, base_dir),
-                          feed=feed, trigger=trigger or {"availableNow": True}, interval_mode=interval_mode)
+    q = start_segment_job(spark, stream, segments(spark, base_dir), paths, history=history(spark, base_dir) if with_history else None,
+                          feed=feed, trigger=trigger or {"availableNow": True}, interval_mode=interval_mode,
+                          publish=publish)
     if trigger and "processingTime" in trigger:
         q.processAllAvailable()
         q.stop()
@@ -41,6 +42,18 @@ def stream_segment_transitions(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_transitions(spark, run_segment_stream(spark, base_dir, "lines"))
 
 
+def stream_cold_start(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The same job started for the first time, without any stored history."""
+    return read_transitions(spark, run_segment_stream(spark, base_dir, "lines", with_history=False))
+
+
+def stream_publish_to_sink(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The messages ``(key, value)`` that the job published to a Parquet sink."""
+    path = f"{scratch_dir(spark, 'published')}/messages"
+    run_segment_stream(spark, base_dir, "lines", publish=sink("parquet", path=path))
+    return spark.read.schema("key string, value binary").parquet(path)
+
+
 def stream_json_transitions(spark: SparkSession, base_dir: str) -> DataFrame:
     """Enter/exit rows of the continuous job fed by the JSON event stream."""
     return read_transitions(spark, run_segment_stream(spark, base_dir, "json"))
