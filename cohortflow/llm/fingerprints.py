@@ -20,7 +20,7 @@ BITS = 128
 TERM_WORDS = 2
 MAX_WEIGHT = 20
 RADIUS = 3
-BLOCKS = 5
+BLOCKS = 4
 _SLICE_BYTES = 1 << 19   # a term takes 128 counters
 
 
