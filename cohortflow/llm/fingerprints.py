@@ -87,21 +87,20 @@ def near_fingerprints(prints: DataFrame, radius: int = RADIUS, blocks: int = BLO
                       column: str = "fingerprint") -> DataFrame:
     """All pairs ``(a, b, distance)``, a < b, of different fingerprints within ``radius`` bits.
 
-    Fingerprints are cut into ``blocks`` parts of hexadecimal digits. Near ones
+    Fingerprints are cut into ``blocks`` parts of whole bytes. Near ones
     differ in at most ``radius`` parts, so they agree in all others. There is a
     table for each choice of others, led by these parts, and near fingerprints
     meet in one of them. Repeated fingerprints count once; nulls are left out.
     """
-    if not 0 <= radius < blocks:
-        raise ValueError("the radius must be smaller than the number of blocks")
-    digits = BITS // 4
-    cuts = [digits * i // blocks for i in range(blocks + 1)]
-    prints = prints.select(F.col(column).alias("f")).where("f IS NOT NULL").distinct()
+    if not 0 <= radius < blocks <= BITS // 8:
+        raise ValueError("the radius must be smaller than the number of blocks, and a block at least a byte")
+    prints = prints.select(F.unhex(column).alias("f")).where("f IS NOT NULL").distinct()
+    cuts = [BITS // 8 * i // blocks for i in range(blocks + 1)]
     part = [F.substring("f", a + 1, b - a) for a, b in zip(cuts[:-1], cuts[1:], strict=True)]
     tables = [F.struct(F.lit(i).alias("table"), F.concat(*[part[k] for k in lead]).alias("lead"))
               for i, lead in enumerate(combinations(range(blocks), blocks - radius))]
     posted = prints.select("f", F.explode(F.array(*tables)).alias("t"))
-    apart = distance(F.col("x.f"), F.col("y.f"))
+    a, b = (F.lower(F.hex(f"{side}.f")) for side in "xy")
     return (posted.alias("x").join(posted.alias("y"), (F.col("x.t") == F.col("y.t")) & (F.col("x.f") < F.col("y.f"))
-                                   & (apart <= radius))
-            .select(F.col("x.f").alias("a"), F.col("y.f").alias("b"), apart.alias("distance")).distinct())
+                                   & (distance(a, b) <= radius))
+            .select(a.alias("a"), b.alias("b"), distance(a, b).alias("distance")).distinct())
