@@ -13,7 +13,7 @@ from cohortflow.plans.common import history, segments
 from cohortflow.session import scratch_dir
 from cohortflow.sources.tables import read_stream, table_path
 from cohortflow.streaming.segment_job import (
-    JobPaths, read_transitions, sink, start_command_job, start_segment_job,
+    JobPaths, finish_segment_job, read_transitions, sink, start_command_job, start_segment_job,
 )
 
 
@@ -24,9 +24,10 @@ def run_segment_stream(spark: SparkSession, base_dir: str, feed: str = "lines",
     table = "tracker_lines" if feed == "lines" else "event_json"
     paths = paths or JobPaths(scratch_dir(spark, f"segment-job-{feed}"))
     stream = read_stream(spark, table_path(base_dir, table), table)
-    q = start_segment_job(spark, stream, segments(spark, base_dir), paths, history=history(spark, base_dir) if with_history else None,
-                          feed=feed, trigger=trigger or {"availableNow": True}, interval_mode=interval_mode,
-                          publish=publish)
+    segs = segments(spark, base_dir)
+    q = start_segment_job(spark, stream, segs, paths,
+                          history=history(spark, base_dir) if with_history else None, feed=feed,
+                          trigger=trigger or {"availableNow": True}, interval_mode=interval_mode, publish=publish)
     if trigger and "processingTime" in trigger:
         q.processAllAvailable()
         q.stop()
@@ -34,6 +35,8 @@ def run_segment_stream(spark: SparkSession, base_dir: str, feed: str = "lines",
         q.awaitTermination()
     if q.exception():
         raise RuntimeError(str(q.exception()))
+    if not interval_mode:
+        finish_segment_job(spark, segs, paths, feed, publish=publish)
     return paths
 
 
