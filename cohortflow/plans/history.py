@@ -11,13 +11,14 @@ from cohortflow.operators.ingest import enriched_parse, line_rejects, versioned_
 from cohortflow.plans.common import DEFAULT_DAY, HISTORY_READ_LIMIT, history, lines
 from cohortflow.session import scratch_dir
 from cohortflow.sources.sinks import (
-    batch_date_of, overwrite_partitions, read_current, swap_table,
+    batch_date_of, current_version, overwrite_partitions, swap_table,
 )
 from cohortflow.functions.columns import utc_date
 
 # History table layout: one folder per (UTC day of the write interval, load).
 # ``source`` names the load that wrote the rows, so a load written again
 # replaces only its own rows and never another load's rows of the same day.
+# These folders lie in the table's current version; compaction makes a new one.
 HISTORY_PARTITIONS = ["batch_date", "source"]
 
 
@@ -91,18 +92,23 @@ def history_rows(df: DataFrame, source: str) -> DataFrame:
                      F.lit(source).alias("source"))
 
 
+def _current_folder(spark: SparkSession, table: str) -> str:
+    return current_version(spark, table) or f"{table.rstrip('/')}/v-first"
+
+
 def write_history(df: DataFrame, table: str, source: str) -> None:
     """Write history rows as their own ``(batch_date, source)`` partitions.
 
     Writing the same load again replaces its partitions instead of adding
     rows, so a retried or repeated load leaves the table unchanged.
     """
-    overwrite_partitions(history_rows(df, source), table, HISTORY_PARTITIONS, cluster_by=["user_id"])
+    overwrite_partitions(history_rows(df, source), _current_folder(df.sparkSession, table), HISTORY_PARTITIONS,
+                         cluster_by=["user_id"])
 
 
 def read_history(spark: SparkSession, table: str) -> DataFrame:
-    """The raw writes of a history table (every version of every key)."""
-    return spark.read.parquet(table).select(*HISTORY_COLUMNS)
+    """The raw writes of a history table (every version of every key since the last compaction)."""
+    return spark.read.parquet(_current_folder(spark, table)).select(*HISTORY_COLUMNS)
 
 
 def _load_name(lines_df: DataFrame) -> str:
@@ -163,22 +169,25 @@ def history_upsert(spark: SparkSession, base_dir: str, day: str = DEFAULT_DAY) -
     return op.last_write(op.stored_actions(read_history(spark, table))).select(*HISTORY_COLUMNS)
 
 
-def compact_history(spark: SparkSession, table_dir: str, raw: DataFrame) -> DataFrame:
-    """Rewrite a history table to one row per key and swap it in atomically.
+def compact_history(spark: SparkSession, table: str) -> None:
+    """Rewrite a history table to one row per key, and make that its current version.
 
-    Overwritten writes and retried copies are dropped; each survivor keeps its
-    ``batch_id`` and ``seq`` so later writes still win over it. Rows are
-    range-clustered by ``(user_id, tstamp)``.
+    Overwritten writes and repeated copies are dropped; each survivor keeps its
+    ``batch_id`` and ``seq``, so later writes still win over it, and a load
+    written again changes nothing. Readers see the table before or after,
+    never in between. Run it while nothing loads into the table: a load that
+    is under way would go to the old version.
     """
-    current = op.history_current(raw)
-    swap_table(spark, current, table_dir, cluster_by=["user_id", "tstamp"])
-    return read_current(spark, table_dir)
+    current = op.history_current(read_history(spark, table))
+    swap_table(spark, history_rows(current, "compacted"), table, HISTORY_PARTITIONS, ["user_id", "tstamp"])
 
 
 def history_compaction(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Compact the stored history into a new table version."""
-    work = scratch_dir(spark, "history-compact")
-    return compact_history(spark, f"{work}/history", history(spark, base_dir))
+    """The stored history as a table of its own, after compaction."""
+    table = f"{scratch_dir(spark, 'history-compact')}/history"
+    write_history(history(spark, base_dir), table, "store")
+    compact_history(spark, table)
+    return read_history(spark, table)
 
 
 # SQL (DuckDB dialect, tables registered as views under their names)

@@ -13,7 +13,6 @@ Parquet folders have no transactions, so two patterns keep writes safe:
 
 from __future__ import annotations
 
-import os
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -34,26 +33,18 @@ def overwrite_partitions(df: DataFrame, path: str, partition_cols: list[str],
                          cluster_by: list[str] | None = None) -> None:
     """Write ``df`` into ``path``, replacing only the partitions it contains.
 
-    Rows are not re-shuffled: a hash repartition by the partition columns
-    would send a whole partition value (a micro-batch, a day) to one task.
-    Each task writes its rows of every partition value it holds, sorted by
-    the partition columns and then ``cluster_by`` so files are clustered.
+    Rows are rebalanced by the partition columns: small partition values share
+    a task and large ones are split over several, so the number of files
+    follows the amount of data. Rows are sorted by the partition columns and
+    then ``cluster_by`` within each file.
     """
-    out = df
+    out = df.hint("rebalance", *partition_cols)
     if cluster_by:
         out = out.sortWithinPartitions(*partition_cols, *cluster_by)
     (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
         .partitionBy(*partition_cols).parquet(path))
 
 
-def _local(path: str) -> str | None:
-    if path.startswith("file:"):
-        return path[5:]
-    if "://" in path:
-        return None
-    return path
-
-
 def _hadoop_fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     jpath = jvm.org.apache.hadoop.fs.Path(path)
@@ -109,7 +100,8 @@ def swap_table(spark: SparkSession, df: DataFrame, table_dir: str,
     if cluster_by:
         # Range partitioning keeps each key's rows together and in order while
         # still splitting a very large key over several files.
-        out = out.repartitionByRange(*[F.col(c) for c in cluster_by]).sortWithinPartitions(*cluster_by)
+        order = [*(partition_cols or []), *cluster_by]
+        out = out.repartitionByRange(*[F.col(c) for c in order]).sortWithinPartitions(*order)
     writer = out.write.mode("errorifexists")
     if partition_cols:
         writer = writer.partitionBy(*partition_cols)
@@ -123,9 +115,3 @@ def read_current(spark: SparkSession, table_dir: str) -> DataFrame:
     if path is None:
         raise FileNotFoundError(f"no current version under {table_dir}")
     return spark.read.parquet(path)
-
-
-def ensure_dir(path: str) -> None:
-    local = _local(path)
-    if local is not None:
-        os.makedirs(local, exist_ok=True)

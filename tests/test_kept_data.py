@@ -25,6 +25,26 @@ def test_loads_in_parts_equal_one_load(spark, sf001):
     assert rejects("part-rejects").count() == rejects("whole-rejects").count() > 0
 
 
+def test_a_compacted_table_takes_loads(spark, sf001):
+    """Compaction between two loads, and a load repeated after it, leave the view of a single load."""
+    lines = history.lines(spark, sf001)
+    work = scratch_dir(spark, "test-compaction")
+    morning = F.hour("arrived_at") < 12
+    table = f"{work}/parts"
+    history.load_lines(lines.where(morning), table, f"{work}/part-rejects")
+    history.compact_history(spark, table)
+    keys = history.read_history(spark, table).select("user_id", "tstamp")
+    assert keys.count() == keys.distinct().count() > 0
+    for part in (lines.where(~morning), lines.where(morning)):
+        history.load_lines(part, table, f"{work}/part-rejects")
+    history.load_lines(lines, f"{work}/whole", f"{work}/whole-rejects")
+    view = lambda name: sorted(map(repr, history.op.history_current(
+        history.read_history(spark, f"{work}/{name}")).collect()))
+    assert view("parts") == view("whole")
+    history.compact_history(spark, table)
+    assert sorted(map(repr, history.read_history(spark, table).collect())) == view("whole")
+
+
 def test_an_emptied_audience_has_no_members(spark):
     path = f"{scratch_dir(spark, 'test-export')}/audiences"
     names = spark.createDataFrame([("a",), ("10",)], "segment_name string")
