@@ -17,6 +17,8 @@ from cohortflow.llm.personal_data import redact_personal_data
 from cohortflow.llm.quality_rules import clean_lines
 from cohortflow.llm.tables import corpus_table, stored
 
+NEAR_PERCENT = 80   # similarity from which documents are near copies
+
 
 def _with_text(docs: DataFrame, columns: list[str]) -> DataFrame:
     """``columns`` of ``docs``, with the length of the text as it is now."""
@@ -37,7 +39,7 @@ def line_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def near_duplicate_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keeps one document of each group of near copies."""
-    gone = near_duplicates(docs).where(~F.col("kept")).select("doc_id")
+    gone = near_duplicates(docs, percent=NEAR_PERCENT).where(~F.col("kept")).select("doc_id")
     return docs.join(gone, "doc_id", "left_anti").select(*docs.columns)
 
 

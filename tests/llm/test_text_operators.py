@@ -8,6 +8,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from cohortflow.llm import language, licenses, line_dedup, quality_votes
 from cohortflow.llm.fingerprints import add_fingerprints, distance, near_fingerprints
 from cohortflow.llm.near_duplicates import near_duplicates
@@ -204,3 +205,12 @@ def test_licences_in_any_print(spark, odd):
     got = licenses.find_licenses(spark.createDataFrame(rows, "doc_id long, text string")).collect()
     assert {(r.doc_id, r.license, r.line) for r in got} == {(1, "MIT", None), (1, "MIT", 2), (2, "Apache-2.0", 1)}
     assert licenses.find_licenses(odd).count() == 0
+
+
+def test_pipeline_keeps_one_of_copies_that_are_80_percent_alike(spark):
+    base = prose(21, 200).split()
+    copy = [w if i not in (40, 90, 140, 180) else "changed" for i, w in enumerate(base)]
+    shingles = [{tuple(t[i:i + 5]) for i in range(len(t) - 4)} for t in (base, copy)]
+    assert 0.80 <= len(shingles[0] & shingles[1]) / len(shingles[0] | shingles[1]) < 0.85
+    docs = spark.createDataFrame([(1, " ".join(base)), (2, " ".join(copy)), (3, prose(22))], "doc_id long, text string")
+    assert {r.doc_id for r in corpus_pipeline.near_duplicate_documents(spark, docs, "").collect()} == {1, 3}
