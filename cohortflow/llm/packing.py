@@ -211,15 +211,15 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
 
 
 def pack_documents(docs: DataFrame, tokenizer_path: str | None = None, capacity: int = CAPACITY,
-                   id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
-    """Where each document's tokens go: one row per piece.
+                   id_column: str = "doc_id", text_column: str = "text", with_ids: bool = False) -> DataFrame:
+    """Where each document's tokens go: one row per piece, ``with_ids`` with the tokens themselves.
 
     ``tokenizer_path`` defaults to ``word_bpe_49k.json`` in the folder that
     ``TOKENIZER_DIR`` names. A null or empty text has one token, its end. Rows
     repeated under one id are packed one by one; other columns are ignored.
     """
     path = tokenizer_path or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
-    pieces = stored(token_pieces(docs, path, capacity, id_column, text_column), "token-pieces")
+    pieces = stored(token_pieces(docs, path, capacity, id_column, text_column, with_ids), "token-pieces")
     return pack(pieces, capacity).withColumnRenamed("id", id_column)
 
 

@@ -49,8 +49,8 @@ def personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def packing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The place of each document's tokens in training sequences."""
-    return pack_documents(docs)
+    """Each document's tokens and their place in training sequences."""
+    return pack_documents(docs, with_ids=True)
 
 
 STAGES = [

@@ -1,6 +1,7 @@
 """Corpus operators against plain Python on small rows made up for the tests."""
 
 import hashlib
+import os
 import random
 import re
 from collections import Counter
@@ -12,7 +13,7 @@ import corpus_pipeline
 from cohortflow.llm import language, licenses, line_dedup, quality_votes
 from cohortflow.llm.fingerprints import add_fingerprints, distance, near_fingerprints
 from cohortflow.llm.near_duplicates import near_duplicates
-from cohortflow.llm.packing import pack_documents, plan_sequences
+from cohortflow.llm.packing import END_ID, pack_documents, plan_sequences
 from cohortflow.llm.personal_data import find_personal_data, redact_personal_data
 from cohortflow.llm.quality_rules import clean_lines
 from cohortflow.llm.sentence_pieces import encode_pieces
@@ -146,8 +147,6 @@ def test_packed_pieces_leave_no_gaps(odd, empty):
 
 
 def test_pieces_equal_the_library(odd, empty):
-    import os
-
     import sentencepiece
     library = sentencepiece.SentencePieceProcessor(model_file=f"{os.environ['TOKENIZER_DIR']}/piece_bpe_32k.model")
     for r in encode_pieces(odd).collect():
@@ -214,3 +213,15 @@ def test_pipeline_keeps_one_of_copies_that_are_80_percent_alike(spark):
     assert 0.80 <= len(shingles[0] & shingles[1]) / len(shingles[0] | shingles[1]) < 0.85
     docs = spark.createDataFrame([(1, " ".join(base)), (2, " ".join(copy)), (3, prose(22))], "doc_id long, text string")
     assert {r.doc_id for r in corpus_pipeline.near_duplicate_documents(spark, docs, "").collect()} == {1, 3}
+
+
+def test_pipeline_returns_the_tokens_of_every_sequence(spark, odd):
+    from tokenizers import Tokenizer
+    library = Tokenizer.from_file(f"{os.environ['TOKENIZER_DIR']}/word_bpe_49k.json")
+    pieces = {}
+    for r in corpus_pipeline.packing(spark, odd, "").collect():
+        assert len(r.ids) == r.length
+        pieces.setdefault(r.doc_id, {})[r.piece] = r.ids
+    for i, text in enumerate(ODD):
+        ids = [x for _, part in sorted(pieces[i].items()) for x in part]
+        assert ids == [*library.encode(text or "", add_special_tokens=False).ids, END_ID]
