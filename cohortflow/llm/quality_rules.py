@@ -30,7 +30,7 @@ BOILERPLATE = (b"all rights reserved", b"cookie policy", b"privacy policy", b"te
 
 _SYMBOLS = np.isin(np.arange(256), np.frombuffer(b"#*$%&|<>", np.uint8))
 _UPPER = (np.arange(256) >= 65) & (np.arange(256) <= 90)
-_LETTER = _UPPER | ((np.arange(256) >= 97) & (np.arange(256) <= 122))
+_LETTER = _UPPER | ((np.arange(256) >= 97) & (np.arange(256) <= 122))   # of ASCII; others by code point
 _CLOSING = np.isin(np.arange(256), np.frombuffer(b".!?:;,\"')]}", np.uint8))
 # First two bytes of general, ideographic and full-width punctuation in UTF-8.
 _WIDE_CLOSING = ((0xE2, 0x80), (0xE3, 0x80), (0xEF, 0xBC))
@@ -98,6 +98,24 @@ def _closed(words: Words, last: np.ndarray) -> np.ndarray:
     return out
 
 
+def _letters(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Which bytes begin a letter of any script, and which a capital."""
+    letter, upper = _LETTER[data], _UPPER[data]
+    at = np.flatnonzero(data >= 0xC0)
+    if len(at):
+        lead = data[at].astype(np.int64)
+        size = 2 + (lead >= 0xE0) + (lead >= 0xF0)
+        point = lead & (0x7F >> size)
+        for i in (1, 2, 3):
+            more = size > i
+            point[more] = point[more] << 6 | data[at[more] + i] & 0x3F
+        found, which = np.unique(point, return_inverse=True)
+        chars = [chr(c) for c in found]
+        letter[at] = np.array([c.isalpha() for c in chars])[which]
+        upper[at] = np.array([c.isupper() for c in chars])[which]
+    return letter, upper
+
+
 def measure(column: pa.Array) -> dict[str, np.ndarray]:
     """Counts of each text, and its lines with whether they pass."""
     words = find_words(column)
@@ -109,8 +127,7 @@ def measure(column: pa.Array) -> dict[str, np.ndarray]:
     rows = np.repeat(np.arange(len(number)), number)
 
     chars = _running(((data & 0xC0) != 0x80) & ~IS_SPACE[data])
-    symbols, upper, letters, bars = (_running(x) for x in (
-        _SYMBOLS[data], _UPPER[data], _LETTER[data], data == ord("|")))
+    symbols, letters, upper, bars = (_running(x) for x in (_SYMBOLS[data], *_letters(data), data == ord("|")))
     of_line = lambda running: running[ends] - running[starts]
     first, stop = np.searchsorted(words.start, starts), np.searchsorted(words.start, ends)
     n = stop - first

@@ -6,6 +6,7 @@ import random
 import re
 from collections import Counter
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -15,7 +16,7 @@ from cohortflow.llm.fingerprints import add_fingerprints, distance, near_fingerp
 from cohortflow.llm.near_duplicates import near_duplicates
 from cohortflow.llm.packing import END_ID, pack_documents, plan_sequences
 from cohortflow.llm.personal_data import find_personal_data, redact_personal_data
-from cohortflow.llm.quality_rules import clean_lines
+from cohortflow.llm.quality_rules import clean_lines, measure
 from cohortflow.llm.sentence_pieces import encode_pieces
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -225,3 +226,11 @@ def test_pipeline_returns_the_tokens_of_every_sequence(spark, odd):
     for i, text in enumerate(ODD):
         ids = [x for _, part in sorted(pieces[i].items()) for x in part]
         assert ids == [*library.encode(text or "", add_special_tokens=False).ids, END_ID]
+
+
+def test_shouting_is_judged_by_the_letters_of_every_script():
+    calm = ["Сегодня компания IBM открыла новый большой офис.", "Η εταιρεία NASA έστειλε ένα νέο σκάφος.",
+            "أعلنت وكالة NASA عن مهمة جديدة اليوم.", "今天 NASA 宣布 了 新的 任务 𐐨."]
+    loud = ["СЕГОДНЯ КОМПАНИЯ IBM ОТКРЫЛА НОВЫЙ ОФИС.", "THE WHOLE LINE IS IN CAPITALS."]
+    failed = measure(pa.array(["\n".join(calm + loud)]))["lines"][2]
+    assert failed.tolist() == [False] * len(calm) + [True] * len(loud)
