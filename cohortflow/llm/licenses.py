@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Sequence
+from pathlib import Path
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,7 +22,31 @@ SPELLINGS = (
     (r"\blicen[cs](e|es|ed|ing)\b", "licens$1"), (r"\bv(?:ersion|er)?\s*(?=[0-9])", "version "),
     (r"\b([0-9]+) 0\b", "$1"), (r"\bcreative commons\b", "cc"), (r"\bgnu general public license\b", "gnu gpl"),
     (r"\b(?:this|the) (?:work|software|project|document|text) is\b", ""), (r"\bthe\b", ""),
-    (r"\b(?:released|distributed|available|published) under\b", "licensed under"),
+    (r"\b(?:released|distributed|available|published) under\b", "licensed under"), (r"\bhttps\b", "http"),
+    (r" +", " "), (r"\b[1-3] (?=redistributions of|neither name of)", ""),
+    (r"\bneither name of (?:[^ ]+ ){1,15}?nor names of\b", "neither name of holder nor names of"),
+    (r"\b(?:copyright (?:holder|owner)s?|regents) (and|or) contributors\b", "holders $1 contributors"),
+)
+
+# Words after "copyright" at the start of a wrapped line of a licence, which is no copyright notice then.
+_IN_TERMS = ("also|and|are|disclaimer|doctrines|holders?|if|including|interest|laws?|licen[cs]e|like|line|more|notices?|on|or|"
+             "owner|ownership|patent|permission|resulting|statement|the software|then|those|treaty")
+
+# Whole licences in the folder ``licence_texts``: first words of the terms, first words of an appendix
+# that may be left out, and other titles than the one in the file.
+WHOLE = (
+    ("Apache-2.0", "TERMS AND CONDITIONS FOR USE", "APPENDIX: How to apply", ()),
+    ("MIT", "Permission is hereby", None, ("The MIT License", "The MIT License (MIT)", "MIT License (MIT)")),
+    ("GPL-2.0", "Everyone is permitted", "How to Apply These Terms", ("GNU General Public License, version 2",)),
+    ("GPL-3.0", "Everyone is permitted", "How to Apply These Terms", ("GNU General Public License, version 3",)),
+    ("BSD-3-Clause", "Redistribution and use", None,
+     tuple(f"{title}{rights}" for title in ("", "BSD 3-Clause License\n", "The BSD 3-Clause License\n",
+                                            "BSD 3-Clause \"New\" or \"Revised\" License\n")
+           for rights in ("", "All rights reserved."))),
+    ("MPL-2.0", "1. Definitions", "Exhibit A - Source", ()),
+    ("CC-BY-SA-4.0", "By exercising the Licensed Rights", "Creative Commons is not a party", (
+        "Creative Commons Attribution-ShareAlike 4.0 International Public License",)),
+    ("CC0-1.0", "Statement of Purpose", None, ("CC0 1.0 Universal", "Creative Commons CC0 1.0 Universal")),
 )
 
 # Licence identifiers with notices and short full texts by which they are known.
@@ -51,8 +76,20 @@ KNOWN = (
 )
 
 
+def whole_licences() -> list[tuple[str, str]]:
+    """Names and texts of whole licences, with and without title and appendix."""
+    out = []
+    for name, terms, appendix, titles in WHOLE:
+        text = (Path(__file__).parent / "licence_texts" / f"{name}.txt").read_text(encoding="utf-8")
+        start, end = text.index(terms), text.rindex(appendix) if appendix else len(text)
+        out += [(name, f"{title}\n{text[start:stop]}") for title in ("", text[:start], *titles)
+                for stop in sorted({end, len(text)})]
+    return out
+
+
 def canonical_text(text: Column) -> Column:
-    text = F.regexp_replace(F.lower(text), r"(?m)^[^\p{L}\p{N}\n]*(?:copyright\b|\(c\)|©)[^\n]*$", " ")
+    notice = rf"copyright\b(?!\W*(?:{_IN_TERMS})\b)|\(c\)(?=[^\n]*[0-9]{{4}})|©"
+    text = F.regexp_replace(F.lower(text), rf"(?m)^[^\p{{L}}\p{{N}}\n]*(?:{notice})[^\n]*$", " ")
     text = F.trim(F.regexp_replace(text, r"[^\p{L}\p{N}]+", " "))
     for pattern, to in SPELLINGS:
         text = F.regexp_replace(text, pattern, to)
@@ -73,14 +110,16 @@ def _needed_words(known: Sequence[tuple[str, str]]) -> list[str]:
     return sorted(out)
 
 
-def find_licenses(docs: DataFrame, known: Sequence[tuple[str, str]] = KNOWN, id_column: str = "doc_id",
+def find_licenses(docs: DataFrame, known: Sequence[tuple[str, str]] | None = None, id_column: str = "doc_id",
                   text_column: str = "text") -> DataFrame:
     """``(doc_id, license, line)`` for every known licence in ``docs``.
 
     ``line`` is the line that is the licence, counted from 0, or null where
-    the whole text is. ``known`` lists licence names and texts. Null and empty
-    texts hold none; repeated rows are each reported.
+    the whole text is. ``known`` lists licence names and texts; by default
+    ``KNOWN`` and all whole licences. Null and empty texts hold none; repeated
+    rows are each reported.
     """
+    known = [*KNOWN, *whole_licences()] if known is None else known
     spark = docs.sparkSession
     table = (spark.createDataFrame(list(known), "license string, text string")
              .select("license", F.sha2(canonical_text(F.col("text")), 256).alias("digest")).distinct())

@@ -4,7 +4,9 @@ import hashlib
 import os
 import random
 import re
+import textwrap
 from collections import Counter
+from pathlib import Path
 
 import pyarrow as pa
 import pytest
@@ -234,3 +236,17 @@ def test_shouting_is_judged_by_the_letters_of_every_script():
     loud = ["СЕГОДНЯ КОМПАНИЯ IBM ОТКРЫЛА НОВЫЙ ОФИС.", "THE WHOLE LINE IS IN CAPITALS."]
     failed = measure(pa.array(["\n".join(calm + loud)]))["lines"][2]
     assert failed.tolist() == [False] * len(calm) + [True] * len(loud)
+
+
+def test_whole_licence_files_in_any_wrapping(spark):
+    rows, want = [], set()
+    for name, terms, appendix, _ in licenses.WHOLE:
+        text = (Path(licenses.__file__).parent / "licence_texts" / f"{name}.txt").read_text(encoding="utf-8")
+        start, end = text.index(terms), text.rindex(appendix) if appendix else len(text)
+        body = text[start:end]
+        wrapped = ["\n\n".join(textwrap.fill(p, width) for p in body.split("\n\n")) for width in (40, 61, 79, 10_000)]
+        for t in (text, text[:end], text[start:], body, *wrapped):
+            want.add((len(rows), name))
+            rows.append((len(rows), f"Copyright 2020 Someone\n\n{t}"))
+    got = licenses.find_licenses(spark.createDataFrame(rows, "doc_id long, text string")).where("line IS NULL")
+    assert {(r.doc_id, r.license) for r in got.collect()} == want
