@@ -219,6 +219,6 @@ def drop_repeated_lines(docs: DataFrame, edits: int = EDITS, min_copies: int = M
 
 
 def documents_without_repeated_lines(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Every document's text without lines that many places share, and how many lines went."""
+    """Every document's text without the repeats of any line, and how many lines went."""
     docs = corpus_table(spark, base_dir, "documents").select("doc_id", "text")
-    return drop_repeated_lines(docs)
+    return drop_repeated_lines(docs, min_copies=2)

@@ -17,6 +17,7 @@ from cohortflow.llm.personal_data import redact_personal_data
 from cohortflow.llm.quality_rules import clean_lines
 from cohortflow.llm.tables import corpus_table, stored
 
+SHARED_PLACES = 6   # that a line must stand in to go; near copies of a document stay whole for the next stage
 NEAR_PERCENT = 80   # similarity from which documents are near copies
 
 
@@ -33,7 +34,7 @@ def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 def line_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Removes repeats of lines that many places share, and documents of which nothing is left."""
-    left = drop_repeated_lines(docs).where((F.col("n_removed") == 0) | F.col("text").rlike(r"[^\x20\x09-\x0D]"))
+    left = drop_repeated_lines(docs, min_copies=SHARED_PLACES).where((F.col("n_removed") == 0) | F.col("text").rlike(r"[^\x20\x09-\x0D]"))
     return _with_text(left, docs.columns)
 
 

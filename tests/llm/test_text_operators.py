@@ -250,3 +250,10 @@ def test_whole_licence_files_in_any_wrapping(spark):
             rows.append((len(rows), f"Copyright 2020 Someone\n\n{t}"))
     got = licenses.find_licenses(spark.createDataFrame(rows, "doc_id long, text string")).where("line IS NULL")
     assert {(r.doc_id, r.license) for r in got.collect()} == want
+
+
+def test_a_line_in_two_places_stays_once(spark, tmp_path):
+    rows = [(i, f"{prose(i + 30)}\n{prose(29)}") for i in range(2)]
+    spark.createDataFrame(rows, "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    got = {r.doc_id: r.text for r in line_dedup.documents_without_repeated_lines(spark, str(tmp_path)).collect()}
+    assert got == {0: rows[0][1], 1: prose(31)}
