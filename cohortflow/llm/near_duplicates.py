@@ -54,13 +54,13 @@ def _signature(shingles: np.ndarray) -> np.ndarray:
     return np.min([((part ^ _SEEDS) * _FACTORS).min(axis=1) for part in parts], axis=0)
 
 
-def _parity(shingles: np.ndarray) -> np.ndarray:
+def set_parity(shingles: np.ndarray) -> np.ndarray:
     """For each part of the hash range, whether it holds an odd number of shingles."""
     part = (shingles >> np.uint64(64 - PARITY_BITS.bit_length() + 1)).astype(np.int64)
     return np.packbits(np.bincount(part, minlength=PARITY_BITS) & 1)
 
 
-def _digest(shingles: np.ndarray) -> tuple[int, int]:
+def set_digest(shingles: np.ndarray) -> tuple[int, int]:
     """128 bits that are equal for equal sets."""
     a = mix(np.bitwise_xor.reduce(mix(shingles))[None])[0] if len(shingles) else 0
     b = mix(shingles ^ np.uint64(0xA5A5A5A5A5A5A5A5)).sum(dtype=np.uint64) if len(shingles) else 0
@@ -73,8 +73,8 @@ def _sketches(batches):
         signatures = np.array([_signature(s) for s in sets])
         few_bits = mix(signatures).astype(np.uint8) & 15
         matched = np.ascontiguousarray(few_bits[:, ::2] | few_bits[:, 1::2] << 4).view(np.int64)
-        parity = np.array([_parity(s) for s in sets]).view(np.int64)
-        digests = [_digest(s) for s in sets]
+        parity = np.array([set_parity(s) for s in sets]).view(np.int64)
+        digests = [set_digest(s) for s in sets]
         yield pa.RecordBatch.from_pydict({
             "id": batch.column("id"),
             "n_shingles": pa.array([len(s) for s in sets], pa.int64()),
@@ -88,11 +88,13 @@ def _sketches(batches):
         })
 
 
-def _shingle_bytes(batches):
-    for batch in slices(batches):
-        sets = shingle_sets(batch.column("text"), SHINGLE_WORDS)
-        yield pa.RecordBatch.from_pydict({"id": batch.column("id"),
-                                          "shingles": pa.array([s.tobytes() for s in sets], pa.binary())})
+def _shingle_bytes(words: int):
+    def collect(batches):
+        for batch in slices(batches):
+            sets = shingle_sets(batch.column("text"), words)
+            yield pa.RecordBatch.from_pydict({"id": batch.column("id"),
+                                              "shingles": pa.array([s.tobytes() for s in sets], pa.binary())})
+    return collect
 
 
 def _linked(percent: int):
@@ -121,11 +123,11 @@ def _may_link(a: str, b: str, percent: int):
     return (apart <= COORDINATES - MATCHES) & (odd * (100 + percent) <= both * (100 - percent))
 
 
-def _confirmed(docs: DataFrame, pairs: DataFrame, percent: int) -> DataFrame:
-    """The pairs ``(u, v)`` whose full shingle sets are similar enough."""
+def confirmed_pairs(docs: DataFrame, pairs: DataFrame, percent: int, words: int = SHINGLE_WORDS) -> DataFrame:
+    """The pairs ``(u, v)`` whose full sets of shingles of ``words`` words are similar enough."""
     wanted = pairs.select(F.explode(F.array("u", "v")).alias("id")).distinct()
     id_type = docs.schema["id"].dataType.simpleString()
-    sets = docs.join(wanted, "id", "left_semi").mapInArrow(_shingle_bytes, f"id {id_type}, shingles binary")
+    sets = docs.join(wanted, "id", "left_semi").mapInArrow(_shingle_bytes(words), f"id {id_type}, shingles binary")
     sets = stored(sets.dropDuplicates(["id"]), "shingle-sets")
     both = (pairs.join(sets.select(F.col("id").alias("u"), F.col("shingles").alias("a_set")), "u")
             .join(sets.select(F.col("id").alias("v"), F.col("shingles").alias("b_set")), "v"))
@@ -181,7 +183,7 @@ def near_duplicates(docs: DataFrame, percent: int = 85, id_column: str = "doc_id
     starred = (lists.alias("m").join(heads, (F.col("h.value") == F.col("m.value"))
                                      & (F.col("h.id") < F.col("m.id")) & enough)
                .select(F.col("h.id").alias("u"), F.col("m.id").alias("v")).distinct())
-    stars = _confirmed(docs, stored(starred, "star-pairs"), percent)
+    stars = confirmed_pairs(docs, stored(starred, "star-pairs"), percent)
     grouped = connected_components(spark, nodes.select(F.col("id").alias("node")), stars)
 
     labelled = lists.join(grouped.withColumnRenamed("node", "id"), "id")
@@ -190,7 +192,7 @@ def near_duplicates(docs: DataFrame, percent: int = 85, id_column: str = "doc_id
                                       & (F.col("h.component") != F.col("m.component")) & enough)
              .select(F.col("h.id").alias("u"), F.col("m.id").alias("v")).distinct())
     apart = stored(apart.join(starred, ["u", "v"], "left_anti"), "other-pairs")
-    links = stars.unionByName(_confirmed(docs, apart, percent))
+    links = stars.unionByName(confirmed_pairs(docs, apart, percent))
     groups = connected_components(spark, nodes.select(F.col("id").alias("node")), links)
 
     members = (classes.join(groups, "node").select(*digest, F.col("component").alias("component_id")))

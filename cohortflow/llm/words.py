@@ -109,10 +109,11 @@ def span_hashes(data: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndar
     return mix((sums[end] - sums[start]) * inverse[start])
 
 
-def find_words(column: pa.Array) -> Words:
+def find_words(column: pa.Array, gaps: np.ndarray = IS_SPACE) -> Words:
+    """The words between the bytes that ``gaps`` marks."""
     data, offsets = text_buffer(column)
     inside = np.zeros(len(data) + 1, dtype=bool)
-    inside[:-1] = ~IS_SPACE[data]
+    inside[:-1] = ~gaps[data]
     begins, ends = inside.copy(), inside.copy()
     begins[1:] &= ~inside[:-1]
     ends[:-1] &= ~inside[1:]
