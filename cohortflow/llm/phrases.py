@@ -7,15 +7,17 @@ Frequent phrases are found as Toivonen's sampling method finds frequent sets:
   border: phrases that were not proposed although all shorter phrases in them
   were. Every single word belongs to one or the other. These counts are exact.
 * If a phrase outside the proposal turns out frequent, longer phrases around it
-  have not been counted. Then it joins the proposal, and another pass counts what
-  that brings in. When no such phrase is left, all frequent ones are known.
+  have not been counted. An expansion pass counts those whose parts are all
+  frequent or uncounted themselves. It looks at all lengths at once, so nothing is
+  left open after it.
 
 A longer phrase is never more frequent than a part of it, so nothing is missed,
-whatever the sample holds; a bad sample only costs passes.
+whatever the sample holds; a bad sample only makes the expansion larger.
 
-The proposal reaches the tasks as a table of bits of fixed size, set by the
-phrases' hashes. Two phrases may share a bit; then a phrase is counted that need
-not be, and its exact count decides. Counts are kept under the phrase's text.
+The first full pass counts hashes, which are much smaller than phrases. Proposed
+and frequent phrases reach the tasks as tables of bits of fixed size, set by the
+hashes. Phrases that share a hash or a bit can only let in a phrase too many.
+Therefore the expansion pass also counts the frequent phrases again, by their texts.
 """
 
 from __future__ import annotations
@@ -76,17 +78,18 @@ def has_bit(table: np.ndarray, hashes: np.ndarray) -> np.ndarray:
     return (table[place >> np.uint64(6)] >> (place & np.uint64(63))) & np.uint64(1) == 1
 
 
-def _texts(words: Words, first: np.ndarray, size: np.ndarray) -> pa.Array:
+def _texts(words: Words, first: np.ndarray, size: int) -> pa.Array:
     """The lower-cased phrases of ``size`` words from word ``first`` on, with single spaces."""
-    length = words.end - words.start
-    begin = np.concatenate([[0], np.cumsum(length + 1)])          # of each word among the spaced words
-    spaced = np.full(begin[-1], 32, np.uint8)
+    member = (first[:, None] + np.arange(size)).reshape(-1)
+    start, length = words.start[member], (words.end - words.start)[member]
+    taken = length + 1
+    taken[size - 1::size] -= 1
+    ends = np.concatenate([[0], np.cumsum(taken)])
+    data = np.full(ends[-1], 32, np.uint8)
     within = np.arange(length.sum()) - np.repeat(np.cumsum(length) - length, length)
-    spaced[np.repeat(begin[:-1], length) + within] = LOWER[words.data[np.repeat(words.start, length) + within]]
-    length = begin[first + size] - 1 - begin[first]
-    ends = np.concatenate([[0], np.cumsum(length)])
-    data = spaced[np.repeat(begin[first] - ends[:-1], length) + np.arange(ends[-1])]
-    return pa.LargeStringArray.from_buffers(len(first), pa.py_buffer(ends.astype(np.int64)), pa.py_buffer(data)).cast(pa.string())
+    data[np.repeat(ends[:-1], length) + within] = LOWER[words.data[np.repeat(start, length) + within]]
+    return pa.LargeStringArray.from_buffers(len(first), pa.py_buffer(ends[::size].astype(np.int64)),
+                                            pa.py_buffer(data)).cast(pa.string())
 
 
 def _sampled(batches):
@@ -98,41 +101,49 @@ def _sampled(batches):
         yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), pa.array(count)], ["hash", "n"])
 
 
-def _counted(tables: list[np.ndarray]):
-    """Phrases whose parts are all in the last table, unless they were in the one before too.
+def _both(found: np.ndarray) -> np.ndarray:
+    """For phrases longer by a word: whether the parts without the last and the first word are marked."""
+    return found & np.append(found[1:], False)
 
-    The first pass also counts all words, as phrases of size 0.
+
+def _proposed_and_border(proposed: np.ndarray):
+    """Hashes of the phrases whose parts are all proposed, with their number in a slice of documents."""
+    def count(batches):
+        for batch in slices(batches):
+            words, follow = piece_words(batch.column("text"))
+            hashes = phrase_hashes(words, _row_hashes(batch.column("lang")))
+            for k, found in enumerate(hashes):
+                counted = _both(has_bit(proposed, hashes[k - 1])) if k else True
+                distinct, n = np.unique(found[(follow > k) & counted], return_counts=True)
+                yield pa.RecordBatch.from_arrays([pa.array(distinct.view(np.int64)), pa.array(n)], ["hash", "n"])
+    return count
+
+
+def _frequent_and_expansion(proposed: np.ndarray, frequent: np.ndarray):
+    """Phrases found frequent, and those not counted yet of which no part is known to be rare.
+
+    Each comes with its number in a slice of documents. Size 0 counts all words.
     """
     def count(batches):
         for batch in slices(batches):
             words, follow = piece_words(batch.column("text"))
             hashes = phrase_hashes(words, _row_hashes(batch.column("lang")))
-            first, size, flat = [], [], []
-            known = [np.array([has_bit(t, h) for h in hashes]) for t in tables]
-            for k in range(MOST_WORDS):
-                at = np.flatnonzero(follow > k)
+            for k, found in enumerate(hashes):
                 if k:
-                    wanted = known[-1][k - 1][at] & known[-1][k - 1][at + 1]
-                    if len(known) > 1:
-                        wanted &= ~(known[0][k - 1][at] & known[0][k - 1][at + 1])
-                    at = at[wanted]
-                elif len(known) > 1:
-                    continue
-                first.append(at)
-                size.append(np.full(len(at), k + 1))
-                flat.append(hashes[k][at])
-            first, size, flat = map(np.concatenate, (first, size, flat))
-            distinct, place, n = np.unique(flat, return_index=True, return_counts=True)
-            row = np.searchsorted(words.bounds, first[place], side="right") - 1
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("lang").take(pa.array(row)), _texts(words, first[place], size[place]),
-                 pa.array(size[place], pa.int32()), pa.array(distinct.view(np.int64)), pa.array(n)],
-                ["lang", "phrase", "size", "hash", "n"])
-            if len(known) == 1:
-                none = np.zeros(batch.num_rows, np.int64)
+                    counted = _both(has_bit(proposed, hashes[k - 1]))
+                    open_still = np.where(counted, has_bit(frequent, found), _both(open_still))
+                else:
+                    open_still = has_bit(frequent, found)
+                at = np.flatnonzero((follow > k) & open_still)
+                _, place, n = np.unique(found[at], return_index=True, return_counts=True)
+                first = at[place]
+                row = np.searchsorted(words.bounds, first, side="right") - 1
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column("lang"), pa.array([""] * batch.num_rows), pa.array(none, pa.int32()), pa.array(none),
-                     pa.array(words.counts)], ["lang", "phrase", "size", "hash", "n"])
+                    [batch.column("lang").take(pa.array(row)), _texts(words, first, k + 1),
+                     pa.array(np.full(len(n), k + 1, np.int32)), pa.array(n)], ["lang", "phrase", "size", "n"])
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("lang"), pa.array([""] * batch.num_rows), pa.array(np.zeros(batch.num_rows, np.int32)),
+                 pa.array(words.counts)], ["lang", "phrase", "size", "n"])
     return count
 
 
@@ -162,17 +173,13 @@ def frequent_phrases(docs: DataFrame, least: int = LEAST_COUNT, sample_share: in
     # Below the expected count, so that few phrases near the limit are left to further passes.
     likely = (chosen.select("text", "lang").mapInArrow(_sampled, "hash long, n long").groupBy("hash")
               .agg(F.sum("n").alias("n")).where(F.col("n") * 2 * sample_share >= least))
-    tables, found = [_bits(likely)], None
-    while True:
-        counted = (texts.select("text", "lang")
-                   .mapInArrow(_counted(tables), "lang string, phrase string, size int, hash long, n long")
-                   .groupBy("lang", "phrase", "size", "hash").agg(F.sum("n").alias("n")).where(F.col("n") >= least))
-        counted = stored(counted, "phrase-counts")
-        found = counted if found is None else found.unionByName(counted)
-        grown = tables[-1] | _bits(counted.where(F.col("size").between(1, MOST_WORDS - 1)))
-        if (grown == tables[-1]).all():
-            return found.select("lang", "phrase", "size", "n")
-        tables = [tables[-1], grown]
+    proposed = _bits(likely)
+    counted = (texts.select("text", "lang").mapInArrow(_proposed_and_border(proposed), "hash long, n long")
+               .groupBy("hash").agg(F.sum("n").alias("n")).where(F.col("n") >= least))
+    found = (texts.select("text", "lang")
+             .mapInArrow(_frequent_and_expansion(proposed, _bits(counted)), "lang string, phrase string, size int, n long")
+             .groupBy("lang", "phrase", "size").agg(F.sum("n").alias("n")).where(F.col("n") >= least))
+    return stored(found, "frequent-phrases")
 
 
 def _words_of(phrase: str, first: int | Column, size: int | Column) -> Column:
