@@ -20,7 +20,7 @@ from pyspark.sql import types as T
 _SURROGATE = re.compile("[\ud800-\udfff]")
 
 
-class _Number(str):
+class JsonNumber(str):
     """A JSON number kept as the text it was written as."""
 
 
@@ -33,7 +33,7 @@ def load_object(text: str | None) -> dict | None:
     if text is None:
         return None
     try:
-        value = json.loads(text, parse_float=_Number, parse_int=_Number, parse_constant=_reject)
+        value = json.loads(text, parse_float=JsonNumber, parse_int=JsonNumber, parse_constant=_reject)
     except (ValueError, RecursionError):
         return None
     return value if isinstance(value, dict) else None
@@ -43,18 +43,19 @@ def _clean(s: str) -> str:
     return _SURROGATE.sub("�", s)
 
 
-def _dump(v) -> str:
+def json_text(v) -> str:
+    """A loaded value as JSON text, numbers as they were written."""
     if v is None:
         return "null"
     if isinstance(v, bool):
         return "true" if v else "false"
-    if isinstance(v, _Number):
+    if isinstance(v, JsonNumber):
         return str(v)
     if isinstance(v, str):
         return json.dumps(v, ensure_ascii=False)
     if isinstance(v, list):
-        return "[" + ",".join(_dump(x) for x in v) + "]"
-    return "{" + ",".join(json.dumps(k, ensure_ascii=False) + ":" + _dump(x) for k, x in v.items()) + "}"
+        return "[" + ",".join(json_text(x) for x in v) + "]"
+    return "{" + ",".join(json.dumps(k, ensure_ascii=False) + ":" + json_text(x) for k, x in v.items()) + "}"
 
 
 def value_text(v) -> str | None:
@@ -65,7 +66,7 @@ def value_text(v) -> str | None:
         return "true" if v else "false"
     if isinstance(v, str):
         return _clean(str(v))
-    return _clean(_dump(v))
+    return _clean(json_text(v))
 
 
 def object_fields(body: Column, keys: list[str]) -> Column:
@@ -108,7 +109,7 @@ def _object_keys(texts: pd.Series) -> pd.DataFrame:
             continue
         out_keys.append(sorted({_clean(k) for k in obj}))
         cmd = obj.get("command")
-        out_cmd.append(_clean(cmd) if isinstance(cmd, str) and not isinstance(cmd, _Number) else None)
+        out_cmd.append(_clean(cmd) if isinstance(cmd, str) and not isinstance(cmd, JsonNumber) else None)
     return pd.DataFrame({"is_object": out_obj, "keys": out_keys, "command": out_cmd})
 
 

@@ -24,7 +24,7 @@ from pyspark.sql import types as T
 
 from cohortflow.functions.columns import ACTION_FIELDS
 from cohortflow.operators.history import history_for_users
-from cohortflow.operators.rules import Rule, SegmentSet, check_rule, parse_rule, sql_name, sql_string
+from cohortflow.operators.rules import Rule, RuleError, SegmentSet, check_rule, parse_rule, sql_name, sql_string
 
 ENTERED, EXITED, STILL_IN, NOT_IN = "entered", "exited", "still_in", "not_in"
 
@@ -200,6 +200,33 @@ def _unpack(mask: str, k: int) -> str:
     return f"(shiftright({mask}{j}, {b}) & 1)"
 
 
+def flag_words(segs: SegmentSet) -> tuple[list[str], int]:
+    """SQL for the flags of an action, packed into numbers, and how many flags each number holds."""
+    sql = segs.predicate_sql()
+    if sql is None:
+        raise RuleError("rules with predicates in code have no SQL form")
+    words = [[f"CASE WHEN {sql[k]} THEN {1 << _bit(k)[1]} ELSE 0 END" for k in range(segs.n_flags) if _bit(k)[0] == j]
+             for j in range(_words(segs.n_flags))]
+    return [f"CAST({' | '.join(w) if w else '0'} AS BIGINT)" for w in words], _BITS
+
+
+def latest_flags(writes: DataFrame, segs: SegmentSet) -> DataFrame:
+    """``(user_id, tstamp, batch_id, seq, f0..)``: the version and packed flags of each key's last write."""
+    words, _ = flag_words(segs)
+    packed = writes.select("user_id", "tstamp", "batch_id", "seq", *[F.expr(w).alias(f"f{j}") for j, w in enumerate(words)])
+    payload = F.struct("batch_id", "seq", *[f"f{j}" for j in range(len(words))])
+    return packed.groupBy("user_id", "tstamp").agg(F.max(payload).alias("w")).select("user_id", "tstamp", "w.*")
+
+
+def states_of_flags(flags: DataFrame, segs: SegmentSet, keep: list[str], was: str, new: str) -> DataFrame:
+    """Each segment's ``was_in``, ``is_in`` and ``transition`` from packed flags of stored and of new actions."""
+    ks = range(segs.n_flags)
+    out = _explode_flags(flags, segs, keep, {
+        "was_in": [f"({_unpack(was, k)} = 1)" for k in ks],
+        "is_in": [f"(({_unpack(was, k)} | {_unpack(new, k)}) = 1)" for k in ks]})
+    return out.withColumn("transition", transition(F.col("was_in"), F.col("is_in")))
+
+
 _KEY_ORDER = "PARTITION BY user_id, tstamp ORDER BY _t ASC NULLS FIRST"
 _USER_RUN = ("PARTITION BY user_id ORDER BY _t ASC NULLS FIRST, _kind "
              "ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW")
@@ -345,20 +372,61 @@ def segment_names(spark: SparkSession, segs: SegmentSet) -> DataFrame:
     return spark.createDataFrame([(n,) for n in segs.names], "segment_name string")
 
 
-def current_membership(writes: DataFrame, segs: SegmentSet) -> DataFrame:
-    """``(user_id, segment_name, is_in)`` over the last write of each key.
+def _user_bits(writes: DataFrame, segs: SegmentSet) -> DataFrame:
+    """Per user, the packed flags ``_f0..`` over the last write of each key.
 
-    ``writes`` are raw history writes (copies and overwritten writes
-    included). Each key keeps the flag bits of its latest write in a hash
-    aggregate, then each user ORs its keys' bits; no string values pass
-    through an aggregation buffer and copies collapse before the shuffle.
+    Each key keeps the flag bits of its latest write in a hash aggregate, then
+    each user ORs its keys' bits; no string values pass through an aggregation
+    buffer and copies collapse before the shuffle.
     """
     W = _words(segs.n_flags)
     keyed = (_with_preds(writes, segs, F.lit(None).cast("int"))
              .groupBy("user_id", "tstamp")
              .agg(*[F.expr(f"max_by(_m{j}, _ver)").alias(f"_b{j}") for j in range(W)]))
-    users = keyed.groupBy("user_id").agg(*[F.expr(f"bit_or(_b{j})").alias(f"_f{j}") for j in range(W)])
-    return _explode_flags(users, segs, ["user_id"], {"is_in": [f"({_unpack('_f', k)} = 1)" for k in range(segs.n_flags)]})
+    return keyed.groupBy("user_id").agg(*[F.expr(f"bit_or(_b{j})").alias(f"_f{j}") for j in range(W)])
+
+
+def _met(prefix: str, segs: SegmentSet) -> list[str]:
+    return [f"({_unpack(prefix, k)} = 1)" for k in range(segs.n_flags)]
+
+
+def current_membership(writes: DataFrame, segs: SegmentSet) -> DataFrame:
+    """``(user_id, segment_name, is_in)`` over the last write of each key.
+
+    ``writes`` are raw history writes (copies and overwritten writes included).
+    """
+    return _explode_flags(_user_bits(writes, segs), segs, ["user_id"], {"is_in": _met("_f", segs)})
+
+
+def membership_of_groups(writes: DataFrame, segs: SegmentSet, groups: DataFrame, alone: Column) -> DataFrame:
+    """``(person, segment_name, devices, is_in)``: membership over the joint actions of grouped users.
+
+    ``groups`` holds ``(user_id, person)``; a user without a row there is the
+    person ``alone``. ``devices`` counts the person's users with actions.
+    """
+    users = _user_bits(writes, segs).join(groups, "user_id", "left").withColumn("person", F.coalesce("person", alone))
+    joint = users.groupBy("person").agg(
+        F.count("*").alias("devices"), *[F.expr(f"bit_or(_f{j})").alias(f"_f{j}") for j in range(_words(segs.n_flags))])
+    return (_explode_flags(joint.withColumnRenamed("person", "user_id"), segs, ["user_id", "devices"],
+                           {"is_in": _met("_f", segs)}).withColumnRenamed("user_id", "person"))
+
+
+def membership_then_and_now(writes: DataFrame, segs: SegmentSet) -> DataFrame:
+    """``(user_id, segment_name, was_in, is_in)`` at two points in time, from one pass over the writes.
+
+    ``then`` marks the writes that were there at the earlier time. A user without
+    any was in no segment then, whatever an empty history satisfies.
+    """
+    W = _words(segs.n_flags)
+    packed = _with_preds(writes, segs, F.col("then"))
+    keyed = packed.groupBy("user_id", "tstamp").agg(
+        F.expr("bool_or(_t)").alias("_t"),
+        *[F.expr(f"coalesce(max_by(_m{j}, _ver) FILTER (WHERE _t), 0)").alias(f"_b{j}") for j in range(W)],
+        *[F.expr(f"max_by(_m{j}, _ver)").alias(f"_c{j}") for j in range(W)])
+    users = keyed.groupBy("user_id").agg(
+        F.expr("bool_or(_t)").alias("_known"), *[F.expr(f"bit_or(_{c}{j})").alias(f"_{c}{j}") for c in "bc" for j in range(W)])
+    out = _explode_flags(users, segs, ["user_id", "_known"], {"was_in": _met("_b", segs), "is_in": _met("_c", segs)})
+    return out.select("user_id", "segment_name", (F.col("was_in") & F.col("_known")).alias("was_in"), "is_in")
 
 
 def rules_per_user(actions: DataFrame, named: dict[str, "Rule"]) -> DataFrame:

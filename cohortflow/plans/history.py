@@ -9,7 +9,7 @@ from cohortflow.functions.columns import HISTORY_COLUMNS
 from cohortflow.operators import history as op
 from cohortflow.operators.ingest import enriched_parse, line_rejects, versioned_line_actions
 from cohortflow.plans.common import DEFAULT_DAY, HISTORY_READ_LIMIT, history, lines
-from cohortflow.session import scratch_dir
+from cohortflow.session import new_folder_name, scratch_dir
 from cohortflow.sources.sinks import (
     batch_date_of, current_version, overwrite_partitions, swap_table,
 )
@@ -149,9 +149,17 @@ def lines_to_history(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def upsert_day(lines_df: DataFrame, table: str, day) -> None:
-    """Write the actions of lines that arrived on ``day`` as that day's load."""
-    day_lines = op._arrival_cut(lines_df, on_day=day)
-    write_history(versioned_line_actions(day_lines), table, f"arrivals-{day}")
+    """Write the actions of lines that arrived on ``day`` which the table does not hold yet.
+
+    Only the day's part of the table is read, and nothing in it is rewritten. So
+    the day may come again, in full, in part or after a failed attempt.
+    """
+    spark, write = lines_df.sparkSession, ["user_id", "tstamp", "batch_id", "seq"]
+    acts = versioned_line_actions(op._arrival_cut(lines_df, on_day=day)).dropDuplicates(write)
+    held = spark.read.parquet(_current_folder(spark, table)).where(F.col("batch_date") == F.to_date(F.lit(str(day))))
+    new = history_rows(acts.join(held.select(*write), write, "left_anti"), new_folder_name("arrivals"))
+    (new.hint("rebalance", *HISTORY_PARTITIONS).sortWithinPartitions("user_id").write.mode("append")
+     .partitionBy(*HISTORY_PARTITIONS).parquet(_current_folder(spark, table)))
 
 
 def history_upsert(spark: SparkSession, base_dir: str, day: str = DEFAULT_DAY) -> DataFrame:

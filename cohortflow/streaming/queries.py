@@ -13,30 +13,23 @@ from cohortflow.plans.common import history, segments
 from cohortflow.session import scratch_dir
 from cohortflow.sources.tables import read_stream, table_path
 from cohortflow.streaming.segment_job import (
-    JobPaths, finish_segment_job, read_transitions, sink, start_command_job, start_segment_job,
+    JobPaths, read_transitions, sink, start_command_job, start_segment_job,
 )
 
 
-def run_segment_stream(spark: SparkSession, base_dir: str, feed: str = "lines",
-                       paths: JobPaths | None = None, trigger: dict | None = None,
+def run_segment_stream(spark: SparkSession, base_dir: str, feed: str = "lines", trigger: str = "0 seconds",
                        interval_mode: bool = False, with_history: bool = True, publish=None) -> JobPaths:
-    """Run the segment job over the feed's table until no input is left."""
+    """Run the segment job over the feed's table until all its records are evaluated."""
     table = "tracker_lines" if feed == "lines" else "event_json"
-    paths = paths or JobPaths(scratch_dir(spark, f"segment-job-{feed}"))
-    stream = read_stream(spark, table_path(base_dir, table), table)
-    segs = segments(spark, base_dir)
-    q = start_segment_job(spark, stream, segs, paths,
-                          history=history(spark, base_dir) if with_history else None, feed=feed,
-                          trigger=trigger or {"availableNow": True}, interval_mode=interval_mode, publish=publish)
-    if trigger and "processingTime" in trigger:
-        q.processAllAvailable()
-        q.stop()
-    else:
-        q.awaitTermination()
-    if q.exception():
-        raise RuntimeError(str(q.exception()))
-    if not interval_mode:
-        finish_segment_job(spark, segs, paths, feed, publish=publish)
+    paths = JobPaths(scratch_dir(spark, f"segment-job-{feed}"))
+    job = start_segment_job(spark, read_stream(spark, table_path(base_dir, table), table), segments(spark, base_dir),
+                            paths, history=history(spark, base_dir) if with_history else None, feed=feed,
+                            trigger={"processingTime": trigger}, interval_mode=interval_mode, wait_seconds=1,
+                            publish=publish)
+    try:
+        job.await_evaluated()
+    finally:
+        job.stop()
     return paths
 
 
@@ -68,8 +61,7 @@ def live_interval_transitions(spark: SparkSession, base_dir: str) -> DataFrame:
     Each micro-batch is one evaluation batch, so a change and its reversal
     within one trigger interval cancel; ``batch_id`` is the micro-batch id.
     """
-    paths = run_segment_stream(spark, base_dir, "lines", trigger={"processingTime": "5 seconds"},
-                               interval_mode=True)
+    paths = run_segment_stream(spark, base_dir, "lines", trigger="5 seconds", interval_mode=True)
     return read_transitions(spark, paths)
 
 
