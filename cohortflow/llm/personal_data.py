@@ -27,13 +27,21 @@ class Kind:
 
 
 _MAIL = "A-Za-z0-9._%+-"
+# Lengths of international bank account numbers, by country.
+ACCOUNT_LENGTHS = {
+    15: "NO", 16: "BE", 18: "DK FI FK FO GL NL SD", 19: "MK SI", 20: "AT BA EE KZ LT LU MN XK", 21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA", 23: "AE GI IL IQ OM SO TL", 24: "AD CZ ES MD PK RO SA SE SK TN VG",
+    25: "LY PT ST", 26: "IS TR", 27: "BI DJ FR GR IT MC MR SM", 28: "AL AZ BY CY DO GT HN HU LB NI PL SV",
+    29: "BR EG PS QA UA", 30: "JO KW MU YE", 31: "MT SC", 32: "LC", 33: "RU",
+}
+_ACCOUNTS = "|".join(rf"(?:{c.replace(' ', '|')})[0-9]{{2}}(?:\x20?[A-Z0-9]){{{n - 4}}}" for n, c in ACCOUNT_LENGTHS.items())
 KINDS = (
     Kind("email", rf"(?:\G|(?<![{_MAIL}]))[{_MAIL}]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++", "@", 0.8,
          "mail|contact|kontakt|correo|courriel"),
     Kind("ip", r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}", ".", 0.6, "address|host|server|client|login"),
     Kind("card", r"[0-9](?:[\x20-]?[0-9]){15,}+", "", 0.7, "card|visa|credit|karte|carte|tarjeta"),
     Kind("phone", r"\+[0-9][\x20().0-9-]+[0-9]", "+", 0.6, "phone|call|tel|mobil|fax"),
-    Kind("iban", r"\b[A-Z]{2}[0-9]{2}(?:\x20?[A-Z0-9]{4}){2,7}(?:\x20?[A-Z0-9]{1,3})?\b", "", 0.8,
+    Kind("iban", rf"\b(?:{_ACCOUNTS})\b", "", 0.8,
          "iban|account|bank|konto|compte|cuenta"),
     Kind("ssn", r"(?<![0-9-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9-])", "-", 0.3, "ssn|social security"),
 )
@@ -41,6 +49,7 @@ MIN_SCORE = 0.5
 CONTEXT_SCORE = 0.2
 CONTEXT_CHARS = 40   # looked at on either side of a span
 
+_BLOCK = 256         # matches collected at once
 _BYTE = r"0*(?:25[0-5]|2[0-4][0-9]|[01]?[0-9]?[0-9])"
 _SPANS = "array<struct<kind:string,start:int,end:int,score:double>>"
 
@@ -68,17 +77,34 @@ def _confirmed(kind: str, value: Column) -> Column:
     }.get(kind, F.lit(True))
 
 
+def _running(n: Column, state: Column, step, item: str):
+    """Goes through ``range(n)`` in order and collects what ``step(at, i)`` gives: the next ``at`` and an item.
+
+    Appending copies an array, so items are collected in blocks and the blocks joined at the end.
+    """
+    def one(s: Column, i: Column) -> Column:
+        at, found = step(s["at"], i)
+        return F.struct(at.alias("at"), F.array_append(s["out"], found).alias("out"))
+
+    def block(s: Column, b: Column) -> Column:
+        inner = F.aggregate(F.sequence(b * _BLOCK, F.least(b * _BLOCK + _BLOCK, n) - 1),
+                            F.struct(s["at"].alias("at"), F.array().cast(f"array<{item}>").alias("out")), one)
+        return F.transform(F.array(inner), lambda x: F.struct(
+            x["at"].alias("at"), F.array_append(s["out"], x["out"]).alias("out")))[0]
+
+    start = F.struct(state.alias("at"), F.array().cast(f"array<array<{item}>>").alias("out"))
+    return F.aggregate(F.sequence(F.lit(0), F.floor((n - 1) / _BLOCK).cast("int")), start, block,
+                       lambda s: F.struct(s["at"].alias("at"), F.flatten(s["out"]).alias("out")))
+
+
 def _spans(text: Column, kind: Kind, found: Column, gaps: Column) -> Column:
     """Places and scores of the confirmed matches; ``gaps`` are the lengths between matches."""
-    def place(state: Column, i: Column) -> Column:
-        start = state["at"] + F.get(gaps, i)
+    def place(at: Column, i: Column) -> tuple[Column, Column]:
+        start = at + F.get(gaps, i)
         end = start + F.length(F.get(found, i))
-        return F.struct(end.alias("at"), F.array_append(state["out"], F.struct(
-            start.alias("start"), end.alias("end"), F.get(found, i).alias("value"))).alias("out"))
+        return end, F.struct(start.alias("start"), end.alias("end"), F.get(found, i).alias("value"))
 
-    nothing = F.struct(F.lit(0).alias("at"), F.array().cast(
-        "array<struct<start:int,end:int,value:string>>").alias("out"))
-    placed = F.aggregate(F.sequence(F.lit(0), F.size(found) - 1), nothing, place, lambda s: s["out"])
+    placed = _running(F.size(found), F.lit(0), place, "struct<start:int,end:int,value:string>")["out"]
 
     def scored(x: Column) -> Column:
         near = F.substring(text, F.greatest(x["start"] - CONTEXT_CHARS, F.lit(0)) + 1,
@@ -92,15 +118,15 @@ def _spans(text: Column, kind: Kind, found: Column, gaps: Column) -> Column:
                   ).otherwise(F.array()).cast(_SPANS)
 
 
-def find_personal_data(docs: DataFrame, text_column: str = "text") -> DataFrame:
-    """Adds ``personal_data``: an array of ``(kind, start, end, score)``.
+def find_personal_data(docs: DataFrame, text_column: str = "text", into: str = "personal_data") -> DataFrame:
+    """Adds the column ``into``: an array of ``(kind, start, end, score)``.
 
     Sorted by kind in the order of ``KINDS``, then start; places count code
     points from 0, ends are exclusive. Matches of one kind don't overlap,
     those of different kinds may. A null or empty text has none. A column of
-    ``docs`` named ``personal_data`` is replaced.
+    ``docs`` with that name is replaced.
     """
-    own = [F.col(f"`{c}`") for c in docs.columns if c != "personal_data"]
+    own = [F.col(f"`{c}`") for c in docs.columns if c != into]
     text = F.coalesce(F.col(f"`{text_column}`"), F.lit(""))
     rows = docs.select(F.struct(*own).alias("row"), text.alias("text"))
     empty = F.array().cast("array<string>")
@@ -112,7 +138,7 @@ def find_personal_data(docs: DataFrame, text_column: str = "text") -> DataFrame:
         F.when(F.size(k.name) > 0, F.transform(F.split("text", k.pattern, -1), F.length))
         .otherwise(F.array().cast("array<int>")).alias(f"{k.name}_gaps") for k in KINDS])
     spans = F.concat(*[_spans(F.col("text"), k, F.col(k.name), F.col(f"{k.name}_gaps")) for k in KINDS])
-    return rows.select("row", spans.alias("personal_data")).select("row.*", "personal_data")
+    return rows.select("row", spans.alias(into)).select("row.*", into)
 
 
 def redact_personal_data(docs: DataFrame, text_column: str = "text") -> DataFrame:
@@ -120,23 +146,24 @@ def redact_personal_data(docs: DataFrame, text_column: str = "text") -> DataFram
 
     Of overlapping spans, the first by place is named and all are removed.
     """
-    own = [c for c in docs.columns if c != "personal_data"]
-    text = F.col(f"`{text_column}`")
-
-    def cut(state: Column, x: Column) -> Column:
-        new = x["start"] >= state["at"]
-        return F.struct(F.greatest(state["at"], x["end"]).alias("at"), F.when(new, F.array_append(
-            state["out"], F.concat(F.substring(text, state["at"] + 1, x["start"] - state["at"]),
-                                   F.lit("["), F.upper(x["kind"]), F.lit("]")))).otherwise(state["out"]).alias("out"))
-
-    by_place = F.array_sort("personal_data", lambda a, b: F.when(a["start"] != b["start"], a["start"] - b["start"])
+    text, spans = F.col(f"`{text_column}`"), "personal_data"
+    while spans in docs.columns:
+        spans = f"_{spans}"
+    by_place = F.array_sort(spans, lambda a, b: F.when(a["start"] != b["start"], a["start"] - b["start"])
                             .otherwise(b["end"] - a["end"]))
-    start = F.struct(F.lit(0).alias("at"), F.array().cast("array<string>").alias("out"))
-    redacted = F.aggregate(by_place, start, cut, lambda s: F.concat(
-        F.array_join(s["out"], ""), F.substring(text, s["at"] + 1, F.length(text))))
-    return find_personal_data(docs, text_column).select(*[
-        F.when(F.size("personal_data") > 0, redacted).otherwise(text).alias(c) if c == text_column
-        else F.col(f"`{c}`") for c in own])
+
+    def cut(at: Column, i: Column) -> tuple[Column, Column]:
+        x = F.get("by_place", i)
+        return F.greatest(at, x["end"]), F.when(x["start"] >= at, F.concat(
+            F.substring(text, at + 1, x["start"] - at), F.lit("["), F.upper(x["kind"]), F.lit("]"))).otherwise("")
+
+    found = find_personal_data(docs, text_column, spans)
+    found = found.select(F.struct(*[f"`{c}`" for c in docs.columns]).alias("row"), by_place.alias("by_place"))
+    text = F.col("row")[text_column]
+    parts = F.when(F.size("by_place") > 0, _running(F.size("by_place"), F.lit(0), cut, "string"))
+    redacted = F.concat(F.array_join("parts.out", ""), F.substring(text, F.col("parts.at") + 1, F.length(text)))
+    return found.withColumn("parts", parts).select(*[
+        (F.coalesce(redacted, text) if c == text_column else F.col("row")[c]).alias(c) for c in docs.columns])
 
 
 def _listed(spans: Column) -> Column:

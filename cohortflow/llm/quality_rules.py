@@ -25,6 +25,7 @@ SYMBOL_PERCENT = 30         # symbols per word of a strewn line
 SHOUT_WORDS = 5             # a shorter line in capitals may be a heading
 STUTTER_PERCENT = 50        # words of a stuttered line that repeat the word before
 STUMP_WORDS = 3             # a longer line may lack closing punctuation
+BOILERPLATE_WORDS = 12      # a longer line with such a phrase may be prose
 BOILERPLATE = (b"all rights reserved", b"cookie policy", b"privacy policy", b"terms of service",
                b"terms of use", b"enable javascript", b"lorem ipsum", b"click here to", b"skip to content")
 
@@ -75,17 +76,21 @@ def _repeat_words(words: Words, hashes: np.ndarray) -> np.ndarray:
     return np.diff(covered[words.bounds])
 
 
-def _boilerplate(data: np.ndarray, starts: np.ndarray) -> np.ndarray:
-    """Which lines hold a boilerplate phrase."""
+def _boilerplate(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, n_words: np.ndarray) -> np.ndarray:
+    """Which lines are little more than a boilerplate phrase; prose may speak of such things."""
     text, found = LOWER[data].tobytes(), []
     for phrase in BOILERPLATE:
         at = text.find(phrase)
         while at >= 0:
-            found.append(at)
+            found.append((at, at + len(phrase)))
             at = text.find(phrase, at + len(phrase))
     out = np.zeros(len(starts), dtype=bool)
-    out[np.searchsorted(starts, found, side="right") - 1] = True
-    return out
+    if found:
+        begin, end = np.array(found).T
+        line = np.searchsorted(starts, begin, side="right") - 1
+        within = end <= ends[line]   # not across two texts
+        out[line[within]] = True
+    return out & (n_words <= BOILERPLATE_WORDS)
 
 
 def _closed(words: Words, last: np.ndarray) -> np.ndarray:
@@ -144,7 +149,7 @@ def measure(column: pa.Array) -> dict[str, np.ndarray]:
         | (of_line(upper) * 10 >= 9 * of_line(letters)) & (n >= SHOUT_WORDS) & (of_line(letters) > 0)
         | (echoes * 100 >= STUTTER_PERCENT * n) & (n >= SHOUT_WORDS)
         | ~closed & (n <= STUMP_WORDS)
-        | _boilerplate(data, starts))
+        | _boilerplate(data, starts, ends, n))
 
     hashes = _in_row(span_hashes(data, starts[filled], ends[filled]), rows[filled])
     _, once = np.unique(hashes, return_index=True)
@@ -205,6 +210,17 @@ def clean_lines(docs: DataFrame, text_column: str = "text", with_text: bool = Tr
     return docs.select(*[f"`{f.name}`" for f in own]).mapInArrow(judge, T.StructType([*own, *added]))
 
 
+def drop_failed(docs: DataFrame, text_column: str = "text") -> DataFrame:
+    """The documents that :func:`clean_lines` keeps, with their cleaned texts and all columns of ``docs``."""
+    def clean(batches):
+        for batch in slices(batches, text_column):
+            found = measure(batch.column(text_column))
+            texts = _cleaned(batch.column(text_column), found)
+            yield batch.set_column(batch.schema.get_field_index(text_column), text_column, texts).filter(pa.array(found["kept"]))
+
+    return docs.mapInArrow(clean, docs.schema)
+
+
 def document_quality(spark: SparkSession, base_dir: str) -> DataFrame:
     """Word, symbol and repetition counts of every document, and whether it is kept."""
     docs = corpus_table(spark, base_dir, "documents").select("doc_id", "text")

@@ -16,6 +16,7 @@ from heapq import heapify, heappop, heappush
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -111,7 +112,7 @@ class MergeEncoder:
 
     def encode(self, column: pa.Array) -> list[np.ndarray]:
         """Each row's ids between the begin and end ids; an empty row has only these."""
-        data, offsets = text_buffer(column)
+        data, offsets = text_buffer(pc.replace_substring(column, _SPACE, " "))   # both are the same symbol
         filled = np.diff(offsets) > 0
         data = np.insert(data, offsets[:-1][filled], 0x20)
         offsets = offsets + np.concatenate([[0], np.cumsum(filled)])

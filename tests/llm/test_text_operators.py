@@ -257,3 +257,58 @@ def test_a_line_in_two_places_stays_once(spark, tmp_path):
     spark.createDataFrame(rows, "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
     got = {r.doc_id: r.text for r in line_dedup.documents_without_repeated_lines(spark, str(tmp_path)).collect()}
     assert got == {0: rows[0][1], 1: prose(31)}
+
+
+def test_prose_may_speak_of_boilerplate():
+    """Texts made up for the test; a phrase does not reach from one text into the next."""
+    prose_line = "Before they signed, the lawyers read the privacy policy of any company that their clients had named to them in its letters, and they wrote a long report about all of it afterwards."
+    texts = [prose_line, "Read our privacy policy.\n" + prose(3), prose(4)[:-1] + " enable java", "script " + prose(5)]
+    assert measure(pa.array(texts))["lost_chars"].tolist() == [0, 21, 0, 0]
+
+
+def test_account_numbers_end_where_their_country_says(spark):
+    """Account numbers from public examples, followed by text in capitals."""
+    texts = ["Pay BE68 5390 0754 7034 EUR 50", "GB29NWBK60161331926819 NOW", "DE89 3704 0044 0532 0130 00", "ZZ89 3704 0044 0532 0130 00"]
+    df = spark.createDataFrame([(i, t, "own") for i, t in enumerate(texts)], "doc_id long, text string, personal_data string")
+    got = [tuple(r) for r in redact_personal_data(df).orderBy("doc_id").collect()]
+    assert got == [(0, "Pay [IBAN] EUR 50", "own"), (1, "[IBAN] NOW", "own"), (2, "[IBAN]", "own"), (3, texts[3], "own")]
+
+
+def test_thousands_of_addresses_in_one_text(spark):
+    """Made-up addresses; their places run on over all blocks of matches."""
+    text = " ".join(f"é{i} a{i}@b.example" for i in range(5000))
+    df = spark.createDataFrame([(1, text)], "doc_id long, text string")
+    spans = find_personal_data(df).first().personal_data
+    assert [text[s.start:s.end] for s in spans] == [f"a{i}@b.example" for i in range(5000)]
+    assert redact_personal_data(df).first().text == " ".join(f"é{i} [EMAIL]" for i in range(5000))
+
+
+def test_long_texts_hash_like_short_ones():
+    from cohortflow.llm.words import HASH_BYTES, find_words
+    word, long = "größer", "x" * (3 * HASH_BYTES)
+    filler = "a b " * HASH_BYTES
+    hashes = find_words(pa.array([f"{word} {filler}{word} {long} {word} {long}", word])).hashes()
+    assert len({hashes[0], hashes[-1], hashes[-3]}) == 1 and hashes[-2] == hashes[-4] != hashes[0]
+
+
+def test_the_space_symbol_in_texts(spark):
+    from itertools import product
+
+    from sentencepiece import SentencePieceProcessor
+    library = SentencePieceProcessor(model_file=os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+    texts = ["".join(t) for n in range(5) for t in product("a ▁.", repeat=n)]
+    df = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert all(r.ids == library.encode(texts[r.doc_id], add_bos=True, add_eos=True) for r in encode_pieces(df).collect())
+
+
+def test_pipeline_keeps_all_columns_until_packing(spark, data_root):
+    """Own columns with the names that operators add come through every stage unchanged."""
+    docs = spark.read.parquet(f"{data_root}/sf0.001/documents.parquet")
+    docs = docs.withColumns({c: F.concat(F.lit(c), "doc_id") for c in ("kept", "n_words", "personal_data", "component_id")})
+    before = {r.doc_id: r for r in docs.collect()}
+    for name, stage in corpus_pipeline.STAGES[:-1]:
+        docs = stage(spark, docs, data_root).checkpoint()
+        rows = docs.collect()
+        assert rows and docs.columns == list(before[rows[0].doc_id].asDict())
+        assert all(r.kept == f"kept{r.doc_id}" and r.n_words == f"n_words{r.doc_id}"
+                   and r.personal_data == f"personal_data{r.doc_id}" and r.n_chars == len(r.text) for r in rows), name
