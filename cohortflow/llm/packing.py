@@ -27,7 +27,7 @@ from cohortflow.llm.words import KnownIds, find_words, part_closing, slices
 
 CAPACITY = 4096
 END_ID = 1              # follows each document
-KNOWN_WORDS = 800_000   # words whose ids a worker remembers
+KNOWN_WORDS = 300_000   # words whose ids a worker remembers
 _SHARES = 64            # parts in which documents of one length are numbered
 
 # The characters that byte-level vocabularies write for bytes: printable ones
@@ -220,7 +220,8 @@ def pack_documents(docs: DataFrame, tokenizer_path: str | None = None, capacity:
     """
     path = tokenizer_path or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     pieces = stored(token_pieces(docs, path, capacity, id_column, text_column, with_ids), "token-pieces")
-    return pack(pieces, capacity).withColumnRenamed("id", id_column)
+    return (pack(pieces, capacity).withColumn("piece", F.col("piece").cast("int"))
+            .withColumnRenamed("id", id_column))
 
 
 def packed_documents(spark: SparkSession, base_dir: str) -> DataFrame:

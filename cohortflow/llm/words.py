@@ -18,7 +18,9 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 # Bytes of text handled at once; the arrays made for them take about 40 times as much.
-SLICE_BYTES = 2 << 20
+SLICE_BYTES = 1 << 20
+# Bytes hashed at once, besides a longer word.
+HASH_BYTES = 1 << 18
 
 _BYTES = np.arange(256)
 IS_SPACE = (_BYTES == 0x20) | ((_BYTES >= 0x09) & (_BYTES <= 0x0D))
@@ -37,7 +39,6 @@ def mix(h: np.ndarray) -> np.ndarray:
 _BYTE_VALUES = mix(np.arange(1, 257, dtype=np.uint64))
 
 
-@lru_cache(maxsize=2)
 def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
     """Powers of the hash base and of its inverse modulo 2**64."""
     out = []
@@ -48,6 +49,11 @@ def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
     return out[0], out[1]
 
 
+@lru_cache(maxsize=1)
+def _common_powers() -> tuple[np.ndarray, np.ndarray]:
+    return _powers(2 * HASH_BYTES)
+
+
 def slices(batches: Iterator[pa.RecordBatch], column: str = "text",
            most_bytes: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
     """Cut record batches so that a column's texts hold ``most_bytes`` or are one row."""
@@ -101,12 +107,22 @@ class Words:
 
 
 def span_hashes(data: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
-    """64-bit hashes of byte spans: a polynomial taken from prefix sums, then mixed."""
-    size = 1 << max(12, int(len(data)).bit_length())
-    power, inverse = _powers(size)
-    sums = np.zeros(len(data) + 1, dtype=np.uint64)
-    np.cumsum(_BYTE_VALUES[data] * power[:len(data)], out=sums[1:])
-    return mix((sums[end] - sums[start]) * inverse[start])
+    """64-bit hashes of byte spans in order: a polynomial taken from prefix sums, then mixed.
+
+    Long texts are hashed in blocks. A span's hash does not depend on its place.
+    """
+    out, first = np.empty(len(start), dtype=np.uint64), 0
+    while first < len(start):
+        base = start[first]
+        last = int(np.searchsorted(start, base + HASH_BYTES))
+        block = data[base:end[last - 1]]
+        power, inverse = _common_powers() if len(block) < 2 * HASH_BYTES else _powers(len(block) + 1)
+        sums = np.zeros(len(block) + 1, dtype=np.uint64)
+        np.cumsum(_BYTE_VALUES[block] * power[:len(block)], out=sums[1:])
+        at = start[first:last] - base
+        out[first:last] = (sums[end[first:last] - base] - sums[at]) * inverse[at]
+        first = last
+    return mix(out)
 
 
 def find_words(column: pa.Array, gaps: np.ndarray = IS_SPACE) -> Words:
