@@ -14,7 +14,7 @@ from cohortflow.llm.line_dedup import drop_repeated_lines
 from cohortflow.llm.near_duplicates import near_duplicates
 from cohortflow.llm.packing import pack_documents
 from cohortflow.llm.personal_data import redact_personal_data
-from cohortflow.llm.quality_rules import clean_lines
+from cohortflow.llm.quality_rules import drop_failed
 from cohortflow.llm.tables import corpus_table, stored
 
 SHARED_PLACES = 6   # that a line must stand in to go; near copies of a document stay whole for the next stage
@@ -28,8 +28,7 @@ def _with_text(docs: DataFrame, columns: list[str]) -> DataFrame:
 
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Removes lines that are no prose, and documents that fail or lose most of their text."""
-    judged = clean_lines(docs).where("kept").withColumn("text", F.col("clean_text"))
-    return _with_text(judged, docs.columns)
+    return _with_text(drop_failed(docs), docs.columns)
 
 
 def line_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
