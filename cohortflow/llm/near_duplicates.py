@@ -18,8 +18,8 @@ with probability ``s``, so true partners share at least ``MATCHES`` of the
 * **Confirm.** Remaining pairs are compared on their full shingle sets.
 
 Large groups of copies stay linear: equal sets are one class with one
-signature, and each list first links its members to its smallest one. Only
-members that are still apart are then compared with each other.
+signature, and each list first links its members to one of them, then within small groups.
+Only members that are still apart after that are compared with each other.
 """
 
 from __future__ import annotations
@@ -37,6 +37,8 @@ SHINGLE_WORDS = 5
 COORDINATES = 48
 MATCHES = 26
 PARITY_BITS = 512
+STARS = 4   # times that members are compared with one of their list before all that are still apart are
+GROUP = 8   # members of a list that are compared with one of them
 
 _MATCHED = [f"c{i}" for i in range(COORDINATES // 16)]   # four bits of 16 coordinates in a number
 _PARITY = [f"p{i}" for i in range(PARITY_BITS // 64)]
@@ -136,7 +138,7 @@ def confirmed_pairs(docs: DataFrame, pairs: DataFrame, percent: int, words: int
 
 
 def _rarest_lists(postings: DataFrame) -> DataFrame:
-    """The lists ``(id, value)`` in which each document must meet its partners.
+    """The lists ``(id, value, length)`` in which each document must meet its partners.
 
     ``postings`` has ``id``, ``value`` and ``needed``, how many values a partner
     must share. All but ``needed - 1`` of a document's values are merged, the
@@ -147,7 +149,7 @@ def _rarest_lists(postings: DataFrame) -> DataFrame:
             .agg(F.sort_array(F.collect_list(F.struct("length", "value"))).alias("lists"))
             .where(F.size("lists") >= F.col("needed"))
             .select("id", F.explode(F.slice("lists", F.lit(1), F.size("lists") - F.col("needed") + 1)).alias("list"))
-            .select("id", "list.value"))
+            .select("id", "list.value", "list.length"))
 
 
 def near_duplicates(docs: DataFrame, percent: int = 85, id_column: str = "doc_id",
@@ -177,23 +179,30 @@ def near_duplicates(docs: DataFrame, percent: int = 85, id_column: str = "doc_id
     merged = _rarest_lists(nodes.select("id", F.lit(MATCHES).alias("needed"), F.explode("signature").alias("value")))
     lists = stored(merged.join(nodes.select("id", *_SKETCH), "id"), "posting-lists")
 
-    member = F.struct("id", *_SKETCH)
-    heads = lists.groupBy("value").agg(F.min(member).alias("h")).select("value", "h.*").alias("h")
-    enough = _may_link("h", "m", percent)
-    starred = (lists.alias("m").join(heads, (F.col("h.value") == F.col("m.value"))
-                                     & (F.col("h.id") < F.col("m.id")) & enough)
-               .select(F.col("h.id").alias("u"), F.col("m.id").alias("v")).distinct())
-    stars = confirmed_pairs(docs, stored(starred, "star-pairs"), percent)
-    grouped = connected_components(spark, nodes.select(F.col("id").alias("node")), stars)
-
-    labelled = lists.join(grouped.withColumnRenamed("node", "id"), "id")
-    apart = (labelled.alias("h").join(labelled.alias("m"), (F.col("h.value") == F.col("m.value"))
-                                      & (F.col("h.id") < F.col("m.id"))
-                                      & (F.col("h.component") != F.col("m.component")) & enough)
-             .select(F.col("h.id").alias("u"), F.col("m.id").alias("v")).distinct())
-    apart = stored(apart.join(starred, ["u", "v"], "left_anti"), "other-pairs")
-    links = stars.unionByName(confirmed_pairs(docs, apart, percent))
-    groups = connected_components(spark, nodes.select(F.col("id").alias("node")), links)
+    names = nodes.select(F.col("id").alias("node"))
+    links, tried, groups = None, None, names.withColumn("component", F.col("node"))
+    for turn in range(STARS + 1):
+        labelled = lists.join(groups.withColumnRenamed("node", "id"), "id")
+        if turn < STARS:
+            # First the whole list is compared with one member, then small groups of it, dealt anew each time.
+            drawn = F.xxhash64("id", F.lit(turn))
+            group = F.pmod(drawn, F.ceil(F.col("length") / GROUP)) if turn else F.lit(0)
+            labelled = labelled.withColumn("group", group)
+            centre = F.min_by(F.struct("id", "component", *_SKETCH), F.struct(drawn, "id"))
+            others = labelled.groupBy("value", "group").agg(centre.alias("h")).select("value", "group", "h.*")
+            ordered = (F.col("h.group") == F.col("m.group")) & (F.col("h.id") != F.col("m.id"))
+        else:
+            others, ordered = labelled, F.col("h.id") < F.col("m.id")
+        pairs = (others.alias("h").join(labelled.alias("m"), (F.col("h.value") == F.col("m.value")) & ordered
+                                        & (F.col("h.component") != F.col("m.component")) & _may_link("h", "m", percent))
+                 .select(F.least("h.id", "m.id").alias("u"), F.greatest("h.id", "m.id").alias("v")).distinct())
+        if tried is not None:
+            pairs = pairs.join(tried, ["u", "v"], "left_anti")
+        pairs = stored(pairs, "near-pairs")
+        found = confirmed_pairs(docs, pairs, percent)
+        tried = pairs if tried is None else tried.unionByName(pairs)
+        links = found if links is None else links.unionByName(found)
+        groups = connected_components(spark, names, links)
 
     members = (classes.join(groups, "node").select(*digest, F.col("component").alias("component_id")))
     return (sketches.select("id", *digest).join(members, digest, "left")
