@@ -2,16 +2,20 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cohortflow.functions.columns import strict_event_date
 from cohortflow.operators import history as hist_op
 from cohortflow.operators.audiences import typed_audiences
 from cohortflow.operators.catalogue import changed_catalogue, segment_commands
+from cohortflow.operators.recency import Recent, recent_periods
+from cohortflow.operators.rule_index import catalogue_members
 from cohortflow.operators.rules import ALL, AND, EQ, GT, LT, NONE, NOT
 from cohortflow.operators.segments import current_membership, load_segments, membership_of_groups, membership_then_and_now
-from cohortflow.plans.common import DEFAULT_SNAPSHOT_DAY, commands, history, lines, segment_defs, segments
+from cohortflow.plans.common import DEFAULT_SNAPSHOT_DAY, commands, history, latest_arrival_day, lines, segment_defs, segments
 from cohortflow.plans.json_feed import identity_stitch
+from cohortflow.plans.segments import current_actions
 from cohortflow.session import scratch_dir
 from cohortflow.sources.sinks import read_current, swap_table
 
@@ -23,6 +27,13 @@ CUSTOMER_RULES = {
     "MidNation": AND(GT("c_nationkey", 4), LT("c_nationkey", 15), NOT(EQ("c_mktsegment", "BUILDING"))),
 }
 
+# Who bought twice in four weeks, was active in the last week, or met errors lately.
+RECENT_AUDIENCES = {
+    "RepeatBuyer": Recent(EQ("action", "purchase"), times=2, days=28),
+    "Active": Recent(AND(), times=5, days=7),
+    "Trouble": Recent(EQ("action", "error"), times=1, days=3),
+}
+
 
 def customer_audiences(spark: SparkSession, base_dir: str) -> DataFrame:
     """Customers by nation, market segment and bought parts."""
@@ -79,3 +90,35 @@ def audience_sync_delta(spark: SparkSession, base_dir: str, day: str = DEFAULT_S
     states = membership_then_and_now(stored.unionByName(arrived), segments(spark, base_dir))
     return (states.where("was_in != is_in")
             .select("segment_name", "user_id", F.when(F.col("is_in"), "add").otherwise("remove").alias("change")))
+
+
+def cart_abandoner_catalogue(labels: DataFrame) -> DataFrame:
+    """A segment per ``label``: users who put it in the cart and never bought it."""
+    def equals(field: str, value: Column) -> Column:
+        return F.struct(F.lit("EQUALS").alias("operator"), F.lit(field).alias("property"), value.alias("value"))
+
+    def users(quantifier: str, action: str) -> Column:
+        did = F.struct(F.lit("AND").alias("operator"),
+                       F.array(equals("action", F.lit(action)), equals("label", F.col("label"))).alias("ruleset"))
+        return F.struct(F.lit(quantifier).alias("operator"), F.lit("actions").alias("property"), F.array(did).alias("ruleset"))
+    rule = F.struct(F.lit("AND").alias("operator"),
+                    F.array(users("CONTAINS_ALL", "add_to_cart"), users("CONTAINS_NONE", "purchase")).alias("ruleset"))
+    return labels.select(F.col("label").alias("segment_name"), F.to_json(rule).alias("rule_json"))
+
+
+def product_audiences(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Who abandoned which product: a generated segment per label that was ever put in a cart.
+
+    The catalogue is written as a table in the form of the segment definitions.
+    """
+    actions = current_actions(spark, base_dir)
+    labels = actions.where("action = 'add_to_cart' AND label NOT IN ('', 'N/A')").select("label").distinct()
+    path = f"{scratch_dir(spark, 'product-audiences')}/catalogue"
+    swap_table(spark, cart_abandoner_catalogue(labels), path)
+    return catalogue_members(actions, read_current(spark, path))
+
+
+def expiring_audiences(spark: SparkSession, base_dir: str) -> DataFrame:
+    """When each user was in each audience of recent behaviour, up to the day of the newest tracker line."""
+    dated = current_actions(spark, base_dir).withColumn("date", strict_event_date(F.col("tstamp")))
+    return recent_periods(dated, RECENT_AUDIENCES, latest_arrival_day(lines(spark, base_dir)))

@@ -2,8 +2,12 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from cohortflow.functions.columns import utc_date
 from cohortflow.operators.rules import SegmentSet
 from cohortflow.operators.segments import load_segments
 from cohortflow.sources.tables import read_table
@@ -41,3 +45,8 @@ def segment_defs(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def segments(spark: SparkSession, base_dir: str) -> SegmentSet:
     return load_segments(segment_defs(spark, base_dir))
+
+
+def latest_arrival_day(lines: DataFrame) -> dt.date | None:
+    """The UTC date of the newest tracker line, None without lines."""
+    return lines.agg(utc_date(F.max("arrived_at"))).first()[0]

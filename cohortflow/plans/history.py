@@ -8,10 +8,11 @@ from pyspark.sql import functions as F
 from cohortflow.functions.columns import HISTORY_COLUMNS
 from cohortflow.operators import history as op
 from cohortflow.operators.ingest import enriched_parse, line_rejects, versioned_line_actions
-from cohortflow.plans.common import DEFAULT_DAY, HISTORY_READ_LIMIT, history, lines
+from cohortflow.operators.json_events import devices_of_logins, event_json_parse
+from cohortflow.plans.common import DEFAULT_DAY, HISTORY_READ_LIMIT, event_json, history, lines
 from cohortflow.session import new_folder_name, scratch_dir
 from cohortflow.sources.sinks import (
-    batch_date_of, current_version, overwrite_partitions, swap_table,
+    batch_date_of, current_version, overwrite_partitions, read_current, swap_table,
 )
 from cohortflow.functions.columns import utc_date
 
@@ -118,7 +119,14 @@ def _load_name(lines_df: DataFrame) -> str:
     return f"lines-{n}-{(bits or 0) & (1 << 64) - 1:016x}-{int(total or 0) & (1 << 64) - 1:016x}"
 
 
-def load_lines(lines_df: DataFrame, table: str, rejects: str) -> None:
+def _without_erased(actions: DataFrame, erased: str | None) -> DataFrame:
+    """Actions of all devices but those on the list ``erased``, if there is one."""
+    if erased is None or current_version(actions.sparkSession, erased) is None:
+        return actions
+    return actions.join(read_current(actions.sparkSession, erased), "user_id", "left_anti")
+
+
+def load_lines(lines_df: DataFrame, table: str, rejects: str, erased: str | None = None) -> None:
     """Store accepted, identified tracker lines as history writes.
 
     Each action is written with ``batch_id`` (arrival interval) and ``seq``
@@ -126,14 +134,15 @@ def load_lines(lines_df: DataFrame, table: str, rejects: str) -> None:
     load of the same lines again replaces what it wrote before, and leaves the
     rows of all other loads, of the same day too. So lines may come in parts,
     in any order; a line that is in two different loads is stored twice and
-    counts once, as the last write of a key does.
+    counts once, as the last write of a key does. Devices on the list
+    ``erased`` (see :func:`erase_devices`) are left out.
     """
     source = _load_name(lines_df)
     parsed = enriched_parse(lines_df, with_line=True)
     rej = line_rejects(parsed).withColumns(
         {"arrival_date": utc_date(F.col("arrived_at")), "source": F.lit(source)})
     overwrite_partitions(rej, rejects, ["arrival_date", "source"])
-    write_history(versioned_line_actions(lines_df), table, source)
+    write_history(_without_erased(versioned_line_actions(lines_df), erased), table, source)
 
 
 def lines_to_history(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -148,14 +157,15 @@ def lines_to_history(spark: SparkSession, base_dir: str) -> DataFrame:
     return op.last_write(op.stored_actions(read_history(spark, table))).select(*HISTORY_COLUMNS)
 
 
-def upsert_day(lines_df: DataFrame, table: str, day) -> None:
+def upsert_day(lines_df: DataFrame, table: str, day, erased: str | None = None) -> None:
     """Write the actions of lines that arrived on ``day`` which the table does not hold yet.
 
     Only the day's part of the table is read, and nothing in it is rewritten. So
-    the day may come again, in full, in part or after a failed attempt.
+    the day may come again, in full, in part or after a failed attempt. Devices
+    on the list ``erased`` are left out.
     """
     spark, write = lines_df.sparkSession, ["user_id", "tstamp", "batch_id", "seq"]
-    acts = versioned_line_actions(op._arrival_cut(lines_df, on_day=day)).dropDuplicates(write)
+    acts = _without_erased(versioned_line_actions(op._arrival_cut(lines_df, on_day=day)), erased).dropDuplicates(write)
     held = spark.read.parquet(_current_folder(spark, table)).where(F.col("batch_date") == F.to_date(F.lit(str(day))))
     new = history_rows(acts.join(held.select(*write), write, "left_anti"), new_folder_name("arrivals"))
     (new.hint("rebalance", *HISTORY_PARTITIONS).sortWithinPartitions("user_id").write.mode("append")
@@ -198,6 +208,37 @@ def history_compaction(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_history(spark, table)
 
 
+def erase_devices(devices: DataFrame, table: str, erased: str) -> None:
+    """Remove all writes of ``devices (user_id)`` from a history table for good.
+
+    The devices join the list ``erased`` first; loads that are given this list
+    leave them out. Then the table gets a new version without any of their
+    writes, overwritten ones included. Its earlier version stays for readers that
+    still use it and holds the erased rows: delete that folder once they are done.
+    Erasing again changes nothing. Run it while nothing loads into the table.
+    """
+    spark = devices.sparkSession
+    if current_version(spark, erased) is not None:
+        devices = devices.unionByName(read_current(spark, erased))
+    swap_table(spark, devices.select("user_id").distinct(), erased)
+    rows = spark.read.parquet(_current_folder(spark, table)).select(*HISTORY_COLUMNS, *HISTORY_PARTITIONS)
+    swap_table(spark, _without_erased(rows, erased), table, HISTORY_PARTITIONS, ["user_id", "tstamp"])
+
+
+def erase_people(spark: SparkSession, base_dir: str, logins: DataFrame) -> DataFrame:
+    """The history after all tracker lines are loaded and people who asked for it are erased.
+
+    ``logins`` has the ``login`` of each person. Every device that one of them
+    used in a JSON event is erased, also where others used it too.
+    """
+    work = scratch_dir(spark, "erasure")
+    table, rejects = f"{work}/history", f"{work}/line_rejects"
+    write_history(op.stored_actions(history(spark, base_dir)), table, "store")
+    load_lines(lines(spark, base_dir), table, rejects)
+    erase_devices(devices_of_logins(event_json_parse(event_json(spark, base_dir)), logins), table, f"{work}/erased")
+    return op.history_current(read_history(spark, table))
+
+
 # SQL (DuckDB dialect, tables registered as views under their names)
 # stating what the history queries return.
 HISTORY_CURRENT_SQL = """

@@ -15,7 +15,7 @@ from cohortflow.operators.segments import (
 )
 from cohortflow.plans.common import (
     DEFAULT_DAY, DEFAULT_FIRST_DAY, DEFAULT_LAST_DAY, DEFAULT_SNAPSHOT_DAY,
-    HISTORY_READ_LIMIT, history, lines, segments,
+    HISTORY_READ_LIMIT, history, latest_arrival_day, lines, segments,
 )
 from cohortflow.session import scratch_dir
 from cohortflow.sources.sinks import current_version, overwrite_partitions, read_current, swap_table
@@ -359,3 +359,22 @@ def segment_reach_by_day(spark: SparkSession, base_dir: str) -> DataFrame:
     return (per_day.join(new, ["batch_date", "segment_name"], "left")
             .select("batch_date", "segment_name", "members",
                     F.sum(F.coalesce("new", F.lit(0))).over(so_far).alias("reach")))
+
+
+def segment_outcomes(spark: SparkSession, base_dir: str, days: int = 3) -> DataFrame:
+    """How many users of each daily transition bought something in the ``days`` dates after it.
+
+    ``complete`` is false while some of these dates are still to come.
+    """
+    arrived = lines(spark, base_dir)
+    after = F.explode(F.sequence(F.lit(1), F.lit(days))).alias("after")
+    buyers = (versioned_line_actions(arrived).where(F.col("action") == "purchase")
+              .select("user_id", utc_date(F.col("arrived_at")).alias("date"), after)
+              .select("user_id", F.date_sub("date", F.col("after")).alias("batch_date")).distinct()
+              .withColumn("bought", F.lit(1)))
+    known = F.lit(latest_arrival_day(arrived)).cast("date")
+    return (daily_replay_transitions(spark, base_dir).join(buyers, ["user_id", "batch_date"], "left")
+            .groupBy("batch_date", "segment_name", "transition")
+            .agg(F.count("*").alias("users"), F.count("bought").alias("buyers"))
+            .select("*", (F.col("buyers") / F.col("users")).alias("buyer_share"),
+                    (F.date_add("batch_date", days) <= known).alias("complete")))
