@@ -41,7 +41,7 @@ KINDS = (
     Kind("ip", r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}", ".", 0.6, "address|host|server|client|login"),
     Kind("card", r"[0-9](?:[\x20-]?[0-9]){15,}+", "", 0.7, "card|visa|credit|karte|carte|tarjeta"),
     Kind("phone", r"\+[0-9][\x20().0-9-]+[0-9]", "+", 0.6, "phone|call|tel|mobil|fax"),
-    Kind("iban", rf"\b(?:{_ACCOUNTS})\b", "", 0.8,
+    Kind("iban", rf"(?=[A-Z]{{2}}[0-9]{{2}})\b(?:{_ACCOUNTS})\b", "", 0.8,   # the look ahead passes over prose
          "iban|account|bank|konto|compte|cuenta"),
     Kind("ssn", r"(?<![0-9-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9-])", "-", 0.3, "ssn|social security"),
 )
