@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cohortflow.functions.columns import (
-    ACTION_FIELDS, ACTION_STRUCT_FIELDS, HISTORY_COLUMNS, utc_date,
+    ACTION_FIELDS, ACTION_STRUCT_FIELDS, HISTORY_COLUMNS,
 )
 from cohortflow.operators.ingest import versioned_line_actions
 
@@ -184,36 +184,72 @@ def history_key_overwrites(history: DataFrame) -> DataFrame:
                     F.col("_v.seq").alias("kept_seq")))
 
 
-def earliest_per_user(rows: DataFrame, n: int, order: str = "tstamp",
-                      prefix_len: int = 13, group: tuple[str, ...] = ("user_id",)) -> DataFrame:
-    """Each group's ``n`` rows with the smallest ``order`` text (unique per group).
+PREFIX = 13   # characters of a tstamp that make a bucket: an hour
 
-    A plain per-group window would sort a heavy user's whole history in one
-    task. Instead rows are first counted per (group, text prefix of
+
+def earliest_per_user(rows: DataFrame, n: int, order: str = "tstamp", prefix_len: int = PREFIX) -> DataFrame:
+    """Each user's ``n`` rows with the smallest ``order`` text (unique per user).
+
+    A plain per-user window would sort a heavy user's whole history in one
+    task. Instead rows are first counted per (user, text prefix of
     ``order``); a prefix orders consistently with the full text, so a
-    running count over a group's prefixes tells which buckets lie wholly
+    running count over a user's prefixes tells which buckets lie wholly
     inside the first ``n``, which lie wholly outside and which single bucket
-    straddles the cut. Only that bucket is sorted, split by (group, bucket).
+    straddles the cut. Only that bucket is sorted, split by (user, bucket).
     """
-    g = list(group)
     keyed = rows.withColumn("_b", F.substring(F.col(order), 1, prefix_len))
-    counts = keyed.groupBy(*g, "_b").agg(F.count(F.lit(1)).alias("_c"))
-    w = Window.partitionBy(*g).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
+    counts = keyed.groupBy("user_id", "_b").agg(F.count(F.lit(1)).alias("_c"))
+    w = Window.partitionBy("user_id").orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
     counts = (counts.withColumn("_before", F.coalesce(F.sum("_c").over(w), F.lit(0)))
               .where(F.col("_before") < n))
-    tagged = keyed.join(counts, [*g, "_b"])
+    tagged = keyed.join(counts, ["user_id", "_b"])
     inside = tagged.where(F.col("_before") + F.col("_c") <= n)
     cut = tagged.where(F.col("_before") + F.col("_c") > n)
-    wb = Window.partitionBy(*g, "_b").orderBy(order)
+    wb = Window.partitionBy("user_id", "_b").orderBy(order)
     cut = cut.withColumn("_r", F.row_number().over(wb)).where(F.col("_r") <= F.lit(n) - F.col("_before"))
     cols = rows.columns
     return inside.select(*cols).unionByName(cut.select(*cols))
 
 
+def limit_cuts(keys: DataFrame, n: int) -> DataFrame:
+    """``(user_id, cuts)``: how the tstamp of a user's ``n``-th earliest key falls as batches add keys.
+
+    ``keys`` holds each key's ``user_id``, ``tstamp`` and first batch ``_t``, NULL
+    for keys that were there before. Only users with more than ``n`` keys have a
+    row. ``cuts`` lists ``(later, _t, last)`` by rising batch: from the end of
+    ``_t`` on, keys after ``last`` are outside (``later`` is false where ``_t`` is NULL).
+
+    Keys are counted per bucket of tstamps. Once a user has ``n`` keys, later
+    buckets can never matter again, nor batches that add nothing before them;
+    only the buckets in which a cut falls are sorted.
+    """
+    heavy = keys.groupBy("user_id").agg(F.count("*").alias("_k")).where(F.col("_k") > n).select("user_id")
+    keys = keys.join(heavy, "user_id", "left_semi").withColumn("_b", F.substring("tstamp", 1, PREFIX))
+    counts = keys.groupBy("user_id", "_b", "_t").agg(F.count("*").alias("_c"))
+    known = "(c._t IS NULL OR c._t <= s._t)"
+
+    def reached(rows: DataFrame, group: list[str], order: str) -> DataFrame:
+        """The first row of each group at which the running count comes to ``n``, with the count before it."""
+        run = Window.partitionBy(*group).orderBy(F.col(order).asc_nulls_first()).rowsBetween(Window.unboundedPreceding, 0)
+        return (rows.withColumn("_run", F.sum("_c").over(run)).withColumn("_before", F.col("_run") - F.col("_c"))
+                .where((F.col("_run") >= n) & (F.col("_before") < n)).drop("_run", "_c"))
+
+    full = reached(counts.groupBy("user_id", "_t").agg(F.sum("_c").alias("_c")), ["user_id"], "_t").drop("_before")
+    first = counts.alias("c").join(full.alias("s"), F.expr(f"c.user_id = s.user_id AND {known}"))
+    bound = reached(first.groupBy("c.user_id", "c._b", "s._t").agg(F.sum("_c").alias("_c")), ["user_id"], "_b")
+    bound = bound.select("user_id", F.col("_b").alias("_most"), F.col("_t").alias("_from"))
+    counts = counts.join(bound, "user_id").where("_b <= _most")
+    times = (counts.where("_from IS NULL OR _t > _from").where("_t IS NOT NULL").select("user_id", "_t")
+             .unionByName(full).distinct())
+    at = counts.alias("c").join(times.alias("s"), F.expr(f"c.user_id = s.user_id AND {known}"))
+    at = reached(at.groupBy("c.user_id", "s._t", "c._b").agg(F.sum("_c").alias("_c")), ["user_id", "_t"], "_b")
+    place = F.row_number().over(Window.partitionBy("s.user_id", "s._t").orderBy("tstamp"))
+    cuts = (keys.alias("c").join(at.alias("s"), F.expr(f"c.user_id = s.user_id AND c._b = s._b AND {known}"))
+            .select("s.user_id", "s._t", "tstamp", "_before", place.alias("_r")).where(F.col("_r") == n - F.col("_before")))
+    return cuts.groupBy("user_id").agg(F.sort_array(F.collect_list(F.struct(
+        F.col("_t").isNotNull().alias("later"), "_t", F.col("tstamp").alias("last")))).alias("cuts"))
+
+
 def history_limit(current: DataFrame, n: int = 10_000) -> DataFrame:
     """Each user's ``n`` earliest actions by tstamp, as the store's read limit."""
     return earliest_per_user(current, n)
-
-
-def group_day(ts: Column) -> Column:
-    return utc_date(ts)

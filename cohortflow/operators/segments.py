@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cohortflow.functions.columns import ACTION_FIELDS
-from cohortflow.operators.history import history_for_users
+from cohortflow.operators.history import history_for_users, limit_cuts
 from cohortflow.operators.rules import Rule, RuleError, SegmentSet, check_rule, parse_rule, sql_name, sql_string
 
 ENTERED, EXITED, STILL_IN, NOT_IN = "entered", "exited", "still_in", "not_in"
@@ -232,20 +232,20 @@ _USER_RUN = ("PARTITION BY user_id ORDER BY _t ASC NULLS FIRST, _kind "
              "ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW")
 
 
-def timeline(base: DataFrame, timed: DataFrame, segs: SegmentSet, batch: Column) -> DataFrame:
+def timeline(base: DataFrame, timed: DataFrame, segs: SegmentSet, batch: Column, limit: int | None = None) -> DataFrame:
     """Per-user timeline of persisted flag counts, the core of every replay.
 
     ``base`` rows are persisted from the start; each ``timed`` row is new in
     batch ``batch`` and persisted for every later batch. Both carry
     ``user_id, tstamp``, the five attributes and their version
     ``batch_id, seq`` (raw writes: copies and overwritten writes are
-    resolved here). Returns rows ``(user_id, _t, _kind, _c0.., _keys, _n0..)``:
+    resolved here). Returns rows ``(user_id, _t, _kind, _c0.., _n0..)``:
 
     * ``_kind = 0``: the user is active in batch ``_t``; ``_c{k}`` counts the
       user's persisted keys (before ``_t``) whose effective write meets
       predicate ``k`` and ``_n{k}`` (0/1) says whether a new action of ``_t`` does.
     * ``_kind = 1``: state right after the writes of batch ``_t`` became
-      persisted (``_t`` NULL for ``base``); ``_keys`` counts the user's keys.
+      persisted (``_t`` NULL for ``base``).
 
     Steps: (1) one hash aggregate per (key, batch) keeps the latest write's
     flag bits and the OR of all its writes' bits (copies collapse map-side);
@@ -253,6 +253,10 @@ def timeline(base: DataFrame, timed: DataFrame, segs: SegmentSet, batch: Column)
     flags against the write it replaces; (3) sum the diffs per (user, batch);
     (4) a running sum over each user's short timeline of change and activity
     rows.
+
+    With ``limit``, only each user's ``limit`` persisted keys with the smallest
+    tstamp count at any time. A key that earlier ones push out takes its flags
+    back in that batch, once, so the work does not grow with the batches after it.
     """
     K = segs.n_flags
     W = _words(K)
@@ -265,91 +269,84 @@ def timeline(base: DataFrame, timed: DataFrame, segs: SegmentSet, batch: Column)
             .agg(F.expr("max(_ver)").alias("_v"),
                  *[F.expr(f"max_by(_m{j}, _ver)").alias(f"_b{j}") for j in range(W)],
                  *[F.expr(f"bit_or(_m{j})").alias(f"_o{j}") for j in range(W)]))
-    ranked = best.selectExpr(
-        "user_id", "tstamp", "_t", "_v", *[f"_b{j}" for j in range(W)],
+    written = best if limit is None else _with_exits(best, limit)
+    exits = [] if limit is None else ["_x"]
+    ranked = written.selectExpr(
+        "user_id", "tstamp", "_t", "_v", *exits, *[f"_b{j}" for j in range(W)],
         f"max(_v) OVER ({_KEY_ORDER} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS _pv")
     changes = (ranked.where("_pv IS NULL OR _v > _pv")
-               .selectExpr("user_id", "_t", *[f"_b{j}" for j in range(W)],
+               .selectExpr("user_id", "_t", *exits, *[f"_b{j}" for j in range(W)],
                            *[f"lag(_b{j}) OVER ({_KEY_ORDER}) AS _r{j}" for j in range(W)],
-                           f"lag(_v) OVER ({_KEY_ORDER}) AS _rv"))
+                           *[f"lead(_t) OVER ({_KEY_ORDER}) AS _next" for _ in exits]))
+    if limit is not None:
+        changes = _until_exit(changes, W)
     deltas = changes.selectExpr(
         "user_id", "_t",
-        *[f"{_unpack('_b', k)} - coalesce({_unpack('_r', k)}, 0) AS _d{k}" for k in ks],
-        "CASE WHEN _rv IS NULL THEN 1 ELSE 0 END AS _dkeys")
+        *[f"{_unpack('_b', k)} - coalesce({_unpack('_r', k)}, 0) AS _d{k}" for k in ks])
     per_batch = (deltas.groupBy("user_id", "_t")
-                 .agg(*[F.expr(f"sum(_d{k})").alias(f"_d{k}") for k in ks], F.expr("sum(_dkeys)").alias("_dkeys"))
-                 .selectExpr("user_id", "_t", "1 AS _kind", *[f"_d{k}" for k in ks], "_dkeys",
+                 .agg(*[F.expr(f"sum(_d{k})").alias(f"_d{k}") for k in ks])
+                 .selectExpr("user_id", "_t", "1 AS _kind", *[f"_d{k}" for k in ks],
                              *[f"CAST(0 AS BIGINT) AS _a{j}" for j in range(W)]))
     active = (best.where("_t IS NOT NULL").groupBy("user_id", "_t")
               .agg(*[F.expr(f"bit_or(_o{j})").alias(f"_a{j}") for j in range(W)])
               .selectExpr("user_id", "_t", "0 AS _kind", *[f"CAST(0 AS BIGINT) AS _d{k}" for k in ks],
-                          "CAST(0 AS BIGINT) AS _dkeys", *[f"_a{j}" for j in range(W)]))
+                          *[f"_a{j}" for j in range(W)]))
     tl = per_batch.unionByName(active)
     return tl.selectExpr("user_id", "_t", "_kind",
                          *[f"sum(_d{k}) OVER ({_USER_RUN}) AS _c{k}" for k in ks],
-                         f"sum(_dkeys) OVER ({_USER_RUN}) AS _keys",
                          *[f"{_unpack('_a', k)} AS _n{k}" for k in ks])
 
 
+def _with_exits(best: DataFrame, limit: int) -> DataFrame:
+    """Adds ``_x``, the batch after which a key is no longer among its user's ``limit`` earliest ones.
+
+    Keys that are pushed out before or as they are written keep their rows here;
+    keys outside from the start, by ``base`` alone, are left out.
+    """
+    keys = (best.groupBy("user_id", "tstamp").agg(F.expr("bool_or(_t IS NULL)").alias("_stored"), F.min("_t").alias("_t"))
+            .select("user_id", "tstamp", F.expr("CASE WHEN NOT _stored THEN _t END").alias("_t")))
+    marked = best.join(limit_cuts(keys, limit), "user_id", "left").withColumn(
+        "_cut", F.expr("get(filter(cuts, x -> x.last < tstamp), 0)"))
+    return marked.where("_cut IS NULL OR _cut.later").withColumn("_x", F.col("_cut._t")).drop("cuts", "_cut")
+
+
+def _until_exit(changes: DataFrame, words: int) -> DataFrame:
+    """A key's changes before its exit ``_x``, and one that takes the last one's flags back."""
+    js = range(words)
+    own = ", ".join(["_t AS t", *[f"_b{j} AS b{j}, _r{j} AS r{j}" for j in js]])
+    back = ", ".join(["_x AS t", *[f"0L AS b{j}, _b{j} AS r{j}" for j in js]])
+    return (changes.where("_x IS NULL OR _t IS NULL OR _t < _x")
+            .selectExpr("user_id", f"""explode(CASE WHEN _x IS NOT NULL AND (_next IS NULL OR _next >= _x)
+                                       THEN array(struct({own}), struct({back})) ELSE array(struct({own})) END) AS c""")
+            .selectExpr("user_id", "c.t AS _t", *[f"c.b{j} AS _b{j}" for j in js], *[f"c.r{j} AS _r{j}" for j in js]))
+
+
 def replay_states(base: DataFrame, timed: DataFrame, segs: SegmentSet, batch: Column,
                   batch_name: str, limit: int | None = None) -> DataFrame:
     """Was/is/transition per (batch, active user, segment) over a whole replay.
 
     With ``limit``, a user's persisted actions at each batch are only the
     ``limit`` keys with the smallest tstamp, as a capped store read returns
-    them; new actions are never capped. The timeline already counts each
-    user's persisted keys, so only (user, batch) pairs above the limit are
-    recomputed, from that user's writes available before the batch.
+    them; new actions are never capped.
     """
-    tl = active_timeline(base, timed, segs, batch)
-    K = segs.n_flags
-    if limit is not None:
-        heavy = tl.where(F.col("_keys") > limit)
-        tl = tl.where(F.col("_keys") <= limit)
-    states = active_states(tl, segs, batch_name)
-    if limit is None:
-        return states
-    capped = _capped_flags(base, timed, segs, batch, heavy.select("user_id", F.col("_t").alias("_at")), limit)
-    heavy = heavy.join(capped, (heavy["user_id"] == capped["_u"]) & (heavy["_t"] == capped["_at"]), "left")
-    was_f = [f"coalesce(`_w{k}`, false)" for k in range(K)]
-    return states.unionByName(_states(heavy, segs, was_f, batch_name))
-
-
-def active_timeline(base: DataFrame, timed: DataFrame, segs: SegmentSet, batch: Column) -> DataFrame:
+    return active_states(active_timeline(base, timed, segs, batch, limit), segs, batch_name)
+
+
+def active_timeline(base: DataFrame, timed: DataFrame, segs: SegmentSet, batch: Column,
+                    limit: int | None = None) -> DataFrame:
     """The timeline rows of active (user, batch) pairs: one compact row each."""
-    return timeline(base, timed, segs, batch).where(F.col("_kind") == 0)
+    return timeline(base, timed, segs, batch, limit).where(F.col("_kind") == 0)
 
 
 def active_states(active: DataFrame, segs: SegmentSet, batch_name: str) -> DataFrame:
     """Expand active timeline rows into (batch, user, segment) states."""
-    return _states(active, segs, [f"(`_c{k}` > 0)" for k in range(segs.n_flags)], batch_name)
-
-
-def _states(tl: DataFrame, segs: SegmentSet, was_f: list[str], batch_name: str) -> DataFrame:
+    was_f = [f"(`_c{k}` > 0)" for k in range(segs.n_flags)]
     is_f = [f"({w} OR (`_n{k}` > 0))" for k, w in enumerate(was_f)]
-    out = _explode_flags(tl.withColumnRenamed("_t", batch_name), segs, [batch_name, "user_id"],
+    out = _explode_flags(active.withColumnRenamed("_t", batch_name), segs, [batch_name, "user_id"],
                          {"was_in": was_f, "is_in": is_f})
     return out.withColumn("transition", transition(F.col("was_in"), F.col("is_in")))
 
 
-def _capped_flags(base: DataFrame, timed: DataFrame, segs: SegmentSet, batch: Column,
-                  heavy: DataFrame, limit: int) -> DataFrame:
-    """Persisted flags of (user, batch) pairs whose history exceeds ``limit`` keys."""
-    from cohortflow.operators.history import earliest_per_user
-    cols = ["user_id", "tstamp", *ACTION_FIELDS, "batch_id", "seq"]
-    timed_a = timed.select(*cols, batch.alias("_a"))
-    cand = base.select(*cols, F.lit(None).cast(timed_a.schema["_a"].dataType).alias("_a")).unionByName(timed_a)
-    cand = cand.join(heavy, "user_id").where(F.col("_a").isNull() | (F.col("_a") < F.col("_at")))
-    payload = [*ACTION_FIELDS, "batch_id", "seq"]
-    last = (cand.groupBy("user_id", "_at", "tstamp")
-            .agg(F.max_by(F.struct(*payload), F.struct("batch_id", "seq")).alias("_w"))
-            .select("user_id", "_at", "tstamp", *[F.col("_w")[c].alias(c) for c in payload]))
-    kept = earliest_per_user(last, limit, group=("user_id", "_at"))
-    preds = segs.predicate_columns()
-    return (kept.groupBy(F.col("user_id").alias("_u"), "_at")
-            .agg(*[F.bool_or(p).alias(f"_w{k}") for k, p in enumerate(preds)], F.count(F.lit(1)).alias("_kept")))
-
-
 def membership_changes(base: DataFrame, timed: DataFrame, segs: SegmentSet, batch: Column) -> DataFrame:
     """``(segment_name, _t, delta)``: change in member count once batch ``_t`` is persisted.
 

@@ -1,6 +1,7 @@
 """Segment jobs against a brute-force replay of the same tables."""
 
 import datetime as dt
+import random
 
 import pandas as pd
 import pytest
@@ -45,9 +46,9 @@ def test_day_batch_equals_replay_day(spark, sf001, brute_daily):
     assert got == want
 
 
-def test_replay_with_small_limit(spark, sf001, tables):
+@pytest.mark.parametrize("n", [1, 5, 40])
+def test_replay_with_small_limit(spark, sf001, tables, n):
     hist, lines, rules = tables
-    n = 5
     base = ref.stored(hist)
     acts = ref.line_actions(lines)
     want = {}
@@ -65,6 +66,25 @@ def test_replay_with_small_limit(spark, sf001, tables):
     assert got == want
 
 
+def test_cuts_fall_as_earlier_keys_arrive(spark):
+    from cohortflow.operators.history import limit_cuts
+    rng = random.Random(5)
+    for stored in (0.0, 0.5):
+        keys = {}
+        for user, size in (("a", 300), ("b", 40), ("c", 4), ("d", 5)):
+            for _ in range(size):
+                stamp = f"2025-09-0{rng.randint(1, 9)}T0{rng.randint(0, 2)}:{rng.randint(10, 59)}:{rng.randint(10, 59)}Z"
+                keys[user, stamp] = None if rng.random() < stored else rng.randint(1, 9)
+        df = spark.createDataFrame([(*k, t) for k, t in keys.items()], "user_id string, tstamp string, _t int")
+        cuts = {r.user_id: r.cuts for r in limit_cuts(df, 4).collect()}
+        assert "c" not in cuts
+        for user in "abd":
+            for at in range(10):
+                known = sorted(s for (u, s), t in keys.items() if u == user and (t is None or t <= at))
+                last = [c["last"] for c in cuts[user] if not c["later"] or c["_t"] <= at]
+                assert last[-1:] == known[3:4], (user, at)
+
+
 def test_snapshot_matches_brute_force(spark, sf001, tables):
     hist, lines, rules = tables
     current = ref.last_write(ref.stored(hist) + ref.line_actions(lines))
