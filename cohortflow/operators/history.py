@@ -18,6 +18,7 @@ from cohortflow.functions.columns import (
     ACTION_FIELDS, ACTION_STRUCT_FIELDS, HISTORY_COLUMNS,
 )
 from cohortflow.operators.ingest import versioned_line_actions
+from cohortflow.session import checkpoint_root
 
 KEY = ["user_id", "tstamp"]
 
@@ -221,10 +222,12 @@ def limit_cuts(keys: DataFrame, n: int) -> DataFrame:
 
     Keys are counted per bucket of tstamps. Once a user has ``n`` keys, later
     buckets can never matter again, nor batches that add nothing before them;
-    only the buckets in which a cut falls are sorted.
+    only the buckets in which a cut falls are sorted. The heavy users' keys and
+    the cuts are checkpointed, as several steps read them.
     """
+    checkpoint_root(keys.sparkSession)
     heavy = keys.groupBy("user_id").agg(F.count("*").alias("_k")).where(F.col("_k") > n).select("user_id")
-    keys = keys.join(heavy, "user_id", "left_semi").withColumn("_b", F.substring("tstamp", 1, PREFIX))
+    keys = keys.join(heavy, "user_id", "left_semi").withColumn("_b", F.substring("tstamp", 1, PREFIX)).checkpoint()
     counts = keys.groupBy("user_id", "_b", "_t").agg(F.count("*").alias("_c"))
     known = "(c._t IS NULL OR c._t <= s._t)"
 
@@ -247,7 +250,7 @@ def limit_cuts(keys: DataFrame, n: int) -> DataFrame:
     cuts = (keys.alias("c").join(at.alias("s"), F.expr(f"c.user_id = s.user_id AND c._b = s._b AND {known}"))
             .select("s.user_id", "s._t", "tstamp", "_before", place.alias("_r")).where(F.col("_r") == n - F.col("_before")))
     return cuts.groupBy("user_id").agg(F.sort_array(F.collect_list(F.struct(
-        F.col("_t").isNotNull().alias("later"), "_t", F.col("tstamp").alias("last")))).alias("cuts"))
+        F.col("_t").isNotNull().alias("later"), "_t", F.col("tstamp").alias("last")))).alias("cuts")).checkpoint()
 
 
 def history_limit(current: DataFrame, n: int = 10_000) -> DataFrame:
