@@ -284,34 +284,22 @@ def user_segments(spark: SparkSession, base_dir: str) -> DataFrame:
 def segment_overlap(spark: SparkSession, base_dir: str) -> DataFrame:
     """Users shared by every pair of segments in the current snapshot.
 
-    Users are first reduced to distinct membership vectors with counts;
-    then, for each segment, the vectors containing it are summed position
-    by position. Work grows with users times segments, never with pairs of
-    users.
+    Users are first reduced to distinct sets of segments with counts, so work
+    grows with the sets that occur, never with pairs of users. Pairs that share
+    nobody are listed with 0.
     """
     segs = segments(spark, base_dir)
-    names = segs.names
-    snap = snapshot_membership(spark, base_dir, segs)
-    pos = F.create_map(*[x for i, n in enumerate(names) for x in (F.lit(n), F.lit(i))])
-    vectors = (snap.where(F.col("is_in"))
-               .groupBy("user_id").agg(F.collect_set(pos[F.col("segment_name")]).alias("_m"))
-               .select(F.array_sort("_m").alias("_m"))
-               .groupBy("_m").agg(F.count(F.lit(1)).alias("_n")))
-    per_a = vectors.select(F.explode("_m").alias("_a"), "_m", "_n")
-    sums = per_a.groupBy("_a").agg(*[F.sum(F.when(F.array_contains("_m", F.lit(j)), F.col("_n")).otherwise(0))
-                                     .alias(f"_b{j}") for j in range(len(names))])
-    pairs = [(i, j) for i in range(len(names)) for j in range(len(names)) if names[i] < names[j]]
-    spark_names = segment_names(spark, segs)
-    if not pairs:
-        return spark_names.where(F.lit(False)).select(
-            F.col("segment_name").alias("segment_a"), F.col("segment_name").alias("segment_b"),
-            F.lit(0).cast("bigint").alias("both"))
-    grid = spark.createDataFrame([(names[i], names[j], i, j) for i, j in pairs],
-                                 "segment_a string, segment_b string, _a int, _j int")
-    long_sums = sums.select("_a", F.posexplode(F.array(*[F.col(f"_b{j}") for j in range(len(names))]))
-                            .alias("_j", "both"))
-    return (grid.join(long_sums, ["_a", "_j"], "left")
-            .select("segment_a", "segment_b", F.coalesce(F.col("both"), F.lit(0)).cast("bigint").alias("both")))
+    later = "explode(filter(names, x -> x > segment_a)) AS segment_b"
+    sets = (snapshot_membership(spark, base_dir, segs).where("is_in")
+            .groupBy("user_id").agg(F.array_sort(F.collect_set("segment_name")).alias("names"))
+            .groupBy("names").agg(F.count("*").alias("users")))
+    shared = (sets.select("names", "users", F.explode("names").alias("segment_a"))
+              .selectExpr("segment_a", later, "users").groupBy("segment_a", "segment_b").agg(F.sum("users").alias("both")))
+    every = (segment_names(spark, segs).select(F.col("segment_name").alias("segment_a"),
+                                               F.array(*map(F.lit, segs.names)).cast("array<string>").alias("names"))
+             .selectExpr("segment_a", later))
+    return (every.join(shared, ["segment_a", "segment_b"], "left")
+            .select("segment_a", "segment_b", F.coalesce("both", F.lit(0)).alias("both")))
 
 
 def export_audiences(members: DataFrame, names: DataFrame, path: str) -> None:

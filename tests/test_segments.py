@@ -8,6 +8,7 @@ import pytest
 
 from cohortflow.operators.rules import check_rule
 from cohortflow.plans import segments as seg
+from cohortflow.plans.rules import rule_tree_eval
 from tests import brute_force as ref
 
 
@@ -96,6 +97,16 @@ def test_snapshot_matches_brute_force(spark, sf001, tables):
     assert got == want
 
 
+def test_rules_hold_for_stored_actions_as_by_brute_force(spark, sf001, tables):
+    hist, _, rules = tables
+    by_user = {}
+    for a in ref.last_write(ref.stored(hist)).values():
+        by_user.setdefault(a["user_id"], []).append(a)
+    want = {(u, s): ref.eval_doc(r, u, acts) for u, acts in by_user.items() for s, r in rules.items()}
+    got = {(r["user_id"], r["segment_name"]): r["is_in"] for r in rule_tree_eval(spark, sf001).collect()}
+    assert got == want
+
+
 def test_sizes_daily_matches_brute_force(spark, sf001, tables):
     hist, lines, rules = tables
     base, acts = ref.stored(hist), ref.line_actions(lines)
