@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from cohortflow.llm import language, licenses, line_dedup, quality_votes
-from cohortflow.llm.fingerprints import add_fingerprints, distance, near_fingerprints
+from cohortflow.llm.fingerprints import BLOCKS, RADIUS, add_fingerprints, distance, near_fingerprints
 from cohortflow.llm.near_duplicates import near_duplicates
 from cohortflow.llm.packing import END_ID, pack_documents, plan_sequences
 from cohortflow.llm.personal_data import find_personal_data, redact_personal_data
@@ -166,10 +166,13 @@ def test_fingerprints_near_and_all_pairs(spark, odd, empty):
     a, b, c = (r.fingerprint for r in prints.orderBy("doc_id").collect())
     apart = lambda x, y: bin(int(x, 16) ^ int(y, 16)).count("1")
     assert apart(a, b) < 15 < 40 < apart(a, c)
-    near = [a, *(f"{int(a, 16) ^ bits:032x}" for bits in (1, 1 << 127 | 1 << 64, 0b111 << 40, 0b1111 << 90))]
-    pairs = near_fingerprints(spark.createDataFrame([(x,) for x in near * 2], "fingerprint string"))
-    want = {(min(x, y), max(x, y)) for x in near for y in near if x != y and apart(x, y) <= 3}
-    assert {(r.a, r.b) for r in pairs.collect()} == want
+    rng = random.Random(8)
+    near = [a, b, c] + [f"{int(a, 16) ^ sum(1 << k for k in rng.sample(range(128), rng.randint(1, 7))):032x}" for _ in range(60)]
+    posted = spark.createDataFrame([(x,) for x in [None, *near * 2]], "fingerprint string")
+    for radius, blocks in ((0, 1), (2, 5), (3, 4), (RADIUS, BLOCKS)):
+        pairs = near_fingerprints(posted, radius, blocks)
+        want = [(x, y) for x in sorted(set(near)) for y in set(near) if x < y and apart(x, y) <= radius]
+        assert sorted((r.a, r.b) for r in pairs.collect()) == sorted(want), radius
     assert pairs.where(distance(F.col("a"), F.col("b")) != F.col("distance")).count() == 0
     assert add_fingerprints(odd, {"text": "fingerprint"}).where("fingerprint IS NULL").count() == 0
     assert add_fingerprints(empty, {"text": "fingerprint"}).count() == 0
