@@ -124,6 +124,7 @@ def near_fingerprints(prints: DataFrame, radius: int = RADIUS, blocks: int = BLO
         so_far = so_far.bitwiseOR(F.shiftright(so_far, step))
     ordered = (F.col("x.high") < F.col("y.high")) | (F.col("x.high") == F.col("y.high")) & (F.col("x.low") < F.col("y.low"))
     a, b = (F.lower(F.concat(*[F.lpad(F.hex(f"{side}.{half}"), 16, "0") for half in ("high", "low")])) for side in "xy")
-    return (x.join(y, (F.col("x.key") == F.col("y.key")) & (F.col("x.lead") == F.col("y.lead")) & ordered
+    # Sizes are estimated without the copies for the tables, so a broadcast could take far more memory than planned.
+    return (x.join(y.hint("merge"), (F.col("x.key") == F.col("y.key")) & (F.col("x.lead") == F.col("y.lead")) & ordered
                    & (bits <= radius) & (agree.bitwiseAND(so_far) == F.col("x.lead")))
             .select(F.least(a, b).alias("a"), F.greatest(a, b).alias("b"), bits.alias("distance")))

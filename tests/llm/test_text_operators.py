@@ -178,6 +178,13 @@ def test_fingerprints_near_and_all_pairs(spark, odd, empty):
     assert add_fingerprints(empty, {"text": "fingerprint"}).count() == 0
 
 
+def test_near_fingerprints_never_pass_through_the_driver(spark):
+    """The tables hold many copies of each fingerprint, which the planner's estimate leaves out."""
+    prints = spark.range(4).selectExpr("lpad(hex(id), 32, '0') AS fingerprint")
+    plan = near_fingerprints(prints)._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
 def test_languages_of_unseen_texts(spark, odd, empty):
     rng = random.Random(4)
     sounds = {"aa": ["ka", "to", "mi"], "bb": ["strz", "wy", "cho"], "cc": ["eau", "que", "lle"]}
