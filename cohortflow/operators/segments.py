@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cohortflow.functions.columns import ACTION_FIELDS
-from cohortflow.operators.history import history_for_users, limit_cuts
+from cohortflow.operators.history import limit_cuts
 from cohortflow.operators.rules import Rule, RuleError, SegmentSet, check_rule, parse_rule, sql_name, sql_string
 
 ENTERED, EXITED, STILL_IN, NOT_IN = "entered", "exited", "still_in", "not_in"
@@ -139,20 +139,20 @@ def day_batch_states(persisted_writes: DataFrame, new_actions: DataFrame, segs:
     and overwritten writes included); ``was_in`` is the rule over their last
     write per key, ``is_in`` over those plus all of the batch's actions
     (repeats included). A user with no persisted action is judged on an empty
-    list. Only active users' writes are read (a semi join), each key keeps
-    its latest write's flag bits in a hash aggregate, each user ORs them,
-    and the batch's own bits join on the user id.
+    list. Stored and new actions go through the same two hash aggregates: each
+    key keeps its latest write's flag bits, then each user ORs them. As partial
+    results are combined before each shuffle, no task holds a heavy user's rows.
     """
     W = _words(segs.n_flags)
-    users = new_actions.select("user_id").distinct()
-    old = _with_preds(history_for_users(persisted_writes, users), segs, F.lit(None).cast("int"))
-    was = (old.groupBy("user_id", "tstamp")
-           .agg(*[F.expr(f"max_by(_m{j}, _ver)").alias(f"_b{j}") for j in range(W)])
-           .groupBy("user_id").agg(*[F.expr(f"bit_or(_b{j})").alias(f"_w{j}") for j in range(W)]))
-    new = (_with_preds(new_actions, segs, F.lit(None).cast("int"))
-           .groupBy("user_id").agg(*[F.expr(f"bit_or(_m{j})").alias(f"_n{j}") for j in range(W)]))
-    both = new.join(was, "user_id", "left").selectExpr(
-        "user_id", *[f"coalesce(_w{j}, 0) AS _w{j}" for j in range(W)], *[f"_n{j}" for j in range(W)])
+    both = _with_preds(persisted_writes, segs, F.lit(False)).unionByName(_with_preds(new_actions, segs, F.lit(True)))
+    keyed = both.groupBy("user_id", "tstamp").agg(
+        F.expr("bool_or(_t)").alias("_t"),
+        *[F.expr(f"coalesce(max_by(_m{j}, _ver) FILTER (WHERE NOT _t), 0)").alias(f"_w{j}") for j in range(W)],
+        *[F.expr(f"coalesce(bit_or(_m{j}) FILTER (WHERE _t), 0)").alias(f"_n{j}") for j in range(W)])
+    both = (keyed.groupBy("user_id")
+            .agg(F.expr("bool_or(_t)").alias("_active"),
+                 *[F.expr(f"bit_or(_{c}{j})").alias(f"_{c}{j}") for c in "wn" for j in range(W)])
+            .where("_active"))
     K = segs.n_flags
     was_f = [f"({_unpack('_w', k)} = 1)" for k in range(K)]
     is_f = [f"(({_unpack('_w', k)} | {_unpack('_n', k)}) = 1)" for k in range(K)]

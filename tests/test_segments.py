@@ -213,3 +213,12 @@ def test_change_json_escaping(spark):
         tag = "EnterSegmentEvent" if t == "entered" else "ExitSegmentEvent"
         want = json.dumps({"type": tag, "user_id": u, "segment_name": s}, ensure_ascii=False, separators=(",", ":"))
         assert r["j"] == want
+
+
+@pytest.mark.parametrize("query", [
+    seg.enter_events,
+])
+def test_day_batch_joins_no_histories(spark, sf001, query):
+    """A join would sort all rows of a heavy user in one task."""
+    plan = query(spark, sf001)._jdf.queryExecution().executedPlan().toString()
+    assert "HashAggregate" in plan and "Join" not in plan and "SortAggregate" not in plan
