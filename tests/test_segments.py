@@ -217,6 +217,7 @@ def test_change_json_escaping(spark):
 
 @pytest.mark.parametrize("query", [
     seg.enter_events,
+    lambda *a: seg.day_batch(*a).select("transition"),
     seg.segment_transitions,
     seg.segment_membership,
     seg.exit_events,
