@@ -217,6 +217,7 @@ def test_change_json_escaping(spark):
 
 @pytest.mark.parametrize("query", [
     seg.enter_events,
+    seg.prior_membership,
     seg.transition_json,
     lambda *a: seg.day_batch(*a).select("transition"),
     seg.segment_transitions,
