@@ -347,6 +347,21 @@ def active_states(active: DataFrame, segs: SegmentSet, batch_name: str) -> DataF
     return out.withColumn("transition", transition(F.col("was_in"), F.col("is_in")))
 
 
+def state_steps(active: DataFrame, segs: SegmentSet, batch_name: str) -> DataFrame:
+    """Like :func:`active_states`, with ``prev_in``, the state after the user's batch before.
+
+    In a user's ``first`` batch it is ``was_in``. The batch before is looked up in
+    the user's timeline, before each of its rows becomes one per segment.
+    """
+    ks = range(segs.n_flags)
+    order = "OVER (PARTITION BY user_id ORDER BY _t)"
+    rows = active.selectExpr("*", f"row_number() {order} = 1 AS first",
+                             *[f"coalesce(lag(_c{k} > 0 OR _n{k} > 0) {order}, _c{k} > 0) AS _p{k}" for k in ks])
+    return _explode_flags(rows.withColumnRenamed("_t", batch_name), segs, [batch_name, "user_id", "first"], {
+        "was_in": [f"(`_c{k}` > 0)" for k in ks], "is_in": [f"(`_c{k}` > 0 OR `_n{k}` > 0)" for k in ks],
+        "prev_in": [f"`_p{k}`" for k in ks]})
+
+
 def membership_changes(base: DataFrame, timed: DataFrame, segs: SegmentSet, batch: Column) -> DataFrame:
     """``(segment_name, _t, delta)``: change in member count once batch ``_t`` is persisted.
 

@@ -10,8 +10,8 @@ from cohortflow.operators import history as hist_op
 from cohortflow.operators.ingest import versioned_line_actions
 from cohortflow.operators.rules import SegmentSet
 from cohortflow.operators.segments import (
-    ENTERED, EXITED, current_membership, day_batch_states, membership_changes, replay_states,
-    segment_names,
+    ENTERED, EXITED, active_timeline, current_membership, day_batch_states, membership_changes,
+    replay_states, segment_names, state_steps,
 )
 from cohortflow.plans.common import (
     DEFAULT_DAY, DEFAULT_FIRST_DAY, DEFAULT_LAST_DAY, DEFAULT_SNAPSHOT_DAY,
@@ -215,32 +215,29 @@ def first_entry_day(spark: SparkSession, base_dir: str) -> DataFrame:
             .agg(F.min("batch_date").alias("first_entered"), F.count(F.lit(1)).alias("entries")))
 
 
-def membership_periods(replay: DataFrame, batch: str = "batch_date") -> DataFrame:
-    """Turn per-batch states into membership periods (a slowly changing history).
+def membership_periods(active: DataFrame, segs: SegmentSet) -> DataFrame:
+    """Turn a replay's active timeline into membership periods (a slowly changing history).
 
-    The state before a user's first row is that row's ``was_in``; after each
-    row it is the row's ``is_in``. A period opens on a false-to-true step
-    (NULL start when already in before the first row) and closes on a
+    The state before a user's first batch is that batch's ``was_in``; after each
+    batch it is its ``is_in``. A period opens on a false-to-true step (NULL
+    start when already in before the first batch) and closes on the next
     true-to-false step (NULL end when still in).
     """
-    w = Window.partitionBy("user_id", "segment_name").orderBy(batch)
-    prev = F.coalesce(F.lag("is_in").over(w), F.first("was_in").over(w))
-    steps = replay.select("user_id", "segment_name", batch, "was_in", "is_in", prev.alias("_prev"),
-                          (F.row_number().over(w) == 1).alias("_first"))
-    opens = (~F.col("_prev") & F.col("is_in")).cast("int")
-    starts_in = (F.col("_first") & F.col("was_in")).cast("int")
-    w2 = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    steps = steps.withColumn("_period", F.sum(opens + starts_in).over(w2))
-    steps = steps.where(F.col("_period") > 0)
-    return (steps.groupBy("user_id", "segment_name", "_period")
-            .agg(F.min(F.when(~F.col("_prev") & F.col("is_in"), F.col(batch))).alias("start_date"),
-                 F.min(F.when(F.col("_prev") & ~F.col("is_in"), F.col(batch))).alias("end_date"))
-            .select("user_id", "segment_name", "start_date", "end_date"))
+    # Only steps are sorted by segment; most states stay as they are.
+    steps = state_steps(active, segs, "_t").where("prev_in != is_in OR first AND was_in")
+    following = F.lead("_t").over(Window.partitionBy("user_id", "segment_name").orderBy("_t"))
+    begun = F.col("first") & F.col("was_in")
+    return (steps.select("user_id", "segment_name", F.when(~begun, F.col("_t")).alias("start_date"),
+                         F.when(begun & ~F.col("is_in"), F.col("_t")).otherwise(following).alias("end_date"),
+                         (begun | F.col("is_in")).alias("_opens"))
+            .where("_opens").drop("_opens"))
 
 
 def membership_intervals(spark: SparkSession, base_dir: str) -> DataFrame:
     """Membership periods per user and segment from the daily replay."""
-    return membership_periods(daily_replay(spark, base_dir))
+    base, timed = _replay_inputs(spark, base_dir)
+    segs = segments(spark, base_dir)
+    return membership_periods(active_timeline(base, timed, segs, utc_date(F.col("arrived_at"))), segs)
 
 
 # ---------------------------------------------------------------------------

@@ -228,3 +228,10 @@ def test_day_batch_joins_no_histories(spark, sf001, query):
     """A join would sort all rows of a heavy user in one task."""
     plan = query(spark, sf001)._jdf.queryExecution().executedPlan().toString()
     assert "HashAggregate" in plan and "Join" not in plan and "SortAggregate" not in plan
+
+
+def test_membership_periods_sort_only_steps(spark, sf001):
+    """States that stay as they are must be dropped before rows are sorted by segment."""
+    import re
+    plan = seg.membership_intervals(spark, sf001)._jdf.queryExecution().optimizedPlan().toString()
+    assert re.search(r"Window [^\n]*segment_name[\s\S]*Filter [^\n]*prev_in[\s\S]*Generate", plan)
