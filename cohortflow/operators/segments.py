@@ -7,11 +7,10 @@ each action row gets one Boolean per quantifier child, a user's flag is the
 Replays ("what changed in each batch") never rebuild a user's history per
 batch. Persisted state at a batch is the last write per (user_id, tstamp)
 among the writes available before it, and a key's effective write only
-changes when a newer write becomes available. So for every key we emit
-``+flags(new write) - flags(old write)`` at the batch where it takes over,
-sum those per (user, batch) with partial aggregation, and run a cumulative
-sum over each user's timeline. A user's timeline has at most two rows per
-batch (one for state changes, one for activity), however many actions the
+changes when a newer write becomes available. So every key tells which flags
+it switches on or off at the batch where a write takes over. Those are combined
+per (user, batch) with partial aggregation, in packed form, and run along each
+user's timeline. It has one row per batch, however many actions the
 user has, so a hot device never becomes a hot task.
 """
 
@@ -69,6 +68,18 @@ def transition(was_in: Column, is_in: Column) -> Column:
              .otherwise(F.lit(NOT_IN)))
 
 
+# Always 0, by way of a lambda. Spark merges the steps of a stage into one method, and the
+# JVM never optimises a method as long as some dozens of rules make it. A projection with a
+# lambda stays outside and is compiled in small methods, many times faster per row.
+_ZERO = "transform(array(user_id), x -> 0L)[0]"
+
+
+def _pack(flags: list[str]) -> str:
+    """SQL for up to ``_BITS`` Booleans as the bits of one number."""
+    bits = [f"CASE WHEN {f} THEN {1 << b}L ELSE 0L END" for b, f in enumerate(flags)]
+    return f"({' | '.join([*bits, _ZERO])})"
+
+
 def _flag_names(segs: SegmentSet, prefix: str) -> list[str]:
     return [f"{prefix}{k}" for k in range(segs.n_flags)]
 
@@ -76,37 +87,26 @@ def _flag_names(segs: SegmentSet, prefix: str) -> list[str]:
 def _explode(df: DataFrame, segs: SegmentSet, keep: list[str], states: dict[str, list[str]]) -> DataFrame:
     """One row per (input row, segment) with a Boolean column per entry of ``states``.
 
-    ``states`` maps an output column to one SQL Boolean per segment; the
-    whole fan-out is a single ``inline`` generator, built with one call.
+    ``states`` maps an output column to one SQL Boolean per segment. These are
+    packed into numbers first, so the fan-out only reads a bit per segment.
     """
     if len(segs) == 0:
         return df.where(F.lit(False)).select(
             *keep, F.lit(None).cast("string").alias("segment_name"),
             *[F.lit(None).cast("boolean").alias(k) for k in states])
-    items = []
-    for i, name in enumerate(segs.names):
-        fields = ", ".join(f"{sql_string(k)}, {cols[i]}" for k, cols in states.items())
-        items.append(f"named_struct('segment_name', {sql_string(name)}, {fields})")
-    return df.select(*keep, F.expr(f"inline(array({', '.join(items)}))"))
+    words = range(-(-len(segs) // _BITS))
+    packed = [f"{_pack(cols[j * _BITS:(j + 1) * _BITS])} AS {sql_name(f'_{k}{j}')}" for k, cols in states.items() for j in words]
+    places = ", ".join(f"struct({sql_string(name)} AS segment_name, {_bit(i)[0]} AS _j, {_bit(i)[1]} AS _b)"
+                       for i, name in enumerate(segs.names))
+    rows = df.selectExpr(*[sql_name(c) for c in keep], *packed).selectExpr("*", f"inline(array({places}))")
+    return rows.selectExpr(*[sql_name(c) for c in keep], "segment_name", *[
+        f"(shiftright(CASE {' '.join(f'WHEN _j = {j} THEN {sql_name(f"_{k}{j}")}' for j in words)} END, _b) & 1) = 1 AS {sql_name(k)}"
+        for k in states])
 
 
 def _explode_flags(df: DataFrame, segs: SegmentSet, keep: list[str], flags: dict[str, list[str]]) -> DataFrame:
-    """Like :func:`_explode`, from one SQL Boolean per flag for each output column.
-
-    Each flag is projected once as a Boolean column below the generator, so
-    segments sharing a flag read a column instead of repeating its
-    expression.
-    """
-    cols = []
-    states = {}
-    for i, (name, exprs) in enumerate(flags.items()):
-        cols += [f"{e} AS _x{i}_{k}" for k, e in enumerate(exprs)]
-        states[name] = segs.membership_sql("`user_id`", [f"_x{i}_{k}" for k in range(len(exprs))])
-    keep_sql = [sql_name(c) for c in keep]
-    user = [] if "user_id" in keep else ["user_id"]
-    staged = df.selectExpr(*keep_sql, *user, *cols)
-    out = _explode(staged, segs, keep, states)
-    return out
+    """Like :func:`_explode`, from one SQL Boolean per flag for each output column."""
+    return _explode(df, segs, keep, {name: segs.membership_sql("`user_id`", exprs) for name, exprs in flags.items()})
 
 
 def _flag_sql(names: list[str]) -> list[str]:
@@ -188,10 +188,7 @@ def _with_preds(df: DataFrame, segs: SegmentSet, t: Column) -> DataFrame:
         cols = segs.predicate_columns()
         staged = staged.select("*", *[c.alias(f"_q{k}") for k, c in enumerate(cols)])
         sql = [f"`_q{k}`" for k in range(K)]
-    words = []
-    for j in range(_words(K)):
-        parts = [f"CASE WHEN {sql[k]} THEN {1 << _bit(k)[1]} ELSE 0 END" for k in range(K) if _bit(k)[0] == j]
-        words.append(f"CAST({' | '.join(parts) if parts else '0'} AS BIGINT) AS _m{j}")
+    words = [f"{_pack(sql[j * _BITS:(j + 1) * _BITS])} AS _m{j}" for j in range(_words(K))]
     return staged.selectExpr("user_id", "tstamp", "_t", f"{VERSION_SQL} AS _ver", *words)
 
 
@@ -205,9 +202,7 @@ def flag_words(segs: SegmentSet) -> tuple[list[str], int]:
     sql = segs.predicate_sql()
     if sql is None:
         raise RuleError("rules with predicates in code have no SQL form")
-    words = [[f"CASE WHEN {sql[k]} THEN {1 << _bit(k)[1]} ELSE 0 END" for k in range(segs.n_flags) if _bit(k)[0] == j]
-             for j in range(_words(segs.n_flags))]
-    return [f"CAST({' | '.join(w) if w else '0'} AS BIGINT)" for w in words], _BITS
+    return [_pack(sql[j * _BITS:(j + 1) * _BITS]) for j in range(_words(segs.n_flags))], _BITS
 
 
 def latest_flags(writes: DataFrame, segs: SegmentSet) -> DataFrame:
@@ -227,139 +222,170 @@ def states_of_flags(flags: DataFrame, segs: SegmentSet, keep: list[str], was: st
     return out.withColumn("transition", transition(F.col("was_in"), F.col("is_in")))
 
 
-_KEY_ORDER = "PARTITION BY user_id, tstamp ORDER BY _t ASC NULLS FIRST"
-_USER_RUN = ("PARTITION BY user_id ORDER BY _t ASC NULLS FIRST, _kind "
-             "ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW")
+def changes_of_flags(flags: DataFrame, segs: SegmentSet, keep: list[str], was: str, new: str) -> DataFrame:
+    """Only the enters and exits of :func:`states_of_flags`.
+
+    New actions that set no further flag change no segment, so those rows are never expanded.
+    """
+    further = _any_bit(*[f"({new}{j} & ~{was}{j})" for j in range(_words(segs.n_flags))])
+    return states_of_flags(flags.where(further), segs, keep, was, new).where(F.col("was_in") != F.col("is_in"))
+
+
+_KEY = "PARTITION BY user_id, tstamp"
+_BY_BATCH = "ORDER BY _t ASC NULLS FIRST"
+_EARLIER = f"{_BY_BATCH} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+
+
+def _any_bit(*masks: str) -> str:
+    return f"({' | '.join(masks)}) != 0"
 
 
 def timeline(base: DataFrame, timed: DataFrame, segs: SegmentSet, batch: Column, limit: int | None = None) -> DataFrame:
-    """Per-user timeline of persisted flag counts, the core of every replay.
+    """Per-user timeline of the flags that persisted actions set, the core of every replay.
 
     ``base`` rows are persisted from the start; each ``timed`` row is new in
     batch ``batch`` and persisted for every later batch. Both carry
     ``user_id, tstamp``, the five attributes and their version
     ``batch_id, seq`` (raw writes: copies and overwritten writes are
-    resolved here). Returns rows ``(user_id, _t, _kind, _c0.., _n0..)``:
-
-    * ``_kind = 0``: the user is active in batch ``_t``; ``_c{k}`` counts the
-      user's persisted keys (before ``_t``) whose effective write meets
-      predicate ``k`` and ``_n{k}`` (0/1) says whether a new action of ``_t`` does.
-    * ``_kind = 1``: state right after the writes of batch ``_t`` became
-      persisted (``_t`` NULL for ``base``).
-
-    Steps: (1) one hash aggregate per (key, batch) keeps the latest write's
-    flag bits and the OR of all its writes' bits (copies collapse map-side);
-    (2) per key, keep the batches where a newer write takes over and diff its
-    flags against the write it replaces; (3) sum the diffs per (user, batch);
-    (4) a running sum over each user's short timeline of change and activity
-    rows.
+    resolved here). See :func:`flag_timeline` for the result.
 
     With ``limit``, only each user's ``limit`` persisted keys with the smallest
     tstamp count at any time. A key that earlier ones push out takes its flags
     back in that batch, once, so the work does not grow with the batches after it.
     """
-    K = segs.n_flags
-    W = _words(K)
-    ks = range(K)
     timed_p = _with_preds(timed, segs, batch)
     base_p = _with_preds(base, segs, F.lit(None).cast(timed_p.schema["_t"].dataType))
-    cand = base_p.unionByName(timed_p)
+    return flag_timeline(base_p.unionByName(timed_p), segs, limit)
+
+
+def flag_timeline(writes: DataFrame, segs: SegmentSet, limit: int | None = None) -> DataFrame:
+    """One row per user and batch: ``(user_id, _t, _active, _first, w0.., n0.., s0..)``, flags packed.
 
-    best = (cand.groupBy("user_id", "tstamp", "_t")
+    ``writes`` holds ``(user_id, tstamp, _t, _ver, _m0..)``: key, batch (NULL if
+    persisted from the start), version and packed flags. ``w`` are the flags that
+    the user's persisted actions set before batch ``_t``, ``n`` those of its new
+    actions and ``s`` the persisted ones after it. ``_first`` marks a user's first row.
+
+    Steps: (1) one hash aggregate per (key, batch) keeps the latest write's
+    flags and the OR of all its writes' (copies collapse map-side); (2) per key, a
+    write that takes over switches flags on and off; (3) a flag that its key
+    never loses is ORed into the user's batch. Only the others are counted one
+    by one, and become switches of the user's flag; (4) a running OR of the
+    lasting flags and XOR of the switches give the state before each batch.
+    """
+    js = range(_words(segs.n_flags))
+    best = (writes.groupBy("user_id", "tstamp", "_t")
             .agg(F.expr("max(_ver)").alias("_v"),
-                 *[F.expr(f"max_by(_m{j}, _ver)").alias(f"_b{j}") for j in range(W)],
-                 *[F.expr(f"bit_or(_m{j})").alias(f"_o{j}") for j in range(W)]))
+                 *[F.expr(f"max_by(_m{j}, _ver)").alias(f"_b{j}") for j in js],
+                 *[F.expr(f"bit_or(_m{j})").alias(f"_o{j}") for j in js]))
     written = best if limit is None else _with_exits(best, limit)
-    exits = [] if limit is None else ["_x"]
     ranked = written.selectExpr(
-        "user_id", "tstamp", "_t", "_v", *exits, *[f"_b{j}" for j in range(W)],
-        f"max(_v) OVER ({_KEY_ORDER} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS _pv")
-    changes = (ranked.where("_pv IS NULL OR _v > _pv")
-               .selectExpr("user_id", "_t", *exits, *[f"_b{j}" for j in range(W)],
-                           *[f"lag(_b{j}) OVER ({_KEY_ORDER}) AS _r{j}" for j in range(W)],
-                           *[f"lead(_t) OVER ({_KEY_ORDER}) AS _next" for _ in exits]))
+        "*", f"max(_v) OVER ({_KEY} {_EARLIER}) AS _pv",
+        *[f"coalesce(max_by(_b{j}, _v) OVER ({_KEY} {_EARLIER}), 0) AS _r{j}" for j in js],
+        *[f"lead(_t) OVER ({_KEY} {_BY_BATCH}) AS _next" for _ in ([] if limit is None else [0])])
+    takes = "(_pv IS NULL OR _v > _pv)"
+    switched = ranked.selectExpr("*", *[f"CASE WHEN {takes} THEN _b{j} & ~_r{j} ELSE 0 END AS _on{j}" for j in js],
+                                 *[f"CASE WHEN {takes} THEN _r{j} & ~_b{j} ELSE 0 END AS _off{j}" for j in js])
+    switched = switched.selectExpr("*", *[f"bit_or(_off{j}) OVER ({_KEY}) AS _gone{j}" for j in js])
     if limit is not None:
-        changes = _until_exit(changes, W)
-    deltas = changes.selectExpr(
-        "user_id", "_t",
-        *[f"{_unpack('_b', k)} - coalesce({_unpack('_r', k)}, 0) AS _d{k}" for k in ks])
-    per_batch = (deltas.groupBy("user_id", "_t")
-                 .agg(*[F.expr(f"sum(_d{k})").alias(f"_d{k}") for k in ks])
-                 .selectExpr("user_id", "_t", "1 AS _kind", *[f"_d{k}" for k in ks],
-                             *[f"CAST(0 AS BIGINT) AS _a{j}" for j in range(W)]))
-    active = (best.where("_t IS NOT NULL").groupBy("user_id", "_t")
-              .agg(*[F.expr(f"bit_or(_o{j})").alias(f"_a{j}") for j in range(W)])
-              .selectExpr("user_id", "_t", "0 AS _kind", *[f"CAST(0 AS BIGINT) AS _d{k}" for k in ks],
-                          *[f"_a{j}" for j in range(W)]))
-    tl = per_batch.unionByName(active)
-    return tl.selectExpr("user_id", "_t", "_kind",
-                         *[f"sum(_d{k}) OVER ({_USER_RUN}) AS _c{k}" for k in ks],
-                         *[f"{_unpack('_a', k)} AS _n{k}" for k in ks])
+        switched = _until_exit(switched, js)
+    return _running_flags(switched.selectExpr(
+        "user_id", "_t", *[f"_o{j}" for j in js], *[f"_on{j} & ~_gone{j} AS _p{j}" for j in js],
+        *[f"_on{j} & _gone{j} AS _u{j}" for j in js], *[f"_off{j} AS _d{j}" for j in js]), segs)
+
+
+def _running_flags(switched: DataFrame, segs: SegmentSet) -> DataFrame:
+    """Steps 3 and 4 of :func:`flag_timeline`, from flags that last (``_p``), come (``_u``) and go (``_d``)."""
+    K, js = segs.n_flags, range(_words(segs.n_flags))
+    flags = ", ".join(str(k) for k in range(-1, K))            # -1 stands for the batch itself
+    each = switched.selectExpr("*", f"""explode(CASE WHEN {_any_bit(*[f"_{c}{j}" for c in "ud" for j in js])}
+                                                THEN array({flags}) ELSE array(-1) END) AS _k""")
+
+    def bit(mask: str) -> str:
+        word = " ".join(f"WHEN _k < {(j + 1) * _BITS} THEN {mask}{j}" for j in js)
+        return f"(shiftright(CASE {word} END, _k % {_BITS}) & 1)"
+    counted = (each.selectExpr("user_id", "_t", "_k", f"CASE WHEN _k < 0 THEN 0 ELSE {bit('_u')} - {bit('_d')} END AS _n",
+                               *[f"CASE WHEN _k < 0 THEN _{c}{j} ELSE 0 END AS _{c}{j}" for c in "po" for j in js])
+               .where("_k < 0 OR _n != 0").groupBy("user_id", "_k", "_t")
+               .agg(F.sum("_n").alias("_n"), *[F.expr(f"bit_or(_{c}{j})").alias(f"_{c}{j}") for c in "po" for j in js]))
+    # From here on a user has few rows, at most one per batch and flag.
+    runs = counted.repartition("user_id").selectExpr(
+        "*", f"sum(_n) OVER (PARTITION BY user_id, _k {_BY_BATCH} ROWS UNBOUNDED PRECEDING) AS _c")
+    turns = "_k >= 0 AND (_c > 0) != (_c - _n > 0)"
+    batches = runs.selectExpr("*", *[f"""CASE WHEN {turns} AND _k div {_BITS} = {j} THEN shiftleft(1L, _k % {_BITS})
+                                         ELSE 0 END AS _x{j}""" for j in js]).groupBy("user_id", "_t").agg(
+        *[F.expr(f"bit_or(_{c}{j})").alias(f"_{c}{j}") for c in "pox" for j in js])
+    before = f"OVER (PARTITION BY user_id {_EARLIER})"
+    run = batches.selectExpr(
+        "*", f"row_number() OVER (PARTITION BY user_id {_BY_BATCH}) = 1 AS _first",
+        *[f"coalesce(bit_or(_p{j}) {before}, 0) AS _pb{j}" for j in js],
+        *[f"coalesce(bit_xor(_x{j}) {before}, 0) AS _xb{j}" for j in js])
+    return run.selectExpr("user_id", "_t", "_t IS NOT NULL AS _active", "_first", *[f"_pb{j} | _xb{j} AS w{j}" for j in js],
+                          *[f"_o{j} AS n{j}" for j in js], *[f"_pb{j} | _p{j} | (_xb{j} ^ _x{j}) AS s{j}" for j in js])
 
 
 def _with_exits(best: DataFrame, limit: int) -> DataFrame:
     """Adds ``_x``, the batch after which a key is no longer among its user's ``limit`` earliest ones.
 
-    Keys that are pushed out before or as they are written keep their rows here;
-    keys outside from the start, by ``base`` alone, are left out.
+    ``_out`` marks keys that are outside from the start, by ``base`` alone.
     """
     keys = (best.groupBy("user_id", "tstamp").agg(F.expr("bool_or(_t IS NULL)").alias("_stored"), F.min("_t").alias("_t"))
             .select("user_id", "tstamp", F.expr("CASE WHEN NOT _stored THEN _t END").alias("_t")))
     marked = best.join(limit_cuts(keys, limit), "user_id", "left").withColumn(
         "_cut", F.expr("get(filter(cuts, x -> x.last < tstamp), 0)"))
-    return marked.where("_cut IS NULL OR _cut.later").withColumn("_x", F.col("_cut._t")).drop("cuts", "_cut")
+    return marked.selectExpr("*", "_cut._t AS _x", "_cut IS NOT NULL AND NOT _cut.later AS _out").drop("cuts", "_cut")
 
 
-def _until_exit(changes: DataFrame, words: int) -> DataFrame:
-    """A key's changes before its exit ``_x``, and one that takes the last one's flags back."""
-    js = range(words)
-    own = ", ".join(["_t AS t", *[f"_b{j} AS b{j}, _r{j} AS r{j}" for j in js]])
-    back = ", ".join(["_x AS t", *[f"0L AS b{j}, _b{j} AS r{j}" for j in js]])
-    return (changes.where("_x IS NULL OR _t IS NULL OR _t < _x")
-            .selectExpr("user_id", f"""explode(CASE WHEN _x IS NOT NULL AND (_next IS NULL OR _next >= _x)
-                                       THEN array(struct({own}), struct({back})) ELSE array(struct({own})) END) AS c""")
-            .selectExpr("user_id", "c.t AS _t", *[f"c.b{j} AS _b{j}" for j in js], *[f"c.r{j} AS _r{j}" for j in js]))
+def _until_exit(switched: DataFrame, words: range) -> DataFrame:
+    """A key's switches before its exit ``_x``, and one that takes the last flags back; new actions all stay."""
+    within = "(NOT _out AND (_x IS NULL OR _t IS NULL OR _t < _x))"
+    own = ", ".join(["_t AS t", *[f"_o{j} AS o{j}, CASE WHEN {within} THEN _on{j} ELSE 0 END AS on{j}, "
+                                  f"CASE WHEN {within} THEN _off{j} ELSE 0 END AS off{j}" for j in words]])
+    back = ", ".join(["_x AS t", *[f"0L AS o{j}, 0L AS on{j}, (_r{j} | _on{j}) & ~_off{j} AS off{j}" for j in words]])
+    return (switched.selectExpr("user_id", *[f"CASE WHEN _x IS NULL THEN _gone{j} ELSE -1L END AS _gone{j}" for j in words],
+                                f"""explode(CASE WHEN _x IS NOT NULL AND {within} AND (_next IS NULL OR _next >= _x)
+                                    THEN array(struct({own}), struct({back})) ELSE array(struct({own})) END) AS c""")
+            .selectExpr("user_id", "c.t AS _t", *[f"_gone{j}" for j in words],
+                        *[f"c.{c}{j} AS _{c}{j}" for c in ("o", "on", "off") for j in words]))
 
 
 def replay_states(base: DataFrame, timed: DataFrame, segs: SegmentSet, batch: Column,
-                  batch_name: str, limit: int | None = None) -> DataFrame:
+                  batch_name: str, limit: int | None = None, changed: bool = False) -> DataFrame:
     """Was/is/transition per (batch, active user, segment) over a whole replay.
 
     With ``limit``, a user's persisted actions at each batch are only the
     ``limit`` keys with the smallest tstamp, as a capped store read returns
-    them; new actions are never capped.
+    them; new actions are never capped. With ``changed``, only enters and exits.
     """
-    return active_states(active_timeline(base, timed, segs, batch, limit), segs, batch_name)
+    return active_states(active_timeline(base, timed, segs, batch, limit), segs, batch_name, changed)
 
 
 def active_timeline(base: DataFrame, timed: DataFrame, segs: SegmentSet, batch: Column,
                     limit: int | None = None) -> DataFrame:
     """The timeline rows of active (user, batch) pairs: one compact row each."""
-    return timeline(base, timed, segs, batch, limit).where(F.col("_kind") == 0)
+    return timeline(base, timed, segs, batch, limit).where("_active")
 
 
-def active_states(active: DataFrame, segs: SegmentSet, batch_name: str) -> DataFrame:
-    """Expand active timeline rows into (batch, user, segment) states."""
-    was_f = [f"(`_c{k}` > 0)" for k in range(segs.n_flags)]
-    is_f = [f"({w} OR (`_n{k}` > 0))" for k, w in enumerate(was_f)]
-    out = _explode_flags(active.withColumnRenamed("_t", batch_name), segs, [batch_name, "user_id"],
-                         {"was_in": was_f, "is_in": is_f})
-    return out.withColumn("transition", transition(F.col("was_in"), F.col("is_in")))
+def active_states(active: DataFrame, segs: SegmentSet, batch_name: str, changed: bool = False) -> DataFrame:
+    """Expand active timeline rows into (batch, user, segment) states, with ``changed`` only enters and exits."""
+    rows = active.withColumnRenamed("_t", batch_name)
+    return (changes_of_flags if changed else states_of_flags)(rows, segs, [batch_name, "user_id"], "w", "n")
 
 
 def state_steps(active: DataFrame, segs: SegmentSet, batch_name: str) -> DataFrame:
-    """Like :func:`active_states`, with ``prev_in``, the state after the user's batch before.
+    """States with ``prev_in``, the state after the user's batch before, where a batch may have changed it.
 
     In a user's ``first`` batch it is ``was_in``. The batch before is looked up in
     the user's timeline, before each of its rows becomes one per segment.
     """
-    ks = range(segs.n_flags)
+    ks, js = range(segs.n_flags), range(_words(segs.n_flags))
     order = "OVER (PARTITION BY user_id ORDER BY _t)"
     rows = active.selectExpr("*", f"row_number() {order} = 1 AS first",
-                             *[f"coalesce(lag(_c{k} > 0 OR _n{k} > 0) {order}, _c{k} > 0) AS _p{k}" for k in ks])
+                             *[f"coalesce(lag(w{j} | n{j}) {order}, w{j}) AS p{j}" for j in js])
+    rows = rows.where(f"first OR {_any_bit(*[f'((w{j} | n{j}) ^ p{j})' for j in js])}")
     return _explode_flags(rows.withColumnRenamed("_t", batch_name), segs, [batch_name, "user_id", "first"], {
-        "was_in": [f"(`_c{k}` > 0)" for k in ks], "is_in": [f"(`_c{k}` > 0 OR `_n{k}` > 0)" for k in ks],
-        "prev_in": [f"`_p{k}`" for k in ks]})
+        "was_in": _met("w", segs), "is_in": [f"(({_unpack('w', k)} | {_unpack('n', k)}) = 1)" for k in ks],
+        "prev_in": _met("p", segs)})
 
 
 def membership_changes(base: DataFrame, timed: DataFrame, segs: SegmentSet, batch: Column) -> DataFrame:
@@ -369,13 +395,11 @@ def membership_changes(base: DataFrame, timed: DataFrame, segs: SegmentSet, batc
     one persisted action count. Per segment, the running sum of ``delta`` over
     ``_t`` is its audience size after that batch.
     """
-    tl = timeline(base, timed, segs, batch).where(F.col("_kind") == 1)
-    K = segs.n_flags
-    rows = _explode_flags(tl, segs, ["user_id", "_t"], {"is_in": [f"(`_c{k}` > 0)" for k in range(K)]})
-    w = Window.partitionBy("user_id", "segment_name").orderBy(F.col("_t").asc_nulls_first())
-    prev = F.coalesce(F.lag("is_in").over(w), F.lit(False))
-    d = F.col("is_in").cast("int") - prev.cast("int")
-    return (rows.select("segment_name", "_t", d.alias("_d")).where(F.col("_d") != 0)
+    js = range(_words(segs.n_flags))
+    rows = timeline(base, timed, segs, batch).where(f"_first OR {_any_bit(*[f'(w{j} ^ s{j})' for j in js])}")
+    states = _explode_flags(rows, segs, ["user_id", "_t", "_first"], {"was_in": _met("w", segs), "is_in": _met("s", segs)})
+    d = F.col("is_in").cast("int") - (F.col("was_in") & ~F.col("_first")).cast("int")
+    return (states.select("segment_name", "_t", d.alias("_d")).where(F.col("_d") != 0)
             .groupBy("segment_name", "_t").agg(F.sum("_d").alias("delta")))
 
 

@@ -235,3 +235,25 @@ def test_membership_periods_sort_only_steps(spark, sf001):
     import re
     plan = seg.membership_intervals(spark, sf001)._jdf.queryExecution().optimizedPlan().toString()
     assert re.search(r"Window [^\n]*segment_name[\s\S]*Filter [^\n]*prev_in[\s\S]*Generate", plan)
+
+
+@pytest.mark.parametrize("query", [
+    seg.hourly_replay_transitions,
+])
+def test_replays_sort_packed_flags(spark, sf001, query):
+    """A column per flag would make every row of a user's timeline as wide as the catalogue."""
+    import re
+    plan = query(spark, sf001)._jdf.queryExecution().optimizedPlan().toString()
+    assert "Window [" in plan and not re.search(r"Window [^\n]*more fields", plan)
+
+
+def test_a_flag_lasts_until_its_last_key_loses_it(spark):
+    """Made-up writes (tstamp, batch, version, flags): two keys set flag 1, lose it and get it back."""
+    from cohortflow.operators.rules import ALL, EQ, SegmentSet
+    from cohortflow.operators.segments import flag_timeline
+    segs = SegmentSet([(x, ALL("actions", EQ("label", x))) for x in "ab"])
+    writes = [("1", None, 1, 1), ("2", 1, 2, 3), ("1", 2, 3, 0), ("2", 3, 4, 2), ("1", 4, 5, 1), ("2", 5, 3, 1)]
+    df = spark.createDataFrame([("u", *w) for w in writes], "user_id string, tstamp string, _t int, _ver long, _m0 long")
+    rows = flag_timeline(df, segs).orderBy("_t").collect()
+    assert [(r._t, r.w0, r.n0, r.s0) for r in rows] == [
+        (None, 0, 1, 1), (1, 1, 3, 3), (2, 3, 0, 3), (3, 3, 2, 2), (4, 2, 1, 3), (5, 3, 1, 3)]
