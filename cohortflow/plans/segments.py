@@ -117,10 +117,10 @@ def _replay_inputs(spark: SparkSession, base_dir: str):
 
 
 def daily_replay(spark: SparkSession, base_dir: str, limit: int | None = None,
-                 segs: SegmentSet | None = None) -> DataFrame:
+                 segs: SegmentSet | None = None, changed: bool = False) -> DataFrame:
     base, timed = _replay_inputs(spark, base_dir)
     segs = segs or segments(spark, base_dir)
-    return replay_states(base, timed, segs, utc_date(F.col("arrived_at")), "batch_date", limit=limit)
+    return replay_states(base, timed, segs, utc_date(F.col("arrived_at")), "batch_date", limit, changed)
 
 
 def daily_replay_transitions(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -210,7 +210,7 @@ def segment_sizes_daily(spark: SparkSession, base_dir: str, first_day: str = DEF
 
 def first_entry_day(spark: SparkSession, base_dir: str) -> DataFrame:
     """First replay day on which each user entered each segment, and how often."""
-    return (daily_replay(spark, base_dir).where(F.col("transition") == ENTERED)
+    return (daily_replay(spark, base_dir, changed=True).where(F.col("transition") == ENTERED)
             .groupBy("user_id", "segment_name")
             .agg(F.min("batch_date").alias("first_entered"), F.count(F.lit(1)).alias("entries")))
 

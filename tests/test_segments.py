@@ -240,6 +240,7 @@ def test_membership_periods_sort_only_steps(spark, sf001):
 @pytest.mark.parametrize("query", [
     seg.hourly_replay_transitions,
     seg.segment_sizes_daily,
+    seg.first_entry_day,
 ])
 def test_replays_sort_packed_flags(spark, sf001, query):
     """A column per flag would make every row of a user's timeline as wide as the catalogue."""
