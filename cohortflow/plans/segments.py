@@ -156,7 +156,7 @@ def event_time_replay(spark: SparkSession, base_dir: str, first_day: str = DEFAU
 
 def transition_records(spark: SparkSession, base_dir: str) -> DataFrame:
     """Daily enters and exits as keyed JSON messages, written to an append-only sink."""
-    changes = daily_replay(spark, base_dir).where(F.col("transition").isin(ENTERED, EXITED))
+    changes = daily_replay(spark, base_dir, changed=True)
     records = changes.select(
         "batch_date", "segment_name", "transition", F.col("user_id").alias("key"),
         F.encode(change_json(F.col("transition"), F.col("user_id"), F.col("segment_name")), "UTF-8").alias("value"))
