@@ -175,8 +175,7 @@ def segment_churn_daily(spark: SparkSession, base_dir: str, first_day: str = DEF
                         last_day: str = DEFAULT_LAST_DAY) -> DataFrame:
     """Entries and exits per segment and arrival day, zero counts included."""
     segs = segments(spark, base_dir)
-    counts = (daily_replay(spark, base_dir, segs=segs)
-              .where(F.col("transition").isin(ENTERED, EXITED))
+    counts = (daily_replay(spark, base_dir, segs=segs, changed=True)
               .select("batch_date", "segment_name",
                       (F.col("transition") == ENTERED).cast("bigint").alias("entered"),
                       (F.col("transition") == EXITED).cast("bigint").alias("exited")))

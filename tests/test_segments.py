@@ -244,6 +244,7 @@ def test_membership_periods_sort_only_steps(spark, sf001):
     seg.daily_replay_with_limit,
     seg.event_time_replay,
     lambda *a: seg.daily_replay(*a, changed=True),
+    seg.segment_churn_daily,
 ])
 def test_replays_sort_packed_flags(spark, sf001, query):
     """A column per flag would make every row of a user's timeline as wide as the catalogue."""
