@@ -246,6 +246,7 @@ def test_membership_periods_sort_only_steps(spark, sf001):
     lambda *a: seg.daily_replay(*a, changed=True),
     seg.segment_churn_daily,
     seg.segment_reach_by_day,
+    seg.daily_replay_transitions,
 ])
 def test_replays_sort_packed_flags(spark, sf001, query):
     """A column per flag would make every row of a user's timeline as wide as the catalogue."""
