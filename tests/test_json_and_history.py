@@ -56,6 +56,15 @@ def test_event_json_parse(spark, base):
     assert rej + sum(1 for w in want if w[-1] is None) == len(ev)
 
 
+def parsers(df):
+    """How many times the plan parses each document."""
+    return df._jdf.queryExecution().optimizedPlan().toString().count("ArrowEvalPython")
+
+
+def test_keying_parses_a_document_once(spark, sf001):
+    assert parsers(json_feed.key_by_identifier(spark, sf001)) == 1
+
+
 def test_json_actions(spark, base):
     ev = pd.read_parquet(f"{base}/event_json.parquet")
     want = []
