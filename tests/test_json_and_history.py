@@ -65,6 +65,10 @@ def test_keying_parses_a_document_once(spark, sf001):
     assert parsers(json_feed.key_by_identifier(spark, sf001)) == 1
 
 
+def test_actions_parse_a_document_once(spark, sf001):
+    assert parsers(json_feed.json_events_to_actions(spark, sf001)) == 1
+
+
 def test_json_actions(spark, base):
     ev = pd.read_parquet(f"{base}/event_json.parquet")
     want = []
